@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 # A label key in a score map: a decimal integer written with ASCII digits only.
 LABEL_KEY = r"^[0-9]+$"
 
-_EMPTY_SCORES = F.create_map().cast("map<string,double>")
-_EMPTY_LABELS = F.array().cast("array<bigint>")
+
+
+def _empty_scores() -> Column:
+    return F.create_map().cast("map<string,double>")
+
+
+def _empty_labels() -> Column:
+    return F.array().cast("array<bigint>")
 
 
 def excluded_texts(excluded: Iterable) -> list[str]:
@@ -33,7 +39,7 @@ def valid_scores(scores: Column, excluded: Iterable = ()) -> Column:
             cond = cond & ~F.array_contains(F.array(*[F.lit(x) for x in ex]), k)
         return cond
 
-    return F.map_filter(F.coalesce(scores, _EMPTY_SCORES), keep)
+    return F.map_filter(F.coalesce(scores, _empty_scores()), keep)
 
 
 def clean_truth(truth: Column, excluded: Iterable = ()) -> Column:
@@ -46,7 +52,7 @@ def clean_truth(truth: Column, excluded: Iterable = ()) -> Column:
             cond = cond & ~F.array_contains(F.array(*[F.lit(v) for v in ex]), x.cast("string"))
         return cond
 
-    return F.coalesce(F.filter(truth, keep), _EMPTY_LABELS)
+    return F.coalesce(F.filter(truth, keep), _empty_labels())
 
 
 def ranked_entries(scores: Column) -> Column:

@@ -149,3 +149,12 @@ KEYWORD_NAMES_IN_VOCABULARY_SQL = _BASE + """
 SELECT v.index, v.tag, v.count, k.name, k.parent_tag
 FROM vocabulary v LEFT JOIN keywords k ON k.tag = v.tag
 """
+
+APPROX_DISTINCT_ITEMS_PER_TAG_SQL = _BASE + """
+SELECT tag, count(DISTINCT item_id)::BIGINT AS approx_items FROM pairs GROUP BY tag
+"""
+
+APPROX_HEAVY_TAGS_SQL = _BASE + """
+SELECT tag, count AS approx_count FROM counts
+WHERE count * 1000 >= (SELECT count(*) FROM pairs)
+"""

@@ -1,0 +1,184 @@
+"""Tables that change atomically, on plain Parquet folders.
+
+A table folder holds data folders and a ``commits`` folder of one-row JSON commit
+records. A write first puts its data in a new folder, then adds its commit
+record; readers only look at committed folders. A write that stops midway leaves
+an unreferenced folder and no visible change.
+
+* :class:`SnapshotTable` - every commit is a complete new version; readers see
+  the latest. Used for keyed merges (upserts).
+* :class:`AppendTable` - every commit adds a batch of rows, partitioned by the
+  given columns under the batch; readers see the union of committed batches and
+  filters on the partition columns prune folders.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+_COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("committed_at", T.DoubleType()),
+    ]
+)
+
+
+class _CommitLog:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def entries(self) -> list[tuple[int, str]]:
+        """Committed ``(seq, folder)`` pairs in commit order (one small row each)."""
+        try:
+            rows = (
+                self.spark.read.schema(_COMMIT_SCHEMA)
+                .option("recursiveFileLookup", "true")
+                .json(f"{self.path}/commits")
+                .collect()
+            )
+        except AnalysisException:
+            return []
+        return sorted((r["seq"], r["folder"]) for r in rows if r["seq"] is not None)
+
+    def new_folder(self) -> str:
+        return f"data/{uuid.uuid4().hex}"
+
+    def commit(self, seq: int, folder: str) -> None:
+        record = self.spark.createDataFrame([(seq, folder, time.time())], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/commits/{seq:012d}")
+
+
+class SnapshotTable:
+    """A table replaced as a whole on every commit."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._log = _CommitLog(spark, path)
+
+    def version(self) -> int:
+        entries = self._log.entries()
+        return entries[-1][0] if entries else 0
+
+    def current(self, schema: T.StructType | None = None) -> DataFrame | None:
+        entries = self._log.entries()
+        if not entries:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.path}/{entries[-1][1]}")
+
+    def commit(self, df: DataFrame) -> int:
+        seq = self.version() + 1
+        folder = self._log.new_folder()
+        df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+        self._log.commit(seq, folder)
+        return seq
+
+
+def _same(a: Column, b: Column) -> Column:
+    return a.eqNullSafe(b)
+
+
+def merge_by_key(
+    table: SnapshotTable,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    compare: Sequence[str] | None = None,
+) -> dict[str, int]:
+    """Make the table hold exactly ``incoming`` (one row per key).
+
+    New keys are inserted, changed rows updated and missing keys deleted; rows that
+    are equal are carried over from the current version. When nothing changes no
+    version is written, so repeating a merge is a no-op. ``compare`` names the
+    columns that decide whether a row changed (default: all non-key columns; map
+    columns cannot be compared, so tables holding them name an identifying column).
+    Returns the change counts.
+    """
+    current = table.current(incoming.schema)
+    values = [c for c in incoming.columns if c not in keys]
+    if current is None:
+        table.commit(incoming)
+        n = table.current().count()
+        return {"inserted": n, "updated": 0, "deleted": 0, "unchanged": 0}
+    cur = current.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in values]).withColumn("_in_old", F.lit(True))
+    new = incoming.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in values]).withColumn("_in_new", F.lit(True))
+    joined = cur.join(new, list(keys), "full_outer")
+    equal = F.lit(True)
+    for c in (compare or values):
+        equal = equal & _same(F.col(f"_old_{c}"), F.col(f"_new_{c}"))
+    change = (
+        F.when(F.col("_in_old").isNull(), "inserted")
+        .when(F.col("_in_new").isNull(), "deleted")
+        .when(equal, "unchanged")
+        .otherwise("updated")
+    )
+    classified = joined.withColumn("_change", change)
+    counts = {r["_change"]: r["n"] for r in classified.groupBy("_change").agg(F.count(F.lit(1)).alias("n")).collect()}
+    stats = {k: int(counts.get(k, 0)) for k in ("inserted", "updated", "deleted", "unchanged")}
+    if stats["inserted"] or stats["updated"] or stats["deleted"]:
+        merged = classified.where(F.col("_change") != "deleted").select(
+            *keys,
+            *[
+                F.when(F.col("_change") == "unchanged", F.col(f"_old_{c}"))
+                .otherwise(F.col(f"_new_{c}")).alias(c)
+                for c in values
+            ],
+        )
+        table.commit(merged)
+    return stats
+
+
+class AppendTable:
+    """A table that grows by committed batches.
+
+    Rows live under ``data/<partition columns>/batch=<id>/``; a batch becomes
+    visible when its commit record exists, and reads keep only committed batch
+    ids, which Spark applies as partition pruning.
+    """
+
+    BATCH = "batch"
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition_by = list(partition_by)
+        self._log = _CommitLog(spark, path)
+
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(
+            [f for f in self.schema.fields if f.name not in self.partition_by]
+            + [self.schema[c] for c in self.partition_by]
+            + [T.StructField(self.BATCH, T.StringType())]
+        )
+
+    def read(self) -> DataFrame:
+        batches = [folder for _, folder in self._log.entries()]
+        if not batches:
+            return self.spark.createDataFrame([], self.schema)
+        stored = self.spark.read.schema(self._stored_schema()).parquet(f"{self.path}/data")
+        return stored.where(F.col(self.BATCH).isin(batches)).select(*self.schema.names)
+
+    def append(self, df: DataFrame) -> int:
+        entries = self._log.entries()
+        seq = (entries[-1][0] if entries else 0) + 1
+        batch = uuid.uuid4().hex
+        (
+            df.select(*self.schema.names)
+            .withColumn(self.BATCH, F.lit(batch))
+            .write.mode("append")
+            .partitionBy(*self.partition_by, self.BATCH)
+            .parquet(f"{self.path}/data")
+        )
+        self._log.commit(seq, batch)
+        return seq

@@ -169,9 +169,19 @@ class AppendTable:
         stored = self.spark.read.schema(self._stored_schema()).parquet(f"{self.path}/data")
         return stored.where(F.col(self.BATCH).isin(batches)).select(*self.schema.names)
 
-    def append(self, df: DataFrame) -> int:
+    def committed(self) -> int:
+        """Sequence number of the last committed batch (0 when empty)."""
         entries = self._log.entries()
-        seq = (entries[-1][0] if entries else 0) + 1
+        return entries[-1][0] if entries else 0
+
+    def append(self, df: DataFrame, seq: int | None = None) -> int:
+        """Add ``df`` as one batch. With ``seq`` (a stream's batch number, counted
+        from 1) a batch already committed is skipped, which makes replays harmless."""
+        last = self.committed()
+        if seq is None:
+            seq = last + 1
+        elif seq <= last:
+            return last
         batch = uuid.uuid4().hex
         (
             df.select(*self.schema.names)
@@ -182,3 +192,13 @@ class AppendTable:
         )
         self._log.commit(seq, batch)
         return seq
+
+
+def upsert_rows(table: SnapshotTable, updates: DataFrame, keys: Sequence[str]) -> int:
+    """Replace the rows of ``keys`` found in ``updates`` and add new ones, as one
+    new version. Applying the same updates twice gives the same table."""
+    current = table.current(updates.schema)
+    merged = updates if current is None else current.join(
+        updates.select(*keys), list(keys), "left_anti"
+    ).unionByName(updates)
+    return table.commit(merged)

@@ -158,3 +158,25 @@ APPROX_HEAVY_TAGS_SQL = _BASE + """
 SELECT tag, count AS approx_count FROM counts
 WHERE count * 1000 >= (SELECT count(*) FROM pairs)
 """
+
+
+def _stage_counts_sql() -> str:
+    from tagset.plans.evaluation_sql import _scored
+
+    scored = _scored().strip()
+    assert scored.startswith("WITH ")
+    return _BASE + ", " + scored[len("WITH "):] + """
+SELECT 'metadata_rows' AS stage, (SELECT count(*) FROM image_meta)::BIGINT AS value
+UNION ALL SELECT 'tagged_rows', (SELECT count(*) FROM tagged)
+UNION ALL SELECT 'item_tag_pairs', (SELECT count(*) FROM pairs)
+UNION ALL SELECT 'distinct_tags', (SELECT count(*) FROM counts)
+UNION ALL SELECT 'vocabulary', (SELECT count(*) FROM retained)
+UNION ALL SELECT 'candidates', (SELECT count(*) FROM candidates)
+UNION ALL SELECT 'manifest_rows', (SELECT count(*) FROM manifest)
+UNION ALL SELECT 'evaluation_documents', (SELECT count(*) FROM evaluations)
+UNION ALL SELECT 'examples', (SELECT count(*) FROM measured WHERE is_example)
+UNION ALL SELECT 'predictions', (SELECT coalesce(sum(p), 0) FROM measured WHERE is_example)
+"""
+
+
+STAGE_COUNTS_SQL = _stage_counts_sql()

@@ -299,3 +299,11 @@ def sampled_checkpoint_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "precision", "precision_stderr", "recall", "recall_stderr",
         "f1", "f1_stderr", "accuracy", "accuracy_stderr",
     )
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per checkpoint and label: score bins with observed and calibrated (isotonic)
+    probabilities of the label being true."""
+    from tagset.operators.calibration import calibrate
+
+    return calibrate(P.prepare(_evaluations(spark, data_dir)))

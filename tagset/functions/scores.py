@@ -25,12 +25,7 @@ def excluded_texts(excluded: Iterable) -> list[str]:
     return sorted({str(int(x)) if not isinstance(x, str) else x for x in excluded})
 
 
-def valid_scores(scores: Column, excluded: Iterable = ()) -> Column:
-    """Entries with a decimal-integer key and a value that is neither null nor NaN.
-
-    Excluded labels leave the map before any ranking, so lower labels move up.
-    A null map reads as empty.
-    """
+def _score_predicate(excluded: Iterable):
     ex = excluded_texts(excluded)
 
     def keep(k: Column, v: Column) -> Column:
@@ -39,11 +34,25 @@ def valid_scores(scores: Column, excluded: Iterable = ()) -> Column:
             cond = cond & ~F.array_contains(F.array(*[F.lit(x) for x in ex]), k)
         return cond
 
-    return F.map_filter(F.coalesce(scores, _empty_scores()), keep)
+    return keep
 
 
-def clean_truth(truth: Column, excluded: Iterable = ()) -> Column:
-    """True labels without null entries, repeats and order kept; null reads as empty."""
+def valid_scores(scores: Column, excluded: Iterable = ()) -> Column:
+    """Entries with a decimal-integer key and a value that is neither null nor NaN.
+
+    Excluded labels leave the map before any ranking, so lower labels move up.
+    A null map reads as empty.
+    """
+    return F.map_filter(F.coalesce(scores, _empty_scores()), _score_predicate(excluded))
+
+
+def has_valid_score(scores: Column, excluded: Iterable = ()) -> Column:
+    """Whether :func:`valid_scores` would be non-empty, stopping at the first hit."""
+    keep = _score_predicate(excluded)
+    return F.coalesce(F.exists(F.map_entries(scores), lambda e: keep(e["key"], e["value"])), F.lit(False))
+
+
+def _truth_predicate(excluded: Iterable):
     ex = excluded_texts(excluded)
 
     def keep(x: Column) -> Column:
@@ -52,7 +61,17 @@ def clean_truth(truth: Column, excluded: Iterable = ()) -> Column:
             cond = cond & ~F.array_contains(F.array(*[F.lit(v) for v in ex]), x.cast("string"))
         return cond
 
-    return F.coalesce(F.filter(truth, keep), _empty_labels())
+    return keep
+
+
+def clean_truth(truth: Column, excluded: Iterable = ()) -> Column:
+    """True labels without null entries, repeats and order kept; null reads as empty."""
+    return F.coalesce(F.filter(truth, _truth_predicate(excluded)), _empty_labels())
+
+
+def has_truth(truth: Column, excluded: Iterable = ()) -> Column:
+    """Whether :func:`clean_truth` would be non-empty, stopping at the first hit."""
+    return F.coalesce(F.exists(truth, _truth_predicate(excluded)), F.lit(False))
 
 
 def ranked_entries(scores: Column) -> Column:

@@ -34,10 +34,12 @@ def candidate_items(pairs: DataFrame) -> DataFrame:
 def regroup_tags(pairs: DataFrame) -> DataFrame:
     """Fold ``(item_id, pos, tag)`` rows back into one comma list per item.
 
-    Tokens are ordered by source position, then by token, repeats kept. The
-    collect is partially aggregated before the shuffle.
+    Tokens are ordered by source position, then by token, repeats kept. Pairs are
+    hash-partitioned by item before the lists are built: a map-side partial
+    ``collect_list`` would not make the shuffle smaller, only hold every item's
+    list in the scanning task's memory.
     """
-    return pairs.groupBy("item_id").agg(
+    return pairs.repartition("item_id").groupBy("item_id").agg(
         F.array_join(
             F.sort_array(F.collect_list(F.struct("pos", "tag"))).getField("tag"), ","
         ).alias("tags")
@@ -98,7 +100,7 @@ def manifest_label_ids(manifest: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each manifest item's tags as vocabulary indexes, in list order, repeats kept."""
     exploded = manifest.select("item_id", F.posexplode(tokens(F.col("tags"))).alias("pos", "tag"))
     indexed = exploded.join(vocabulary.select("tag", "index"), "tag", "left")
-    return indexed.groupBy("item_id").agg(
+    return indexed.repartition("item_id").groupBy("item_id").agg(
         F.sort_array(F.collect_list(F.struct("pos", "index"))).getField("index").alias("labels")
     )
 

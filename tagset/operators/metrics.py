@@ -90,63 +90,98 @@ def micro_metrics(scored: DataFrame, keys: Sequence[str] = CHECKPOINT) -> DataFr
     )
 
 
+def _explode_structs(df: DataFrame, keys: Sequence[str], structs: Column) -> DataFrame:
+    """One row per struct of a never-empty per-row array, fields as columns.
+
+    The outer form keeps Spark from inferring a non-empty filter on the array,
+    which it would push below the projection and so compute the array twice.
+    """
+    return df.select(*keys, F.explode_outer(structs).alias("_s")).where(
+        F.col("_s").isNotNull()
+    ).select(*keys, "_s.*")
+
+
+def _marker(**fields) -> Column:
+    """A one-element array holding the per-example marker struct."""
+    return F.array(F.struct(*[v.alias(k) for k, v in fields.items()]))
+
+
 def subset_accuracy_hamming(scored: DataFrame, keys: Sequence[str] = CHECKPOINT) -> DataFrame:
     """Exact-match rate and Hamming loss per group with examples.
 
-    The label universe L is the number of distinct true labels over the group's
-    examples; it comes from a second aggregation joined on the group keys.
+    L, the number of distinct true labels over the group's examples, comes from the
+    same scan: each example emits its distinct true labels plus one marker row with
+    its own counts; a first aggregation per (group, label) and a second per group
+    give N, the sums and L.
     """
     ex = scored.where("is_example")
     exact = (F.size(F.array_distinct("predictions")) == F.col("h")) & (
         F.size(F.array_distinct("truth_clean")) == F.col("h")
     )
-    sums = ex.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("examples"),
-        F.avg(exact.cast("double")).alias("subset_accuracy"),
-        F.sum(F.col("p") + F.col("t") - 2 * F.col("h")).alias("_wrong"),
+    wrong = F.col("p") + F.col("t") - 2 * F.col("h")
+    labels = F.transform(
+        F.array_distinct("truth_clean"),
+        lambda x: F.struct(x.alias("label"), F.lit(0).alias("n"), F.lit(0).alias("exact"),
+                           F.lit(0).alias("wrong")),
+    )
+    marker = _marker(label=F.lit(None).cast("bigint"), n=F.lit(1), exact=exact.cast("int"),
+                     wrong=wrong.cast("int"))
+    rows = _explode_structs(ex, keys, F.concat(labels, marker))
+    per_label = rows.groupBy(*keys, "label").agg(
+        F.sum("n").alias("n"), F.sum("exact").alias("exact"), F.sum("wrong").alias("wrong")
     )
-    universe = (
-        ex.select(*keys, F.explode("truth_clean").alias("label"))
-        .groupBy(*keys)
-        .agg(F.count_distinct("label").alias("_labels"))
+    sums = per_label.groupBy(*keys).agg(
+        F.sum("n").alias("examples"), F.sum("exact").alias("_exact"),
+        F.sum("wrong").alias("_wrong"), F.count("label").alias("_labels"),
     )
-    return sums.join(universe, list(keys), "left").select(
-        *keys, "examples", "subset_accuracy",
+    return sums.select(
+        *keys, F.col("examples").cast("bigint").alias("examples"),
+        (F.col("_exact") / F.col("examples")).alias("subset_accuracy"),
         F.try_divide(F.col("_wrong"), F.col("examples") * F.col("_labels")).alias("hamming_loss"),
     )
 
 
 def _label_outcomes(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per example and label seen, flagged as tp, fp or fn (set membership)."""
+    """Per example: one row per label seen, flagged tp, fp or fn (set membership),
+    plus one marker row (null label, n = 1) that counts the example."""
     pred, truth = F.col("predictions"), F.col("truth_clean")
 
     def tagged(arr: Column, tp: int, fp: int, fn: int) -> Column:
         return F.transform(
             arr,
             lambda x: F.struct(x.alias("label"), F.lit(tp).alias("tp"), F.lit(fp).alias("fp"),
-                               F.lit(fn).alias("fn")),
+                               F.lit(fn).alias("fn"), F.lit(0).alias("n")),
         )
 
+    marker = _marker(label=F.lit(None).cast("bigint"), tp=F.lit(0), fp=F.lit(0), fn=F.lit(0), n=F.lit(1))
     outcomes = F.concat(
         tagged(F.array_intersect(pred, truth), 1, 0, 0),
         tagged(F.array_except(pred, truth), 0, 1, 0),
         tagged(F.array_except(truth, pred), 0, 0, 1),
+        marker,
     )
-    return examples.select(*keys, F.explode(outcomes).alias("o")).select(*keys, "o.*")
+    return _explode_structs(examples, keys, outcomes)
 
 
 def per_label_metrics(scored: DataFrame, keys: Sequence[str] = CHECKPOINT) -> DataFrame:
-    """Confusion counts and ratios per group and label; a 0/0 ratio is null."""
+    """Confusion counts and ratios per group and label; a 0/0 ratio is null.
+
+    One scan: outcomes and the example count are aggregated together, and N reaches
+    every label row through a window over the group's aggregated rows (one per label).
+    """
     ex = scored.where("is_example")
     counts = _label_outcomes(ex, keys).groupBy(*keys, "label").agg(
         F.sum("tp").cast("bigint").alias("tp"),
         F.sum("fp").cast("bigint").alias("fp"),
         F.sum("fn").cast("bigint").alias("fn"),
+        F.sum("n").alias("_n"),
+    )
+    with_n = counts.withColumn("_N", F.sum("_n").over(Window.partitionBy(*keys))).where(
+        F.col("label").isNotNull()
     )
-    n = ex.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    tp, fp, fn, N = F.col("tp"), F.col("fp"), F.col("fn"), F.col("_n")
+    tp, fp, fn, N = F.col("tp"), F.col("fp"), F.col("fn"), F.col("_N")
     tn = N - tp - fp - fn
-    return counts.join(n, list(keys)).select(
+    return with_n.select(
         *keys, "label", "tp", "fp", "fn", tn.cast("bigint").alias("tn"),
         F.try_divide(tp + tn, N).alias("accuracy"),
         F.try_divide(tp, tp + fp).alias("precision"),
@@ -165,44 +200,53 @@ def label_prevalence(scored: DataFrame, keys: Sequence[str] = ("run_id",)) -> Da
                     lambda x: F.struct(x.alias("label"), F.lit(0).alias("t"), F.lit(1).alias("p"))),
     )
     return (
-        ex.select(*keys, F.explode(flags).alias("f"))
-        .groupBy(*keys, F.col("f.label").alias("label"))
-        .agg(F.sum("f.t").cast("bigint").alias("true_examples"),
-             F.sum("f.p").cast("bigint").alias("predicted_examples"))
+        _explode_structs(ex, keys, flags)
+        .groupBy(*keys, "label")
+        .agg(F.sum("t").cast("bigint").alias("true_examples"),
+             F.sum("p").cast("bigint").alias("predicted_examples"))
     )
 
 
 def best_threshold_per_label(prepared: DataFrame, keys: Sequence[str] = CHECKPOINT) -> DataFrame:
-    """Per group and label, the score threshold with the highest F1.
+    """Per group and label, the score threshold with the highest F1 (ties: greatest).
 
     A label is predicted for an example when its score is at least the threshold;
-    candidate thresholds are the label's distinct scores. Scores are first reduced
-    to ``(label, score) -> positives, negatives`` counts, so the running sums over
-    descending scores see one row per distinct score, not one per example.
+    candidate thresholds are the label's distinct scores. One scan emits each valid
+    score (with whether the label is true) and each true label (as a positive); the
+    aggregation per (label, score) leaves one row per distinct score, so the running
+    sums over descending scores never see one row per example.
     """
     ex = prepared.where("is_example")
     truth_set = F.array_distinct("truth_clean")
-    scored = ex.select(
-        *keys, truth_set.alias("_truth"), F.explode("valid").alias("_key", "score")
-    ).select(
-        *keys, F.col("_key").cast("bigint").alias("label"), "score",
-        F.array_contains("_truth", F.col("_key").cast("bigint")).alias("_pos"),
+    scored = F.transform(
+        F.map_entries("valid"),
+        lambda e: F.struct(
+            e["key"].cast("bigint").alias("label"), e["value"].alias("score"),
+            F.array_contains(truth_set, e["key"].cast("bigint")).alias("pos"),
+            F.lit(0).alias("positive"),
+        ),
     )
-    per_score = scored.groupBy(*keys, "label", "score").agg(
-        F.count_if("_pos").alias("_p"), F.count_if(~F.col("_pos")).alias("_n")
+    truths = F.transform(
+        truth_set,
+        lambda x: F.struct(x.alias("label"), F.lit(None).cast("double").alias("score"),
+                           F.lit(False).alias("pos"), F.lit(1).alias("positive")),
     )
-    positives = (
-        ex.select(*keys, F.explode(truth_set).alias("label"))
-        .groupBy(*keys, "label")
-        .agg(F.count(F.lit(1)).alias("positives"))
+    rows = _explode_structs(ex, keys, F.concat(scored, truths))
+    has_score = F.col("score").isNotNull()
+    per_score = rows.groupBy(*keys, "label", "score").agg(
+        F.count_if(has_score & F.col("pos")).alias("_p"),
+        F.count_if(has_score & ~F.col("pos")).alias("_n"),
+        F.sum("positive").alias("_positive"),
     )
-    w = Window.partitionBy(*keys, "label").orderBy(F.col("score").desc()).rowsBetween(
+    label = Window.partitionBy(*keys, "label")
+    running = label.orderBy(F.col("score").desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     curve = per_score.select(
         *keys, "label", "score",
-        F.sum("_p").over(w).alias("tp"), F.sum("_n").over(w).alias("fp"),
-    ).join(positives, [*keys, "label"])
+        F.sum("_p").over(running).alias("tp"), F.sum("_n").over(running).alias("fp"),
+        F.sum("_positive").over(label).alias("positives"),
+    ).where(F.col("score").isNotNull() & (F.col("positives") > 0))
     tp, fp, pos = F.col("tp"), F.col("fp"), F.col("positives")
     f1 = 2 * tp / (2 * tp + fp + (pos - tp))
     best = curve.groupBy(*keys, "label").agg(
@@ -218,39 +262,37 @@ def recall_curve_target(prepared: DataFrame, target: float = 0.9,
     """Per group: the smallest cut-off whose mean recall reaches ``target``.
 
     Mean recall at k is (1/N) * sum over examples of h_k / t. Each hit (a true label
-    at rank r) adds 1/t to every k >= r, so the curve is a running sum over ranks of
-    per-rank weights: one row per hit, aggregated per rank, then a window over the
-    group's ranks (at most the longest score list).
+    at rank r) adds 1/t to every k >= r, so the curve is a running sum over ranks.
+    One scan emits every hit plus a rank-0 marker per example (which counts N); the
+    aggregation per (group, rank) leaves at most one row per rank, and a window over
+    the group's ranks gives the curve.
     """
     ex = prepared.where("is_example")
     truth_set = F.array_distinct("truth_clean")
     ranked_labels = S.ranked_entries(F.col("valid")).getField("label")
-    hits = ex.select(
-        *keys,
-        F.size("truth_clean").alias("_t"),
-        F.filter(
-            F.transform(ranked_labels, lambda l, i: F.when(F.array_contains(truth_set, l), i + 1)),
-            lambda r: r.isNotNull(),
-        ).alias("_ranks"),
-    )
-    per_rank = (
-        hits.select(*keys, "_t", F.explode("_ranks").alias("rank"))
-        .groupBy(*keys, "rank")
-        .agg(F.sum(1.0 / F.col("_t")).alias("_w"))
+    t = F.size("truth_clean")
+    hits = F.filter(
+        F.transform(ranked_labels, lambda l, i: F.when(F.array_contains(truth_set, l), i + 1)),
+        lambda r: r.isNotNull(),
     )
-    n = ex.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-    curve = per_rank.join(n, list(keys)).select(
-        *keys, "rank", (F.sum("_w").over(w) / F.col("_n")).alias("recall")
+    weighted = F.transform(hits, lambda r: F.struct(r.alias("rank"), (F.lit(1.0) / t).alias("w"),
+                                                    F.lit(0).alias("n")))
+    marker = _marker(rank=F.lit(0), w=F.lit(0.0), n=F.lit(1))
+    rows = _explode_structs(ex, keys, F.concat(marker, weighted))
+    per_rank = rows.groupBy(*keys, "rank").agg(F.sum("w").alias("_w"), F.sum("n").alias("_n"))
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    curve = per_rank.select(
+        *keys, "rank", (F.sum("_w").over(running) / F.sum("_n").over(group)).alias("recall")
     )
-    reached = F.col("recall") >= F.lit(target - 1e-12)
+    reached = (F.col("rank") >= 1) & (F.col("recall") >= F.lit(target - 1e-12))
     summary = curve.groupBy(*keys).agg(
         F.min(F.when(reached, F.struct("rank", "recall"))).alias("_hit"),
-        F.max("recall").alias("max_recall"),
+        F.max(F.when(F.col("rank") >= 1, F.col("recall"))).alias("_max"),
     )
-    return n.join(summary, list(keys), "left").select(
+    return summary.select(
         *keys,
         F.col("_hit.rank").cast("int").alias("k_needed"),
         F.col("_hit.recall").alias("recall_at_k"),
-        F.coalesce(F.col("max_recall"), F.lit(0.0)).alias("max_recall"),
+        F.coalesce(F.col("_max"), F.lit(0.0)).alias("max_recall"),
     )

@@ -17,13 +17,17 @@ def prepare(evaluations: DataFrame, excluded: Iterable = ()) -> DataFrame:
     """Add ``valid`` (cleaned score map), ``truth_clean`` and ``is_example``.
 
     A document is an example when both its cleaned scores and its cleaned truth are
-    non-empty. Excluded labels leave both sides before anything is ranked.
+    non-empty. Excluded labels leave both sides before anything is ranked. The flag
+    is computed from the stored columns with short-circuiting tests, so a filter on
+    it that Spark pushes towards the scan stays cheap.
     """
     ex = list(excluded)
     return (
         evaluations.withColumn("valid", S.valid_scores(F.col("scores"), ex))
         .withColumn("truth_clean", S.clean_truth(F.col("truth"), ex))
-        .withColumn("is_example", (F.size("valid") > 0) & (F.size("truth_clean") > 0))
+        .withColumn(
+            "is_example", S.has_valid_score(F.col("scores"), ex) & S.has_truth(F.col("truth"), ex)
+        )
     )
 
 
@@ -80,7 +84,10 @@ def ranked_predictions(evaluations: DataFrame, k: int | None = DEFAULT_K) -> Dat
     prepared = prepare(evaluations).where("is_example")
     ranked = S.ranked_entries(F.col("valid"))
     cut = ranked if k is None else F.slice(ranked, 1, k)
-    return prepared.select("eval_id", F.posexplode(cut).alias("pos", "e")).select(
+    # The outer form keeps Spark from re-deriving the ranking for an inferred filter.
+    return prepared.select("eval_id", F.posexplode_outer(cut).alias("pos", "e")).where(
+        F.col("e").isNotNull()
+    ).select(
         "eval_id",
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("e.label").alias("label"),

@@ -24,12 +24,6 @@ URL_PREFIX = M.DEFAULT_URL_PREFIX
 SWEEP_THRESHOLDS = (50, 100, 300, 1000, 5000)
 
 
-def retained_lookup(pairs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """The retained tags, materialised once and broadcast when the set is small."""
-    retained = T.retained_tags(T.tag_counts(pairs), threshold).select("tag").checkpoint()
-    return broadcast_if_small(retained)
-
-
 class Catalogue:
     """The catalogue tables of one data folder and the frames derived from them."""
 
@@ -50,8 +44,9 @@ class Catalogue:
 
     @property
     def retained(self) -> DataFrame:
+        """Retained tags, taken from the checkpointed vocabulary (no second scan)."""
         if self._retained is None:
-            self._retained = retained_lookup(self.pairs, self.threshold)
+            self._retained = broadcast_if_small(self.vocabulary.select("tag"))
         return self._retained
 
     @property

@@ -88,12 +88,12 @@ def vocabulary_threshold_sweep(item_meta: DataFrame, thresholds: Iterable[int])
     one aggregation per row and one final aggregation.
     """
     ts = sorted({int(t) for t in thresholds})
-    rows = tagged_rows(item_meta).select(
-        F.monotonically_increasing_id().alias("_row"), "tags"
-    )
-    pairs = rows.select("_row", F.explode(tokens(F.col("tags"))).alias("tag"))
-    counts = tag_counts(pairs)
+    counts = tag_counts(item_tag_pairs(item_meta))
     label_counts = counts.where(is_label_token(F.col("tag")))
+    # Row ids for the per-row test; the counts above are computed without them so
+    # that their aggregation is shared by both uses.
+    rows = tagged_rows(item_meta).select(F.monotonically_increasing_id().alias("_row"), "tags")
+    pairs = rows.select("_row", F.explode(tokens(F.col("tags"))).alias("tag"))
     vocab_part = label_counts.agg(
         *[F.count_if(F.col("count") > t).alias(f"labels_{t}") for t in ts],
         *[F.sum(F.when(F.col("count") > t, F.col("count")).otherwise(0)).alias(f"pairs_{t}") for t in ts],

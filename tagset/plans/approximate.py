@@ -42,7 +42,8 @@ def approx_distinct_items_per_tag(spark: SparkSession, data_dir: str) -> DataFra
 def heavy_tags(pairs: DataFrame, per_mille: int = HEAVY_SHARE_PER_MILLE) -> DataFrame:
     """Tokens whose count is at least ``per_mille``/1000 of all pairs, compared exactly."""
     counts = T.tag_counts(pairs)
-    total = pairs.agg(F.count(F.lit(1)).alias("n")).scalar()
+    # The total is summed from the per-tag counts, so both sides share one scan.
+    total = counts.agg(F.sum("count").alias("n")).scalar()
     return counts.where(F.col("count") * F.lit(1000) >= total * F.lit(per_mille)).select(
         "tag", F.col("count").alias("approx_count")
     )

@@ -90,3 +90,19 @@ def test_training_records_pick_latest_nonempty_file(spark, tmp_path):
 def test_label_map_lines_follow_index(spark, sf001):
     rows = exports.label_map_export(spark, sf001).collect()
     assert all(r["line"] == r["index"] + 1 for r in rows)
+
+
+def test_image_folder_feeds_training_records(spark, tmp_path):
+    from tagset.sources.files import read_image_files
+
+    root = tmp_path / "images"
+    (root / "retry").mkdir(parents=True)
+    (root / "1.jpg").write_bytes(b"first")
+    (root / "2.JPG").write_bytes(b"")
+    (root / "retry" / "3.jpg").write_bytes(b"third")
+    (root / "4.jpg.part").write_bytes(b"partial")
+    files = read_image_files(spark, str(root))
+    assert files.count() == 4
+    manifest = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "c,d")], "item_id string, tags string")
+    got = sorted(rows_of_spark(exports.training_records(manifest, files)))
+    assert got == [("1", ("a",), b"first"), ("3", ("c", "d"), b"third")]

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from tagset.operators.snapshots import AppendTable, SnapshotTable, merge_by_key
 from tagset.plans import tables
 from tagset.sources.tables import EVALUATIONS, read_table
@@ -61,3 +63,16 @@ def test_append_table_stores_each_document_once(spark, sf001, tmp_path):
     assert sorted(r["eval_id"] for r in part.collect()) == sorted(r["eval_id"] for r in expected.collect())
     plan = part._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_stopped_append_leaves_no_visible_batch(spark, sf001, tmp_path):
+    path = str(tmp_path / "store")
+    store = AppendTable(spark, path, EVALUATIONS, ["run_id", "step"])
+    docs = read_table(spark, sf001, "evaluations")
+    store.append(docs.limit(10))
+    # Rows of a batch whose commit record was never written (the writer stopped).
+    unfinished = docs.select(*EVALUATIONS.names).withColumn("batch", F.lit("unfinished"))
+    unfinished.write.mode("append").partitionBy("run_id", "step", "batch").parquet(
+        os.path.join(path, "data")
+    )
+    assert store.read().count() == 10

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 def read_image_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     """All files under ``path`` (recursively) whose name matches ``glob``.
 
-    Empty files are listed too (with length 0), so checks can report them.
+    Spark's reader skips empty files, so they never appear here; to report them,
+    validate a listing that keeps them (such as a stored file inventory).
     """
     return (
         spark.read.format("binaryFile")

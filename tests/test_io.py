@@ -102,7 +102,8 @@ def test_image_folder_feeds_training_records(spark, tmp_path):
     (root / "retry" / "3.jpg").write_bytes(b"third")
     (root / "4.jpg.part").write_bytes(b"partial")
     files = read_image_files(spark, str(root))
-    assert files.count() == 4
+    # The empty file is not listed by the reader.
+    assert files.count() == 3
     manifest = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "c,d")], "item_id string, tags string")
     got = sorted(rows_of_spark(exports.training_records(manifest, files)))
     assert got == [("1", ("a",), b"first"), ("3", ("c", "d"), b"third")]

@@ -45,9 +45,35 @@ def evaluate_checkpoint(
     )
 
 
-def metrics_by_checkpoint_of(evaluations: DataFrame, k: int | None = K) -> DataFrame:
+def run_evaluation_job(
+    spark: SparkSession,
+    source: str,
+    output_path: str,
+    run_id: str | None = None,
+    step: int | None = None,
+    k: int | None = K,
+    excluded: Iterable = (),
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Read evaluation documents, score one checkpoint (or every checkpoint when
+    ``run_id`` and ``step`` are both None) and write the metrics as Parquet.
+
+    Returns the metrics as written.
+    """
+    from tagset.sources.documents import read_evaluations
+
+    docs = read_evaluations(spark, source, fmt)
+    if run_id is None and step is None:
+        result = metrics_by_checkpoint_of(docs, k, excluded)
+    else:
+        result = evaluate_checkpoint(docs, run_id, step, k, excluded)
+    result.write.mode("errorifexists").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
+def metrics_by_checkpoint_of(evaluations: DataFrame, k: int | None = K, excluded: Iterable = ()) -> DataFrame:
     """Mean metrics for every (run_id, step) in one pass."""
-    m = MT.mean_metrics(P.score_documents(evaluations, k))
+    m = MT.mean_metrics(P.score_documents(evaluations, k, excluded))
     return m.select("run_id", "step", F.lit(k).cast("int").alias("k"), "examples",
                     "precision", "recall", "f1", "accuracy")
 

@@ -165,3 +165,29 @@ def test_score_quantiles_within_rank_error(spark, sf001):
             hi = np.searchsorted(vals, q[key][name], "right")
             # Below 100 values no rank may lie within 0.01 n of q n; one rank is the floor.
             assert min(abs(r - frac * n) for r in range(lo, hi + 1)) <= max(0.01 * n, 1.0) + 1e-9
+
+
+def test_evaluation_job_from_json_documents(spark, sf001, tmp_path):
+    from tagset.sources import documents
+
+    ev = spark.read.parquet(f"{sf001}/evaluations.parquet")
+    src = str(tmp_path / "docs")
+    documents.write_evaluations_json(ev, src)
+    run_id, step = evaluation.default_checkpoint(ev)
+    one = evaluation.run_evaluation_job(spark, src, str(tmp_path / "one"), run_id, step, fmt="json").first()
+    want = evaluation.evaluate_checkpoint(ev, run_id, step).first()
+    assert one.asDict() == want.asDict()
+    every = evaluation.run_evaluation_job(spark, src, str(tmp_path / "all"), fmt="json")
+    assert every.count() == ev.select("run_id", "step").distinct().count()
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_metrics_ignore_partitioning(spark, sf001, parts):
+    ev = spark.read.parquet(f"{sf001}/evaluations.parquet")
+    base = {(r["run_id"], r["step"]): (r["examples"], r["f1"]) for r in evaluation.metrics_by_checkpoint_of(ev).collect()}
+    moved = {(r["run_id"], r["step"]): (r["examples"], r["f1"])
+             for r in evaluation.metrics_by_checkpoint_of(ev.repartition(parts)).collect()}
+    assert base.keys() == moved.keys()
+    for key, (n, f1) in base.items():
+        assert moved[key][0] == n
+        assert (f1 is None and moved[key][1] is None) or moved[key][1] == pytest.approx(f1)

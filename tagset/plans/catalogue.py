@@ -44,9 +44,17 @@ class Catalogue:
 
     @property
     def retained(self) -> DataFrame:
-        """Retained tags, taken from the checkpointed vocabulary (no second scan)."""
+        """Retained tags, checkpointed and broadcast when small.
+
+        Taken from the vocabulary when it is already built (no second scan);
+        otherwise counted directly, which skips the indexing.
+        """
         if self._retained is None:
-            self._retained = broadcast_if_small(self.vocabulary.select("tag"))
+            if self._vocabulary is not None:
+                tags = self._vocabulary.select("tag")
+            else:
+                tags = T.retained_tags(T.tag_counts(self.pairs), self.threshold).select("tag").checkpoint()
+            self._retained = broadcast_if_small(tags)
         return self._retained
 
     @property
@@ -188,13 +196,15 @@ def dropped_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_label_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest tags encoded as label indexes."""
     cat = Catalogue(spark, data_dir)
-    return M.manifest_label_ids(cat.manifest(), broadcast_if_small(cat.vocabulary))
+    vocabulary = broadcast_if_small(cat.vocabulary)
+    return M.manifest_label_ids(cat.manifest(), vocabulary)
 
 
 def manifest_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training items and occurrences per label in the manifest."""
     cat = Catalogue(spark, data_dir)
-    return M.manifest_label_distribution(cat.manifest(), cat.vocabulary)
+    vocabulary = cat.vocabulary
+    return M.manifest_label_distribution(cat.manifest(), vocabulary)
 
 
 def tag_top_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,9 @@ def with_predictions(
     instead cuts each example at ``multiplier`` times its number of true labels.
     Non-examples get null, so nothing is sorted for them.
     """
+    if k == 0:
+        # Nothing is predicted, and a document without predictions is no example.
+        prepared = prepared.withColumn("is_example", F.lit(False))
     ranked = F.when(F.col("is_example"), S.ranked_entries(F.col("valid")))
     out = prepared.withColumn("ranked", ranked)
     labels = F.col("ranked").getField("label")
@@ -73,7 +76,7 @@ def score_documents(
 def prediction_pairs(evaluations: DataFrame, k: int | None = DEFAULT_K, excluded: Iterable = ()) -> DataFrame:
     """``(eval_id, run_id, step, item_id, predictions, truth)`` for every example."""
     prepared = prepare(evaluations, excluded).where("is_example")
-    return with_predictions(prepared, k).select(
+    return with_predictions(prepared, k).where("is_example").select(
         "eval_id", "run_id", "step", "item_id", "predictions",
         F.col("truth_clean").alias("truth"),
     )

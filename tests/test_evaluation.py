@@ -191,3 +191,18 @@ def test_metrics_ignore_partitioning(spark, sf001, parts):
     for key, (n, f1) in base.items():
         assert moved[key][0] == n
         assert (f1 is None and moved[key][1] is None) or moved[key][1] == pytest.approx(f1)
+
+
+def test_negative_cut_off_and_missing_checkpoint_are_rejected(docs):
+    with pytest.raises(ValueError):
+        P.score_documents(docs, -1)
+    with pytest.raises(ValueError):
+        evaluation.evaluate_checkpoint(docs, None, 1)
+    with pytest.raises(ValueError):
+        evaluation.evaluate_checkpoint(docs, "r", None)
+
+
+def test_zero_cut_off_leaves_no_example(docs):
+    row = MT.mean_metrics(P.score_documents(docs, 0), keys=[]).first()
+    assert row["examples"] == 0 and row["f1"] is None
+    assert P.prediction_pairs(docs, 0).count() == 0

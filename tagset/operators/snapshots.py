@@ -28,6 +28,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
         T.StructField("folder", T.StringType()),
         T.StructField("committed_at", T.DoubleType()),
+        T.StructField("base", T.BooleanType()),
     ]
 )
 
@@ -37,8 +38,8 @@ class _CommitLog:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def entries(self) -> list[tuple[int, str]]:
-        """Committed ``(seq, folder)`` pairs in commit order (one small row each)."""
+    def records(self) -> list[tuple[int, str, bool]]:
+        """Committed ``(seq, folder, base)`` in commit order (one small row each)."""
         try:
             rows = (
                 self.spark.read.schema(_COMMIT_SCHEMA)
@@ -48,13 +49,17 @@ class _CommitLog:
             )
         except AnalysisException:
             return []
-        return sorted((r["seq"], r["folder"]) for r in rows if r["seq"] is not None)
+        return sorted((r["seq"], r["folder"], bool(r["base"])) for r in rows if r["seq"] is not None)
+
+    def entries(self) -> list[tuple[int, str]]:
+        """Committed ``(seq, folder)`` pairs in commit order."""
+        return [(seq, folder) for seq, folder, _ in self.records()]
 
     def new_folder(self) -> str:
         return f"data/{uuid.uuid4().hex}"
 
-    def commit(self, seq: int, folder: str) -> None:
-        record = self.spark.createDataFrame([(seq, folder, time.time())], _COMMIT_SCHEMA)
+    def commit(self, seq: int, folder: str, base: bool = False) -> None:
+        record = self.spark.createDataFrame([(seq, folder, time.time(), base)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/commits/{seq:012d}")
 
 
@@ -162,8 +167,14 @@ class AppendTable:
             + [T.StructField(self.BATCH, T.StringType())]
         )
 
+    def visible_batches(self) -> list[str]:
+        """Committed batches from the latest base (a compaction) onwards."""
+        records = self._log.records()
+        start = max((i for i, (_, _, base) in enumerate(records) if base), default=0)
+        return [folder for _, folder, _ in records[start:]]
+
     def read(self) -> DataFrame:
-        batches = [folder for _, folder in self._log.entries()]
+        batches = self.visible_batches()
         if not batches:
             return self.spark.createDataFrame([], self.schema)
         stored = self.spark.read.schema(self._stored_schema()).parquet(f"{self.path}/data")
@@ -174,9 +185,13 @@ class AppendTable:
         entries = self._log.entries()
         return entries[-1][0] if entries else 0
 
-    def append(self, df: DataFrame, seq: int | None = None) -> int:
+    def append(self, df: DataFrame, seq: int | None = None, base: bool = False) -> int:
         """Add ``df`` as one batch. With ``seq`` (a stream's batch number, counted
-        from 1) a batch already committed is skipped, which makes replays harmless."""
+        from 1) a batch already committed is skipped, which makes replays harmless.
+
+        A ``base`` batch replaces everything committed before it: readers start
+        from the latest base. Compaction writes the folded table as a base.
+        """
         last = self.committed()
         if seq is None:
             seq = last + 1
@@ -190,7 +205,7 @@ class AppendTable:
             .partitionBy(*self.partition_by, self.BATCH)
             .parquet(f"{self.path}/data")
         )
-        self._log.commit(seq, batch)
+        self._log.commit(seq, batch, base)
         return seq
 
 

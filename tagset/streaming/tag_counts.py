@@ -5,6 +5,12 @@ partial counts as one committed batch of the count table, tagged with the
 micro-batch number; a replayed micro-batch finds its number committed and is
 skipped. The state therefore lives in the table, not in the streaming state
 store, so the number of distinct tokens never has to fit in executor state.
+
+Every ``compact_every`` micro-batches the visible batches are summed into one
+base batch that supersedes them, so reads stay one aggregation over a bounded
+number of batches. Micro-batch ``b`` commits its partial counts as sequence
+``2b + 1`` and a compaction as ``2b + 2``, so a replay skips whichever of the
+two is already committed.
 """
 
 from __future__ import annotations
@@ -27,6 +33,9 @@ def count_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, DELTA_SCHEMA, [])
 
 
+COMPACT_EVERY = 20
+
+
 def start_tag_counts(
     spark: SparkSession,
     source_path: str,
@@ -34,6 +43,7 @@ def start_tag_counts(
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the stream over Parquet metadata files arriving in ``source_path``."""
     reader = spark.readStream.schema(ITEM_META)
@@ -44,14 +54,20 @@ def start_tag_counts(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         deltas = TG.tag_counts(TG.item_tag_pairs(batch))
-        table.append(deltas, seq=batch_id + 1)
+        table.append(deltas, seq=2 * batch_id + 1)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            folded = summed(table.read()).checkpoint()
+            table.append(folded, seq=2 * batch_id + 2, base=True)
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_tag_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current ``(tag, count)``: the committed partial counts summed per tag."""
-    deltas = count_table(spark, table_path).read()
+def summed(deltas: DataFrame) -> DataFrame:
     return deltas.groupBy("tag").agg(F.sum("count").cast("bigint").alias("count"))
+
+
+def read_tag_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current ``(tag, count)``: the visible partial counts summed per tag."""
+    return summed(count_table(spark, table_path).read())

@@ -217,3 +217,89 @@ def upsert_rows(table: SnapshotTable, updates: DataFrame, keys: Sequence[str]) -
         updates.select(*keys), list(keys), "left_anti"
     ).unionByName(updates)
     return table.commit(merged)
+
+
+_PARTITION_COMMIT = "seq long, version string, committed_at double, partitions array<string>"
+
+
+class PartitionedSnapshotTable:
+    """A table split by partition columns whose partitions are replaced one by one.
+
+    Rows live under ``data/<partition columns>/v=<version>/``. A commit writes new
+    versions of the partitions it touches (one Spark job) and then one record
+    naming them; every other partition keeps its version. Readers keep, for each
+    partition, the version of the last commit that touched it, which Spark applies
+    as partition pruning. A merge therefore costs the touched partitions, not the
+    table.
+    """
+
+    VERSION = "v"
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition_by = list(partition_by)
+
+    def _partition_key(self) -> Column:
+        return F.concat_ws("\u0001", *[F.col(c).cast("string") for c in self.partition_by])
+
+    def _records(self) -> list:
+        try:
+            rows = (
+                self.spark.read.schema(_PARTITION_COMMIT)
+                .option("recursiveFileLookup", "true")
+                .json(f"{self.path}/commits")
+                .collect()
+            )
+        except AnalysisException:
+            return []
+        return sorted((r for r in rows if r["seq"] is not None), key=lambda r: r["seq"])
+
+    def _visible(self) -> dict[str, str]:
+        latest: dict[str, str] = {}
+        for record in self._records():
+            for key in record["partitions"]:
+                latest[key] = record["version"]
+        return latest
+
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(
+            [f for f in self.schema.fields if f.name not in self.partition_by]
+            + [self.schema[c] for c in self.partition_by]
+            + [T.StructField(self.VERSION, T.StringType())]
+        )
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The current rows; ``partitions`` (partition keys) limits the read."""
+        visible = self._visible()
+        if partitions is not None:
+            visible = {k: v for k, v in visible.items() if k in set(partitions)}
+        if not visible:
+            return self.spark.createDataFrame([], self.schema)
+        wanted = [f"{k}\u0002{v}" for k, v in visible.items()]
+        stored = self.spark.read.schema(self._stored_schema()).parquet(f"{self.path}/data")
+        tagged = F.concat_ws("\u0002", self._partition_key(), F.col(self.VERSION))
+        return stored.where(tagged.isin(wanted)).select(*self.schema.names)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
+        """Make ``rows`` the new content of ``partitions`` (keys from :meth:`keys_of`)."""
+        records = self._records()
+        seq = (records[-1]["seq"] if records else 0) + 1
+        version = uuid.uuid4().hex
+        (
+            rows.select(*self.schema.names)
+            .withColumn(self.VERSION, F.lit(version))
+            .write.mode("append")
+            .partitionBy(*self.partition_by, self.VERSION)
+            .parquet(f"{self.path}/data")
+        )
+        record = self.spark.createDataFrame(
+            [(seq, version, time.time(), list(partitions))], _PARTITION_COMMIT
+        )
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/commits/{seq:012d}")
+        return seq
+
+    def keys_of(self, df: DataFrame) -> list[str]:
+        """Partition keys present in ``df`` (one small row per partition)."""
+        return [r[0] for r in df.select(self._partition_key()).distinct().collect()]

@@ -13,8 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tagset.operators.snapshots import AppendTable, SnapshotTable, merge_by_key
+from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
+
+from tagset.operators.snapshots import (
+    AppendTable,
+    PartitionedSnapshotTable,
+    SnapshotTable,
+    merge_by_key,
+)
 from tagset.plans.catalogue import Catalogue
 from tagset.session import scratch_path
 from tagset.sources.tables import EVALUATIONS, read_table
@@ -36,13 +43,36 @@ def latest_documents(docs: DataFrame) -> DataFrame:
     return best.select(*DOCUMENT_KEY, *[F.col(f"d.{c}").alias(c) for c in cols])
 
 
-def upsert_documents(table: SnapshotTable, docs: DataFrame) -> dict[str, int]:
-    """Merge documents into the current-document table."""
-    incoming = docs.select(*CURRENT_COLUMNS)
-    current = table.current(incoming.schema)
-    candidates = incoming if current is None else current.select(*CURRENT_COLUMNS).unionByName(incoming)
-    latest = latest_documents(candidates).select(*CURRENT_COLUMNS)
-    return merge_by_key(table, latest, DOCUMENT_KEY, compare=["eval_id", "created_at"])
+def current_documents_table(spark: SparkSession, path: str) -> PartitionedSnapshotTable:
+    """The current-document table at ``path``, partitioned by run and step."""
+    schema = T.StructType([EVALUATIONS[c] for c in CURRENT_COLUMNS])
+    return PartitionedSnapshotTable(spark, path, schema, ["run_id", "step"])
+
+
+def upsert_documents(table: PartitionedSnapshotTable, docs: DataFrame) -> dict[str, int]:
+    """Merge documents into the current-document table.
+
+    Only the checkpoints present in ``docs`` are read and rewritten. A merge that
+    changes no winner writes nothing, so repeating it is a no-op.
+    """
+    incoming = docs.select(*CURRENT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = table.keys_of(incoming)
+        if not touched:
+            return {"changed": 0}
+        current = table.read(touched)
+        latest = latest_documents(current.unionByName(incoming)).select(*CURRENT_COLUMNS)
+        latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
+        old = current.select(*DOCUMENT_KEY, F.col("eval_id").alias("_old"))
+        changed = latest.join(old, DOCUMENT_KEY, "left").where(
+            ~F.col("eval_id").eqNullSafe(F.col("_old"))
+        ).count()
+        if changed:
+            table.replace_partitions(latest, touched)
+        latest.unpersist()
+        return {"changed": changed}
+    finally:
+        incoming.unpersist()
 
 
 def evaluation_store(spark: SparkSession, path: str) -> AppendTable:
@@ -74,11 +104,11 @@ def manifest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluation_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every stored document into the current-document table, then again."""
-    table = SnapshotTable(spark, scratch_path(spark, "current-documents"))
+    table = current_documents_table(spark, scratch_path(spark, "current-documents"))
     docs = read_table(spark, data_dir, "evaluations")
     upsert_documents(table, docs)
     upsert_documents(table, docs)
-    return table.current().select(*CURRENT_COLUMNS)
+    return table.read()
 
 
 def evaluation_store_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Every micro-batch is merged with the latest-wins rule (greatest ``created_at``,
 then ``eval_id``); because the rule does not depend on arrival order, a replayed
 micro-batch or a late document can only leave the table as the full merge would.
+Only the checkpoints a micro-batch touches are rewritten.
 """
 
 from __future__ import annotations
@@ -10,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tagset.operators.snapshots import SnapshotTable
-from tagset.plans.tables import CURRENT_COLUMNS, upsert_documents
+from tagset.plans.tables import current_documents_table, upsert_documents
 from tagset.sources.tables import EVALUATIONS
 
 
@@ -27,7 +27,7 @@ def start_evaluation_upsert(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     docs = reader.parquet(source_path)
-    table = SnapshotTable(spark, table_path)
+    table = current_documents_table(spark, table_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_documents(table, batch)
@@ -38,4 +38,4 @@ def start_evaluation_upsert(
 
 
 def read_current_documents(spark: SparkSession, table_path: str) -> DataFrame:
-    return SnapshotTable(spark, table_path).current().select(*CURRENT_COLUMNS)
+    return current_documents_table(spark, table_path).read()

@@ -37,15 +37,34 @@ def test_unfinished_write_is_invisible(spark, tmp_path):
 
 def test_document_upsert_ignores_order_and_batching(spark, sf001, tmp_path):
     docs = read_table(spark, sf001, "evaluations")
-    one = SnapshotTable(spark, str(tmp_path / "one"))
+    one = tables.current_documents_table(spark, str(tmp_path / "one"))
     tables.upsert_documents(one, docs)
-    two = SnapshotTable(spark, str(tmp_path / "two"))
+    assert tables.upsert_documents(one, docs) == {"changed": 0}
+    two = tables.current_documents_table(spark, str(tmp_path / "two"))
     late, early = docs.randomSplit([0.5, 0.5], seed=3)
     tables.upsert_documents(two, late)
     tables.upsert_documents(two, early)
     tables.upsert_documents(two, late)
     key = lambda df: sorted((r["eval_id"], r["run_id"], r["step"], r["item_id"]) for r in df.collect())
-    assert key(one.current()) == key(two.current()) == key(tables.latest_documents(docs))
+    assert key(one.read()) == key(two.read()) == key(tables.latest_documents(docs))
+
+
+def test_partitioned_merge_rewrites_only_touched_checkpoints(spark, sf001, tmp_path):
+    docs = read_table(spark, sf001, "evaluations")
+    table = tables.current_documents_table(spark, str(tmp_path / "t"))
+    tables.upsert_documents(table, docs)
+    one = docs.select("run_id", "step").first()
+    subset = docs.where((docs.run_id == one["run_id"]) & (docs.step == one["step"]))
+    newer = subset.withColumn("created_at", F.col("created_at") + F.expr("INTERVAL 1 DAY")).withColumn(
+        "eval_id", F.concat(F.col("eval_id"), F.lit("-new"))
+    )
+    assert tables.upsert_documents(table, newer)["changed"] == subset.select("item_id").distinct().count()
+    current = table.read()
+    assert current.count() == tables.latest_documents(docs).count()
+    touched = current.where((current.run_id == one["run_id"]) & (current.step == one["step"]))
+    assert all(r["eval_id"].endswith("-new") for r in touched.collect())
+    others = current.where(~((current.run_id == one["run_id"]) & (current.step == one["step"])))
+    assert not any(r["eval_id"].endswith("-new") for r in others.collect())
 
 
 def test_append_table_stores_each_document_once(spark, sf001, tmp_path):

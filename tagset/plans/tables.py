@@ -81,13 +81,23 @@ def evaluation_store(spark: SparkSession, path: str) -> AppendTable:
 
 
 def store_new_documents(store: AppendTable, docs: DataFrame) -> int:
-    """Append documents whose ``eval_id`` is not stored yet; returns rows added."""
-    stored = store.read().select("eval_id")
-    new = docs.join(stored, "eval_id", "left_anti").checkpoint()
-    n = new.count()
-    if n:
-        store.append(new)
-    return n
+    """Append documents whose ``eval_id`` is not stored yet; returns rows added.
+
+    A stored copy of a document sits in the same run and step, so only the
+    partitions the new documents touch are read for the check.
+    """
+    incoming = docs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        key = F.concat_ws("\u0001", F.col("run_id"), F.col("step").cast("string"))
+        touched = [r[0] for r in incoming.select(key).distinct().collect()]
+        stored = store.read().where(key.isin(touched))
+        new = incoming.join(stored.select("eval_id"), "eval_id", "left_anti").checkpoint()
+        n = new.count()
+        if n:
+            store.append(new)
+        return n
+    finally:
+        incoming.unpersist()
 
 
 # ---- named queries -------------------------------------------------------------

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalogue queries, over views named after
+"""Expected-result SQL (DuckDB dialect) for the catalogue queries, over views named after
 the tables. Each constant states what its query returns, independently of Spark."""
 
 # Tokens of tagged rows, label tokens above the threshold 300, and their indexes.

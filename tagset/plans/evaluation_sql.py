@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the evaluation queries, over a view named
+"""Expected-result SQL (DuckDB dialect) for the evaluation queries, over a view named
 ``evaluations``. Ranking is score descending, then label ascending as a number."""
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the export queries."""
+"""Expected-result SQL (DuckDB dialect) for the export queries."""
 
 from tagset.plans.catalogue_sql import _BASE
 

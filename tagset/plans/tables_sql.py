@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the table-maintenance queries."""
+"""Expected-result SQL (DuckDB dialect) for the table-maintenance queries."""
 
 from tagset.plans.catalogue_sql import _BASE
 

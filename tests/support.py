@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL, order-insensitively."""
+"""Comparing Spark results with DuckDB expected-result SQL, order-insensitively."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Training-set job: small hand-built cases, reference SQL on the given tables,
+"""Training-set job: small hand-built cases, expected-result SQL on the given tables,
 and the laws of the vocabulary index."""
 
 import os

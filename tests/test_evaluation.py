@@ -1,5 +1,5 @@
 """Evaluation job: hand-built documents with known metrics, MLlib agreement,
-reference SQL on the given tables, and plan shape."""
+expected-result SQL on the given tables, and plan shape."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tagset.functions.tags import is_tagged, tokens
 from tagset.operators import manifest as M
@@ -97,10 +98,12 @@ def run_training_set_job(
     from tagset.sources import tsv
 
     pairs = T.item_tag_pairs(item_meta)
-    counts = T.tag_counts(pairs)
+    # Counts feed both the count file and the vocabulary; keep them for the job.
+    counts = T.tag_counts(pairs).persist(StorageLevel.MEMORY_AND_DISK)
     tsv.write_tsv(counts, tag_counts_path, header=True, single_file=True,
                   order=[F.col("count").desc(), F.col("tag").asc()])
     vocabulary = T.index_vocabulary(T.retained_tags(counts, threshold))
+    counts.unpersist()
     tsv.write_tsv(vocabulary, vocabulary_path, header=True, single_file=True, order=["index"])
     tsv.write_tsv(vocabulary.select("index", "tag"), label_map_path, header=False,
                   single_file=True, order=["index"])

@@ -206,3 +206,11 @@ def test_zero_cut_off_leaves_no_example(docs):
     row = MT.mean_metrics(P.score_documents(docs, 0), keys=[]).first()
     assert row["examples"] == 0 and row["f1"] is None
     assert P.prediction_pairs(docs, 0).count() == 0
+
+
+@pytest.mark.parametrize("name", ["prediction_pairs", "ranked_predictions", "metrics_by_checkpoint",
+                                  "label_prevalence", "per_label_metrics", "smallest_k_for_recall"])
+def test_each_document_is_cleaned_and_sorted_once(spark, sf001, name):
+    plan = getattr(evaluation, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("sort_array(") == 1
+    assert plan.count("map_filter(") == 1

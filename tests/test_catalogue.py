@@ -56,6 +56,10 @@ def test_small_training_set(small):
         ("i2", "a,a,c", "https://x/i2.jpg"),
         ("i6", "a,c,b", "https://x/i6.jpg"),
     ]
+    dropped = {r["item_id"]: r["reason"] for r in M.dropped_candidates(cands, manifest, meta).collect()}
+    assert dropped == {"i3": "untagged", "i4": "no_retained_tag", "i9": "no_metadata"}
+    ids = {r["item_id"]: r["labels"] for r in M.manifest_label_ids(manifest, vocab).collect()}
+    assert ids == {"i1": [1, 0], "i2": [0, 0, 2], "i6": [0, 2, 1]}
 
 
 def test_padded_and_empty_tokens_are_counted_but_never_labels(spark):

@@ -112,3 +112,30 @@ def test_best_mark_matches_sql(spark, odd):
 def test_file_checks_never_read_bytes(spark, sf001):
     plan = quality.asset_file_validation(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan
+
+
+def test_missing_asset_reasons(spark):
+    manifest = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "c")], "item_id string, tags string")
+    files = spark.createDataFrame(
+        [("file:/a/1.JPG", dt.datetime(2026, 5, 1), 10, b"x" * 10),
+         ("file:/a/2.jpg", dt.datetime(2026, 5, 1), 0, b""),
+         ("file:/a/2.jpg.part", dt.datetime(2026, 5, 1), 5, b"x" * 5)],
+        "path string, modification_time timestamp, length long, content binary",
+    )
+    got = {r["item_id"]: r["reason"] for r in quality.missing_assets_of(manifest, files).collect()}
+    assert got == {"2": "empty_file", "3": "no_file"}
+
+
+def test_file_reasons(spark):
+    meta = spark.createDataFrame([("1", "a", None), ("2", "b", None)], "item_id string, tags string, ext_id string")
+    t0, t1 = dt.datetime(2026, 5, 1), dt.datetime(2026, 6, 1)
+    files = spark.createDataFrame(
+        [("file:/a/1.jpg", t0, 3, b"old"), ("file:/a/retry/1.jpg", t1, 3, b"new"),
+         ("file:/a/2.jpg", t0, 0, b""), ("file:/a/9.jpg", t0, 1, b"x"), ("file:/a/x.tmp.part", t0, 1, b"x")],
+        "path string, modification_time timestamp, length long, content binary",
+    )
+    got = {r["path"]: (r["item_id"], r["reason"]) for r in quality.validate_image_files(files, meta).collect()}
+    assert got == {
+        "file:/a/1.jpg": ("1", "superseded"), "file:/a/2.jpg": ("2", "empty_file"),
+        "file:/a/9.jpg": ("9", "unknown_item"), "file:/a/x.tmp.part": (None, "not_image_name"),
+    }

@@ -18,6 +18,7 @@ from tagset.functions.tags import is_tagged, tokens
 from tagset.operators import manifest as M
 from tagset.operators import tags as T
 from tagset.operators.indexing import broadcast_if_small
+from tagset.session import scratch_path
 from tagset.sources.tables import read_table
 
 THRESHOLD = T.DEFAULT_THRESHOLD
@@ -79,6 +80,17 @@ class Catalogue:
 
 # ---- the job -----------------------------------------------------------------
 
+def write_vocabulary_files(vocabulary: DataFrame, vocabulary_path: str, label_map_path: str) -> None:
+    """The vocabulary ``tag, count, index`` with a header and the label map
+    ``index, tag`` without one, each as one tab-separated file in index order."""
+    from tagset.sources import tsv
+
+    tsv.write_tsv(vocabulary.select("tag", "count", "index"), vocabulary_path, header=True,
+                  single_file=True, order=["index"])
+    tsv.write_tsv(vocabulary.select("index", "tag"), label_map_path, header=False,
+                  single_file=True, order=["index"])
+
+
 def run_training_set_job(
     spark: SparkSession,
     item_meta: DataFrame,
@@ -104,14 +116,12 @@ def run_training_set_job(
                   order=[F.col("count").desc(), F.col("tag").asc()])
     vocabulary = T.index_vocabulary(T.retained_tags(counts, threshold))
     counts.unpersist()
-    tsv.write_tsv(vocabulary, vocabulary_path, header=True, single_file=True, order=["index"])
-    tsv.write_tsv(vocabulary.select("index", "tag"), label_map_path, header=False,
-                  single_file=True, order=["index"])
+    write_vocabulary_files(vocabulary, vocabulary_path, label_map_path)
     retained = broadcast_if_small(vocabulary.select("tag"))
     candidates = M.candidate_items(M.top_list_pairs(tag_top_items, retained))
     manifest = M.training_manifest(pairs, retained, candidates, url_prefix)
     tsv.write_tsv(manifest, manifest_path, header=True, single_file=False)
-    return tsv.read_tsv_header(spark, manifest_path)
+    return tsv.read_tsv_header(spark, manifest_path, ["item_id", "tags", "url"])
 
 
 # ---- named queries -------------------------------------------------------------
@@ -132,8 +142,12 @@ def tag_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens above the occurrence threshold, numbered as labels."""
-    return Catalogue(spark, data_dir).vocabulary
+    """Tokens above the occurrence threshold, numbered as labels; the vocabulary
+    and the label map are written as files on the way."""
+    vocabulary = Catalogue(spark, data_dir).vocabulary
+    base = scratch_path(spark, "vocabulary")
+    write_vocabulary_files(vocabulary, f"{base}/vocabulary", f"{base}/label_map")
+    return vocabulary
 
 
 def build_vocabulary_by_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,8 +200,19 @@ def candidate_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training manifest: candidates with their retained tags and an asset URL."""
-    return Catalogue(spark, data_dir).manifest()
+    """The training manifest: candidates with their retained tags and an asset URL.
+
+    Runs the whole training-set job into new folders (tag counts, vocabulary,
+    label map, manifest) and returns the manifest as written.
+    """
+    cat = Catalogue(spark, data_dir)
+    base = scratch_path(spark, "training-set")
+    return run_training_set_job(
+        spark, cat.item_meta, cat.tag_top_items,
+        tag_counts_path=f"{base}/tag_counts", vocabulary_path=f"{base}/vocabulary",
+        label_map_path=f"{base}/label_map", manifest_path=f"{base}/manifest",
+        url_prefix=cat.url_prefix, threshold=cat.threshold,
+    )
 
 
 def dropped_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

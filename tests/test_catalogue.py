@@ -147,3 +147,34 @@ def test_training_set_job_writes_all_outputs(spark, sf001, tmp_path):
     first = open(os.path.join(out["label_map"], [p for p in os.listdir(out["label_map"])
                                                    if p.startswith("part-")][0])).readline()
     assert first.split("\t")[0] == "0"
+
+
+_TOKEN = st.sampled_from(["1", "22", " 1", "1 ", "", "\\N", "２", "é", "1,2"])
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.one_of(st.none(), st.sampled_from(["a", "b", "a ", ""])),
+            st.one_of(st.none(), st.just(""), st.lists(_TOKEN, min_size=1, max_size=5).map(",".join)),
+        ),
+        max_size=25,
+    )
+)
+def test_tokens_counts_and_regroup_match_a_plain_model(spark, rows):
+    meta = spark.createDataFrame([(i, t, None) for i, t in rows], META_SCHEMA)
+    tagged = [(i, t) for i, t in rows if t is not None and t != ""]
+    pairs = [(i, p, tok) for i, t in tagged for p, tok in enumerate(t.split(","))]
+    got_pairs = sorted((r["item_id"] or "\0", r["pos"], r["tag"]) for r in T.item_tag_pairs(meta).collect())
+    assert got_pairs == sorted((i or "\0", p, tok) for i, p, tok in pairs)
+    counts = {}
+    for _, _, tok in pairs:
+        counts[tok] = counts.get(tok, 0) + 1
+    assert {r["tag"]: r["count"] for r in T.tag_counts(T.item_tag_pairs(meta)).collect()} == counts
+    everything = spark.createDataFrame(sorted({(tok,) for tok in counts}) or [("x",)], "tag string")
+    regrouped = {r["item_id"]: r["tags"] for r in M.clean_item_tags(T.item_tag_pairs(meta), everything).collect()}
+    want = {}
+    for i, p, tok in sorted(((i, p, tok) for i, p, tok in pairs if i is not None), key=lambda x: (x[0], x[1], x[2])):
+        want.setdefault(i, []).append(tok)
+    assert regrouped == {i: ",".join(v) for i, v in want.items()}

@@ -2,6 +2,8 @@
 expected-result SQL on the given tables, and plan shape."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tagset.operators import metrics as MT
@@ -214,3 +216,49 @@ def test_each_document_is_cleaned_and_sorted_once(spark, sf001, name):
     plan = getattr(evaluation, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("sort_array(") == 1
     assert plan.count("map_filter(") == 1
+
+
+_KEYS = ["0", "1", "2", "3", "10", "007", "x", "-1", " 4"]
+_VALUES = [0.0, 0.5, 0.5, 0.9, 1.0, float("nan"), None]
+
+
+def _model(scores, truth, k):
+    valid = [(key, v) for key, v in (scores or {}).items()
+             if v is not None and v == v and key.isdigit() and key.isascii()]
+    clean = [x for x in (truth or []) if x is not None]
+    if not valid or not clean:
+        return None
+    ranked = sorted(valid, key=lambda e: (-e[1], int(e[0])))
+    preds = [int(key) for key, _ in ranked][:k]
+    if not preds:
+        return None
+    h = len(set(preds) & set(clean))
+    p, t = len(preds), len(clean)
+    return preds, (h / p, h / t, 2 * h / (p + t), h / (p + t - h))
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.one_of(st.none(), st.dictionaries(st.sampled_from(_KEYS), st.sampled_from(_VALUES), max_size=6)),
+            st.one_of(st.none(), st.lists(st.one_of(st.none(), st.integers(0, 10)), max_size=4)),
+        ),
+        min_size=1, max_size=12,
+    ),
+    st.integers(1, 4),
+)
+def test_predictions_and_means_match_a_plain_model(spark, docs, k):
+    rows = [(f"e{i}", "r", 1, f"i{i}", s, t) for i, (s, t) in enumerate(docs)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r["eval_id"]: r["predictions"] for r in P.prediction_pairs(df, k).collect()}
+    want = {f"e{i}": m[0] for i, (s, t) in enumerate(docs) if (m := _model(s, t, k)) is not None}
+    assert got == want
+    row = MT.mean_metrics(P.score_documents(df, k), keys=[]).first()
+    models = [m[1] for s, t in docs if (m := _model(s, t, k)) is not None]
+    assert row["examples"] == len(models)
+    for j, name in enumerate(("precision", "recall", "f1", "accuracy")):
+        if models:
+            assert row[name] == pytest.approx(sum(m[j] for m in models) / len(models))
+        else:
+            assert row[name] is None

@@ -10,6 +10,11 @@ an unreferenced folder and no visible change.
 * :class:`AppendTable` - every commit adds a batch of rows, partitioned by the
   given columns under the batch; readers see the union of committed batches and
   filters on the partition columns prune folders.
+* :class:`PartitionedSnapshotTable` - partitions are replaced one by one, so a
+  merge rewrites only the partitions it touches.
+
+Each table expects one writer at a time (a job or a streaming query); readers
+can run concurrently with it.
 """
 
 from __future__ import annotations

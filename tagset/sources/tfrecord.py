@@ -46,12 +46,65 @@ for _i in range(256):
     _CRC_TABLE.append(_c)
 
 
-def crc32c(data: bytes) -> int:
-    crc = 0xFFFFFFFF
+def _crc_bytes(crc: int, data) -> int:
+    """Advance a CRC-32C register over ``data``, one byte at a time."""
     table = _CRC_TABLE
     for b in data:
         crc = table[(crc ^ b) & 0xFF] ^ (crc >> 8)
-    return crc ^ 0xFFFFFFFF
+    return crc
+
+
+# Large payloads: the register update is linear over GF(2), so the payload is cut
+# into CHUNK-byte pieces whose registers (started from 0) are computed side by side
+# in NumPy lanes, then folded: reg = shift(reg) ^ piece, where shift advances a
+# register over CHUNK zero bytes (a linear map kept as four 256-entry tables).
+CHUNK = 1024
+_VECTOR_MIN = 64 * 1024
+_SHIFT_TABLES = None
+
+
+def _lanes(regs, columns):
+    import numpy as np
+
+    table = np.asarray(_CRC_TABLE, dtype=np.uint32)
+    for column in columns:
+        regs = table[(regs ^ column) & 0xFF] ^ (regs >> 8)
+    return regs
+
+
+def _shift_tables():
+    global _SHIFT_TABLES
+    if _SHIFT_TABLES is None:
+        import numpy as np
+
+        starts = np.array([b << (8 * k) for k in range(4) for b in range(256)], dtype=np.uint32)
+        zero = np.zeros(starts.shape, dtype=np.uint32)
+        shifted = _lanes(starts, (zero for _ in range(CHUNK)))
+        _SHIFT_TABLES = [shifted[256 * k:256 * (k + 1)].tolist() for k in range(4)]
+    return _SHIFT_TABLES
+
+
+def _crc_chunked(crc: int, data: bytes) -> int:
+    import numpy as np
+
+    head = len(data) % CHUNK
+    crc = _crc_bytes(crc, data[:head])
+    pieces = np.frombuffer(data, dtype=np.uint8, offset=head).reshape(-1, CHUNK)
+    columns = np.asfortranarray(pieces).astype(np.uint32)
+    regs = _lanes(np.zeros(pieces.shape[0], dtype=np.uint32),
+                  (columns[:, j] for j in range(CHUNK))).tolist()
+    t0, t1, t2, t3 = _shift_tables()
+    for r in regs:
+        crc = (t0[crc & 0xFF] ^ t1[(crc >> 8) & 0xFF] ^ t2[(crc >> 16) & 0xFF]
+               ^ t3[crc >> 24]) ^ r
+    return crc
+
+
+def crc32c(data: bytes) -> int:
+    data = bytes(data)
+    if len(data) >= _VECTOR_MIN:
+        return _crc_chunked(0xFFFFFFFF, data) ^ 0xFFFFFFFF
+    return _crc_bytes(0xFFFFFFFF, data) ^ 0xFFFFFFFF
 
 
 def masked_crc(data: bytes) -> int:

@@ -107,3 +107,9 @@ def test_image_folder_feeds_training_records(spark, tmp_path):
     manifest = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "c,d")], "item_id string, tags string")
     got = sorted(rows_of_spark(exports.training_records(manifest, files)))
     assert got == [("1", ("a",), b"first"), ("3", ("c", "d"), b"third")]
+
+
+@pytest.mark.parametrize("size", [0, 1, 1023, 1024, 65535, 65536, 65537, 300_001])
+def test_chunked_crc_equals_bytewise(size):
+    data = bytes((i * 131 + 7) % 256 for i in range(size))
+    assert tfrecord.crc32c(data) == tfrecord._crc_bytes(0xFFFFFFFF, data) ^ 0xFFFFFFFF

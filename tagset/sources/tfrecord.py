@@ -27,8 +27,8 @@ from dataclasses import dataclass
 
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceArrowWriter,
     DataSourceReader,
-    DataSourceWriter,
     InputPartition,
     WriterCommitMessage,
 )
@@ -36,6 +36,8 @@ from pyspark.sql.datasource import (
 SCHEMA = "item_id string, tags array<string>, content binary"
 SHARD_PREFIX = "part-"
 SHARD_SUFFIX = ".tfrecord"
+# Records per Arrow batch when reading.
+BATCH = 1024
 
 # CRC-32C (Castagnoli) lookup table for the reflected polynomial 0x82F63B78.
 _CRC_TABLE = []
@@ -118,21 +120,33 @@ def frame(payload: bytes) -> bytes:
             + struct.pack("<I", masked_crc(payload)))
 
 
-def unframe(data: bytes):
-    """Yield payloads, checking both checksums of every record."""
-    pos, end = 0, len(data)
-    while pos < end:
-        header = data[pos:pos + 8]
-        (length,) = struct.unpack("<Q", header)
-        (hcrc,) = struct.unpack("<I", data[pos + 8:pos + 12])
-        if hcrc != masked_crc(header):
+def read_records(stream):
+    """Yield payloads from a binary stream, checking both checksums of every record."""
+    while True:
+        header = stream.read(12)
+        if not header:
+            return
+        if len(header) < 12:
+            raise ValueError("truncated TFRecord header")
+        (length,) = struct.unpack("<Q", header[:8])
+        (hcrc,) = struct.unpack("<I", header[8:])
+        if hcrc != masked_crc(header[:8]):
             raise ValueError("corrupt TFRecord length")
-        payload = data[pos + 12:pos + 12 + length]
-        (pcrc,) = struct.unpack("<I", data[pos + 12 + length:pos + 16 + length])
-        if len(payload) != length or pcrc != masked_crc(payload):
+        body = stream.read(length + 4)
+        if len(body) != length + 4:
+            raise ValueError("truncated TFRecord payload")
+        payload = body[:length]
+        (pcrc,) = struct.unpack("<I", body[length:])
+        if pcrc != masked_crc(payload):
             raise ValueError("corrupt TFRecord payload")
         yield payload
-        pos += 16 + length
+
+
+def unframe(data: bytes):
+    """Yield the payloads of an in-memory run of records."""
+    import io
+
+    yield from read_records(io.BytesIO(data))
 
 
 # ---- protocol buffer wire format for Example / Features / Feature / BytesList ----
@@ -249,19 +263,28 @@ class TFRecordReader(DataSourceReader):
         return [_Shard(n) for n in names]
 
     def read(self, partition):
+        """Stream one shard and yield Arrow record batches of up to BATCH rows."""
+        import pyarrow as pa
+
+        schema = pa.schema(
+            [("item_id", pa.string()), ("tags", pa.list_(pa.string())), ("content", pa.binary())]
+        )
         filesystem, _ = _fs(self.path)
+        ids, tags, content = [], [], []
         with filesystem.open_input_stream(partition.path) as f:
-            data = f.read()
-        for payload in unframe(data):
-            ex = decode_example(payload)
-            yield (
-                ex["item_id"][0].decode(),
-                [t.decode() for t in ex.get("tags", [])],
-                bytearray(ex["content"][0]),
-            )
-
-
-class TFRecordWriter(DataSourceWriter):
+            for payload in read_records(f):
+                ex = decode_example(payload)
+                ids.append(ex["item_id"][0].decode())
+                tags.append([t.decode() for t in ex.get("tags", [])])
+                content.append(ex["content"][0])
+                if len(ids) >= BATCH:
+                    yield pa.RecordBatch.from_arrays([ids, tags, content], schema=schema)
+                    ids, tags, content = [], [], []
+        if ids:
+            yield pa.RecordBatch.from_arrays([ids, tags, content], schema=schema)
+
+
+class TFRecordWriter(DataSourceArrowWriter):
     def __init__(self, path: str):
         self.path = path
         self.job = uuid.uuid4().hex
@@ -277,10 +300,13 @@ class TFRecordWriter(DataSourceWriter):
         temp = _join(self.temp_dir, f"{part:05d}-{attempt}-{uuid.uuid4().hex[:8]}{SHARD_SUFFIX}")
         count = 0
         with filesystem.open_output_stream(_fs(temp)[1]) as out:
-            for row in iterator:
-                out.write(frame(encode_example(row["item_id"], list(row["tags"] or []),
-                                               bytes(row["content"]))))
-                count += 1
+            for batch in iterator:
+                ids = batch.column("item_id").to_pylist()
+                tags = batch.column("tags").to_pylist()
+                content = batch.column("content").to_pylist()
+                for item_id, item_tags, data in zip(ids, tags, content):
+                    out.write(frame(encode_example(item_id, item_tags or [], data)))
+                count += len(ids)
         return ShardWritten(temp, f"{SHARD_PREFIX}{part:05d}{SHARD_SUFFIX}", count)
 
     def commit(self, messages):

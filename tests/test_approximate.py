@@ -59,3 +59,27 @@ def test_calibration_is_monotone_and_counts_add_up(spark, sf001):
         assert fitted == sorted(fitted)
         assert all(0.0 <= x <= 1.0 for x in fitted)
     assert sum(r["examples"] for r in cal) > 0
+
+
+def test_calibration_bins_match_brute_force(spark, sf001):
+    import math
+
+    from tagset.operators.calibration import calibrate
+    from tagset.operators import predictions as P
+
+    ev = read_table(spark, sf001, "evaluations")
+    got = {(r["run_id"], r["step"], r["label"], r["bin"]): (r["examples"], r["positives"])
+           for r in calibrate(P.prepare(ev), bins=10).collect()}
+    want = {}
+    for r in ev.collect():
+        scores = {k: v for k, v in (r["scores"] or {}).items()
+                  if v is not None and not math.isnan(v) and k.isdigit()}
+        truth = {x for x in (r["truth"] or []) if x is not None}
+        if not scores or not truth:
+            continue
+        for k, v in scores.items():
+            b = min(max(math.floor(v * 10), 0), 9)
+            key = (r["run_id"], r["step"], int(k), b)
+            n, p = want.get(key, (0, 0))
+            want[key] = (n + 1, p + (int(k) in truth))
+    assert got == want

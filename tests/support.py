@@ -72,3 +72,14 @@ def assert_same_rows(df, sql: str, data_dir: str, columns: list[str] | None = No
             f"rows differ: spark {len(got)} vs sql {len(want)}\n"
             f"only in spark: {extra}\nonly in sql: {missing}"
         )
+
+
+def plan_text(df) -> str:
+    """The physical plan as printed by ``DataFrame.explain``."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()

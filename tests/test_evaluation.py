@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagset.operators import metrics as MT
 from tagset.operators import predictions as P
 from tagset.plans import evaluation, evaluation_sql
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_text
 
 SCHEMA = "eval_id string, run_id string, step long, item_id string, scores map<string,double>, truth array<long>"
 
@@ -125,14 +125,14 @@ def test_evaluation_query_matches_sql(spark, odd, name):
 
 
 def test_prediction_plan_has_no_shuffle_and_no_python(spark, sf001):
-    plan = evaluation.prediction_pairs(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(evaluation.prediction_pairs(spark, sf001))
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
 def test_checkpoint_filter_reaches_the_scan(spark, sf001):
     ev = spark.read.parquet(f"{sf001}/evaluations.parquet")
-    plan = evaluation.evaluate_checkpoint(ev, "r", 10)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(evaluation.evaluate_checkpoint(ev, "r", 10))
     assert "PushedFilters: [IsNotNull(run_id), IsNotNull(step), EqualTo(run_id,r), EqualTo(step,10)]" in plan
 
 
@@ -213,7 +213,7 @@ def test_zero_cut_off_leaves_no_example(docs):
 @pytest.mark.parametrize("name", ["prediction_pairs", "ranked_predictions", "metrics_by_checkpoint",
                                   "label_prevalence", "per_label_metrics", "smallest_k_for_recall"])
 def test_each_document_is_cleaned_and_sorted_once(spark, sf001, name):
-    plan = getattr(evaluation, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(getattr(evaluation, name)(spark, sf001))
     assert plan.count("sort_array(") == 1
     assert plan.count("map_filter(") == 1
 

@@ -3,7 +3,7 @@
 from tagset.plans import quality, quality_sql
 from tagset.plans.marks import BEST_MARK_PER_STUDENT_SQL, best_mark_per_student
 from tagset.operators.aggregates import argmax_by_key, replicate_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_text
 
 import datetime as dt
 
@@ -110,7 +110,7 @@ def test_best_mark_matches_sql(spark, odd):
 
 
 def test_file_checks_never_read_bytes(spark, sf001):
-    plan = quality.asset_file_validation(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(quality.asset_file_validation(spark, sf001))
     assert "content" not in plan
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tagset.operators.snapshots import AppendTable, SnapshotTable, merge_by_key
 from tagset.plans import tables
 from tagset.sources.tables import EVALUATIONS, read_table
+from tests.support import plan_text
 
 
 def _rows(df):
@@ -80,7 +81,7 @@ def test_append_table_stores_each_document_once(spark, sf001, tmp_path):
     part = stored.where((stored.run_id == one["run_id"]) & (stored.step == one["step"]))
     expected = docs.where((docs.run_id == one["run_id"]) & (docs.step == one["step"]))
     assert sorted(r["eval_id"] for r in part.collect()) == sorted(r["eval_id"] for r in expected.collect())
-    plan = part._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(part)
     assert "PartitionFilters" in plan
 
 

@@ -113,3 +113,12 @@ def test_image_folder_feeds_training_records(spark, tmp_path):
 def test_chunked_crc_equals_bytewise(size):
     data = bytes((i * 131 + 7) % 256 for i in range(size))
     assert tfrecord.crc32c(data) == tfrecord._crc_bytes(0xFFFFFFFF, data) ^ 0xFFFFFFFF
+
+
+@pytest.mark.parametrize("name", ["label_map_export", "tag_counts_export", "vocabulary_from_saved_counts",
+                                  "training_records_export"])
+def test_export_query_matches_sql(spark, odd, name):
+    from tagset.plans import exports_sql
+    from tests.support import assert_same_rows
+
+    assert_same_rows(getattr(exports, name)(spark, odd), getattr(exports_sql, f"{name.upper()}_SQL"), odd)

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagset.operators.snapshots import AppendTable, SnapshotTable, merge_by_key
@@ -96,3 +97,11 @@ def test_stopped_append_leaves_no_visible_batch(spark, sf001, tmp_path):
         os.path.join(path, "data")
     )
     assert store.read().count() == 10
+
+
+@pytest.mark.parametrize("name", ["manifest_upsert", "evaluation_document_upsert", "evaluation_store_partitioned"])
+def test_table_query_matches_sql(spark, odd, name):
+    from tagset.plans import tables_sql
+    from tests.support import assert_same_rows
+
+    assert_same_rows(getattr(tables, name)(spark, odd), getattr(tables_sql, f"{name.upper()}_SQL"), odd)

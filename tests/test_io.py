@@ -4,7 +4,6 @@ TFRecord shards."""
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tagset.plans import exports
 from tagset.sources import documents, tfrecord, tsv

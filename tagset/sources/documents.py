@@ -15,12 +15,17 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "allowNonNumericNumbers": "true", "mode": "FAILFAST"}
 
 
-def read_evaluations(spark: SparkSession, path: str, fmt: str = "json", **options) -> DataFrame:
-    """Load evaluation documents from ``path`` in ``fmt`` (json or parquet)."""
+def read_evaluations(spark: SparkSession, path: str | None = None, fmt: str = "json", **options) -> DataFrame:
+    """Load evaluation documents in ``fmt`` with the declared schema.
+
+    ``fmt`` is any Spark source: ``json`` and ``parquet`` read ``path``; a connector
+    configured only through ``options`` (a document store, say) is read without one.
+    """
     reader = spark.read.format(fmt).schema(EVALUATIONS)
     if fmt == "json":
         reader = reader.options(**JSON_OPTIONS)
-    return reader.options(**options).load(path)
+    reader = reader.options(**options)
+    return reader.load(path) if path is not None else reader.load()
 
 
 def write_evaluations_json(df: DataFrame, path: str) -> None:

@@ -65,6 +65,10 @@ class Catalogue:
             self._vocabulary = T.build_vocabulary(self.item_meta, self.threshold)
         return self._vocabulary
 
+    def use_tag_counts(self, counts: DataFrame) -> None:
+        """Take the retained tags from already materialised tag counts."""
+        self._retained = broadcast_if_small(T.retained_tags(counts, self.threshold).select("tag"))
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self._data_dir, name)
 
@@ -251,22 +255,29 @@ def keyword_names_in_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals of every stage of the training-set and evaluation jobs, one row each."""
+    """Totals of every stage of the training-set and evaluation jobs, one row each.
+
+    Tag counts are materialised once; the pair total, the distinct tags and the
+    retained tags (which the manifest then uses) all come from them.
+    """
     from tagset.plans import evaluation as E
 
     cat = Catalogue(spark, data_dir)
+    counts = T.tag_counts(cat.pairs).checkpoint()
+    cat.use_tag_counts(counts)
     meta = cat.item_meta.agg(
         F.count(F.lit(1)).alias("metadata_rows"),
         F.count_if(is_tagged(F.col("tags"))).cast("bigint").alias("tagged_rows"),
-        F.sum(F.when(is_tagged(F.col("tags")), F.size(tokens(F.col("tags"))))).cast("bigint")
-        .alias("item_tag_pairs"),
     )
-    distinct_tags = T.tag_counts(cat.pairs).agg(F.count(F.lit(1)).alias("distinct_tags"))
+    tag_totals = counts.agg(
+        F.sum("count").cast("bigint").alias("item_tag_pairs"),
+        F.count(F.lit(1)).alias("distinct_tags"),
+    )
     vocabulary = cat.retained.agg(F.count(F.lit(1)).alias("vocabulary"))
     candidates = cat.candidates().agg(F.count(F.lit(1)).alias("candidates"))
     manifest = cat.manifest().agg(F.count(F.lit(1)).alias("manifest_rows"))
     evals = E.stage_totals(cat.table("evaluations"))
-    parts = [meta, distinct_tags, vocabulary, candidates, manifest, evals]
+    parts = [meta, tag_totals, vocabulary, candidates, manifest, evals]
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part, allowMissingColumns=True)

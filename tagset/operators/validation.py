@@ -96,9 +96,12 @@ def flag_restored_copies(evaluations: DataFrame) -> DataFrame:
     """
     keys = ["run_id", "step", "item_id"]
     firsts = evaluations.groupBy(*keys).agg(F.min(F.struct("created_at", "eval_id")).alias("_first"))
-    return evaluations.join(firsts, keys).withColumn(
+    firsts = firsts.select(*[F.col(k).alias(f"_{k}") for k in keys], "_first")
+    # Null-safe keys: a document with a missing key still gets its flag.
+    cond = [evaluations[k].eqNullSafe(firsts[f"_{k}"]) for k in keys]
+    return evaluations.join(firsts, cond).withColumn(
         "restored", F.struct("created_at", "eval_id") != F.col("_first")
-    ).drop("_first")
+    ).drop("_first", *[f"_{k}" for k in keys])
 
 
 _LAST_SEGMENT = r"[^/]*$"

@@ -70,3 +70,25 @@ def test_tag_counts_compaction_keeps_totals(spark, sf001, tmp_path):
     got = {r["tag"]: r["count"] for r in tag_counts.read_tag_counts(spark, table).collect()}
     want = {r["tag"]: r["count"] for r in T.tag_counts(T.item_tag_pairs(meta)).collect()}
     assert got == want
+
+
+def test_late_but_older_document_does_not_win(spark, tmp_path):
+    import datetime as dt
+
+    from tagset.sources.tables import EVALUATIONS
+
+    def docs(rows):
+        return spark.createDataFrame(
+            [(e, "r", 10, None, "i1", {"1": 0.5}, [1], t) for e, t in rows], EVALUATIONS
+        )
+
+    landing, table, ckpt = (str(tmp_path / n) for n in ("in", "table", "ckpt"))
+    docs([("b", dt.datetime(2026, 5, 2))]).write.mode("append").parquet(landing)
+    evaluation_upsert.start_evaluation_upsert(spark, landing, table, ckpt).awaitTermination()
+    docs([("a", dt.datetime(2026, 5, 1))]).write.mode("append").parquet(landing)
+    evaluation_upsert.start_evaluation_upsert(spark, landing, table, ckpt).awaitTermination()
+    assert [r["eval_id"] for r in evaluation_upsert.read_current_documents(spark, table).collect()] == ["b"]
+    docs([("c", dt.datetime(2026, 5, 2))]).write.mode("append").parquet(landing)
+    evaluation_upsert.start_evaluation_upsert(spark, landing, table, ckpt).awaitTermination()
+    # Same time: the greater id wins.
+    assert [r["eval_id"] for r in evaluation_upsert.read_current_documents(spark, table).collect()] == ["c"]

@@ -68,6 +68,7 @@ MAX_LABEL = 1999
 
 def evaluation_checks(restored: Column) -> list[tuple[str, Column]]:
     scores, truth = F.col("scores"), F.col("truth")
+    labels = F.filter(truth, lambda x: x.isNotNull())
     bad_value = F.exists(
         F.map_values(scores), lambda v: v.isNull() | F.isnan(v) | (v < 0) | (v > 1)
     )
@@ -82,7 +83,7 @@ def evaluation_checks(restored: Column) -> list[tuple[str, Column]]:
         ("bad_label_key", bad_key),
         ("null_truth", truth.isNull()),
         ("empty_truth", F.size(truth) == 0),
-        ("repeated_truth_label", F.size(F.array_distinct(truth)) < F.size(truth)),
+        ("repeated_truth_label", F.size(F.array_distinct(labels)) < F.size(labels)),
         ("restored_copy", restored),
     ]
 

@@ -55,7 +55,8 @@ WITH firsts AS (
                                  AND TRY_CAST(k AS INTEGER) <= 1999))) > 0 THEN 'bad_label_key'
          WHEN e.truth IS NULL THEN 'null_truth'
          WHEN len(e.truth) = 0 THEN 'empty_truth'
-         WHEN len(list_distinct(e.truth)) < len(e.truth) THEN 'repeated_truth_label'
+         WHEN len(list_distinct(list_filter(e.truth, lambda x: x IS NOT NULL)))
+              < len(list_filter(e.truth, lambda x: x IS NOT NULL)) THEN 'repeated_truth_label'
          WHEN (e.created_at, e.eval_id) <> f.first THEN 'restored_copy'
     END AS reason
   FROM evaluations e JOIN firsts f USING (run_id, step, item_id)

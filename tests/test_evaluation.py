@@ -262,3 +262,27 @@ def test_predictions_and_means_match_a_plain_model(spark, docs, k):
             assert row[name] == pytest.approx(sum(m[j] for m in models) / len(models))
         else:
             assert row[name] is None
+
+
+def test_per_label_agrees_with_mllib(spark, sf001):
+    from pyspark.mllib.evaluation import MultilabelMetrics
+
+    ev = spark.read.parquet(f"{sf001}/evaluations.parquet")
+    run_id, step = evaluation.default_checkpoint(ev)
+    docs = ev.where((F.col("run_id") == run_id) & (F.col("step") == step))
+    pairs = P.prediction_pairs(docs, 100).select("predictions", "truth")
+    m = MultilabelMetrics(pairs.rdd.map(lambda r: ([float(x) for x in r[0]], [float(x) for x in r[1]])))
+    rows = MT.per_label_metrics(P.score_documents(docs, 100)).where("tp > 0").collect()
+    assert rows
+    for r in rows:
+        label = float(r["label"])
+        assert r["precision"] == pytest.approx(m.precision(label))
+        assert r["recall"] == pytest.approx(m.recall(label))
+        assert r["f1"] == pytest.approx(m.f1Measure(label))
+    micro = MT.micro_metrics(P.score_documents(docs, 100), keys=[]).first()
+    assert micro["micro_precision"] == pytest.approx(m.microPrecision)
+    assert micro["micro_recall"] == pytest.approx(m.microRecall)
+    assert micro["micro_f1"] == pytest.approx(m.microF1Measure)
+    sub = MT.subset_accuracy_hamming(P.score_documents(docs, 100), keys=[]).first()
+    assert sub["subset_accuracy"] == pytest.approx(m.subsetAccuracy)
+    assert sub["hamming_loss"] == pytest.approx(m.hammingLoss)

@@ -88,10 +88,17 @@ def training_records(manifest: DataFrame, image_files: DataFrame) -> DataFrame:
     return best.select("item_id", tokens(F.col("b.tags")).alias("tags"), F.col("b.content").alias("content"))
 
 
-def export_tfrecords(records: DataFrame, path: str) -> None:
-    """Write records as TFRecord shards, one per task, into an empty folder."""
+def export_tfrecords(records: DataFrame, path: str, shards: int | None = None) -> None:
+    """Write records as TFRecord shards, one per task, into an empty folder.
+
+    ``shards`` spreads the records evenly (round robin) over that many shards;
+    by default each partition of ``records`` becomes one shard.
+    """
     tfrecord.register(records.sparkSession)
-    records.select("item_id", "tags", "content").write.format("tfrecord").mode("append").save(path)
+    out = records.select("item_id", "tags", "content")
+    if shards:
+        out = out.repartition(shards)
+    out.write.format("tfrecord").mode("append").save(path)
 
 
 def read_tfrecords(spark: SparkSession, path: str) -> DataFrame:

@@ -121,3 +121,12 @@ def test_export_query_matches_sql(spark, odd, name):
     from tests.support import assert_same_rows
 
     assert_same_rows(getattr(exports, name)(spark, odd), getattr(exports_sql, f"{name.upper()}_SQL"), odd)
+
+
+def test_tfrecord_shard_count_is_chosen(spark, tmp_path):
+    rows = [(str(i), ["t"], bytes([i])) for i in range(40)]
+    df = spark.createDataFrame(rows, "item_id string, tags array<string>, content binary").coalesce(1)
+    out = str(tmp_path / "shards")
+    exports.export_tfrecords(df, out, shards=5)
+    assert len([f for f in os.listdir(out) if f.endswith(".tfrecord")]) == 5
+    assert exports.read_tfrecords(spark, out).count() == 40

@@ -18,6 +18,9 @@ from tagset.operators.snapshots import SnapshotTable, upsert_rows
 from tagset.sources.tables import EVALUATIONS
 
 KEYS = ["run_id", "step"]
+# The state holds one row per checkpoint, so a few partitions suffice at any
+# input volume (partial sums are combined before the shuffle).
+STATE_PARTITIONS = 8
 
 
 def checkpoint_sums(docs: DataFrame, k: int | None = P.DEFAULT_K) -> DataFrame:
@@ -42,7 +45,13 @@ def start_checkpoint_metrics(
     k: int = P.DEFAULT_K,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
+    """Start the stream over Parquet evaluation documents arriving in ``source_path``.
+
+    ``state_partitions`` is recorded in the checkpoint when the query first starts
+    and kept on every restart; the session setting is changed only while starting.
+    """
     reader = spark.readStream.schema(EVALUATIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -58,7 +67,13 @@ def start_checkpoint_metrics(
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_checkpoint_metrics(spark: SparkSession, table_path: str, k: int = P.DEFAULT_K) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagset.operators import predictions as P
 from tagset.operators.snapshots import SnapshotTable, upsert_rows
 from tagset.sources.tables import EVALUATIONS
+from tagset.streaming.triggers import apply_trigger
 
 KEYS = ["run_id", "step"]
 # The state holds one row per checkpoint, so a few partitions suffice at any
@@ -45,6 +46,7 @@ def start_checkpoint_metrics(
     k: int = P.DEFAULT_K,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    interval: str | None = None,
     state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start the stream over Parquet evaluation documents arriving in ``source_path``.
@@ -66,7 +68,7 @@ def start_checkpoint_metrics(
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_path)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = apply_trigger(writer, available_now, interval)
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
     spark.conf.set(key, str(state_partitions))
@@ -89,3 +91,4 @@ def read_checkpoint_metrics(spark: SparkSession, table_path: str, k: int = P.DEF
         mean("sum_precision").alias("precision"), mean("sum_recall").alias("recall"),
         mean("sum_f1").alias("f1"), mean("sum_accuracy").alias("accuracy"),
     )
+

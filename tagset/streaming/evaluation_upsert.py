@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagset.plans.tables import current_documents_table, upsert_documents
 from tagset.sources.tables import EVALUATIONS
+from tagset.streaming.triggers import apply_trigger
 
 
 def start_evaluation_upsert(
@@ -22,6 +23,7 @@ def start_evaluation_upsert(
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    interval: str | None = None,
 ) -> StreamingQuery:
     reader = spark.readStream.schema(EVALUATIONS)
     if max_files_per_trigger:
@@ -33,9 +35,10 @@ def start_evaluation_upsert(
         upsert_documents(table, batch)
 
     writer = docs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = apply_trigger(writer, available_now, interval)
     return writer.start()
 
 
 def read_current_documents(spark: SparkSession, table_path: str) -> DataFrame:
     return current_documents_table(spark, table_path).read()
+

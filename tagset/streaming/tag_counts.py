@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagset.operators import tags as TG
 from tagset.operators.snapshots import AppendTable
 from tagset.sources.tables import ITEM_META
+from tagset.streaming.triggers import apply_trigger
 
 DELTA_SCHEMA = T.StructType(
     [T.StructField("tag", T.StringType()), T.StructField("count", T.LongType())]
@@ -43,6 +44,7 @@ def start_tag_counts(
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    interval: str | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the stream over Parquet metadata files arriving in ``source_path``."""
@@ -60,7 +62,7 @@ def start_tag_counts(
             table.append(folded, seq=2 * batch_id + 2, base=True)
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    writer = apply_trigger(writer, available_now, interval)
     return writer.start()
 
 
@@ -71,3 +73,4 @@ def summed(deltas: DataFrame) -> DataFrame:
 def read_tag_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """Current ``(tag, count)``: the visible partial counts summed per tag."""
     return summed(count_table(spark, table_path).read())
+

@@ -9,7 +9,11 @@ Writing: every task writes its partition to a temporary file named after the tas
 attempt; the job commit, run once on the Spark driver, renames the files of the
 successful attempts to ``part-<partition>.tfrecord`` and removes the job's
 temporary folder. Retried or failed attempts therefore never leave a visible
-duplicate or partial shard. Reading: one input partition per shard.
+duplicate or partial shard. Reading: one input partition per shard, streamed
+record by record into Arrow batches.
+
+Files are read and written through PyArrow's file systems, so the path may be
+local, ``s3://``, ``gs://`` or ``hdfs://`` (the latter needs libhdfs on the workers).
 
 Usage::
 

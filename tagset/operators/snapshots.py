@@ -38,34 +38,80 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
+def _list_commits(spark: SparkSession, commits_dir: str, schema) -> list[tuple[int, bool, str]]:
+    """``(seq, base, file)`` of every commit record, in commit order.
+
+    Only the folder is listed (``inputFiles`` lists without running a job or
+    opening a file); the sequence number and whether a record is a base are part
+    of each record's folder name, so readers open only the records they need.
+    """
+    try:
+        files = (
+            spark.read.schema(schema)
+            .option("recursiveFileLookup", "true")
+            .json(commits_dir)
+            .inputFiles()
+        )
+    except AnalysisException:
+        return []
+    found = []
+    for f in files:
+        folder = f.rstrip("/").split("/")[-2]
+        seq_text, _, kind = folder.partition("-")
+        if seq_text.isdigit():
+            found.append((int(seq_text), kind == "base", f))
+    return sorted(found)
+
+
+def _read_records(spark: SparkSession, schema, files: list[str]) -> list:
+    if not files:
+        return []
+    rows = spark.read.schema(schema).json(files).collect()
+    return sorted((r for r in rows if r["seq"] is not None), key=lambda r: r["seq"])
+
+
+def _from_latest_base(listing: list[tuple[int, bool, str]]) -> list[str]:
+    start = max((i for i, (_, base, _) in enumerate(listing) if base), default=0)
+    return [f for _, _, f in listing[start:]]
+
+
+def _commit_folder(seq: int, base: bool) -> str:
+    return f"{seq:012d}-base" if base else f"{seq:012d}"
+
+
 class _CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def _listing(self) -> list[tuple[int, bool, str]]:
+        return _list_commits(self.spark, f"{self.path}/commits", _COMMIT_SCHEMA)
+
+    def last_seq(self) -> int:
+        listing = self._listing()
+        return listing[-1][0] if listing else 0
+
     def records(self) -> list[tuple[int, str, bool]]:
-        """Committed ``(seq, folder, base)`` in commit order (one small row each)."""
-        try:
-            rows = (
-                self.spark.read.schema(_COMMIT_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .json(f"{self.path}/commits")
-                .collect()
-            )
-        except AnalysisException:
-            return []
-        return sorted((r["seq"], r["folder"], bool(r["base"])) for r in rows if r["seq"] is not None)
-
-    def entries(self) -> list[tuple[int, str]]:
-        """Committed ``(seq, folder)`` pairs in commit order."""
-        return [(seq, folder) for seq, folder, _ in self.records()]
+        """Committed ``(seq, folder, base)`` from the latest base on, in commit order."""
+        rows = _read_records(self.spark, _COMMIT_SCHEMA, _from_latest_base(self._listing()))
+        return [(r["seq"], r["folder"], bool(r["base"])) for r in rows]
+
+    def latest(self) -> tuple[int, str] | None:
+        """The newest ``(seq, folder)``, reading only its record."""
+        listing = self._listing()
+        if not listing:
+            return None
+        row = _read_records(self.spark, _COMMIT_SCHEMA, [listing[-1][2]])[0]
+        return row["seq"], row["folder"]
 
     def new_folder(self) -> str:
         return f"data/{uuid.uuid4().hex}"
 
     def commit(self, seq: int, folder: str, base: bool = False) -> None:
         record = self.spark.createDataFrame([(seq, folder, time.time(), base)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/commits/{seq:012d}")
+        record.coalesce(1).write.mode("errorifexists").json(
+            f"{self.path}/commits/{_commit_folder(seq, base)}"
+        )
 
 
 class SnapshotTable:
@@ -77,15 +123,14 @@ class SnapshotTable:
         self._log = _CommitLog(spark, path)
 
     def version(self) -> int:
-        entries = self._log.entries()
-        return entries[-1][0] if entries else 0
+        return self._log.last_seq()
 
     def current(self, schema: T.StructType | None = None) -> DataFrame | None:
-        entries = self._log.entries()
-        if not entries:
+        latest = self._log.latest()
+        if latest is None:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self.path}/{entries[-1][1]}")
+        return reader.parquet(f"{self.path}/{latest[1]}")
 
     def commit(self, df: DataFrame) -> int:
         seq = self.version() + 1
@@ -174,9 +219,7 @@ class AppendTable:
 
     def visible_batches(self) -> list[str]:
         """Committed batches from the latest base (a compaction) onwards."""
-        records = self._log.records()
-        start = max((i for i, (_, _, base) in enumerate(records) if base), default=0)
-        return [folder for _, folder, _ in records[start:]]
+        return [folder for _, folder, _ in self._log.records()]
 
     def read(self) -> DataFrame:
         batches = self.visible_batches()
@@ -187,8 +230,7 @@ class AppendTable:
 
     def committed(self) -> int:
         """Sequence number of the last committed batch (0 when empty)."""
-        entries = self._log.entries()
-        return entries[-1][0] if entries else 0
+        return self._log.last_seq()
 
     def append(self, df: DataFrame, seq: int | None = None, base: bool = False) -> int:
         """Add ``df`` as one batch. With ``seq`` (a stream's batch number, counted
@@ -249,23 +291,23 @@ class PartitionedSnapshotTable:
     def _partition_key(self) -> Column:
         return F.concat_ws("\u0001", *[F.col(c).cast("string") for c in self.partition_by])
 
-    def _records(self) -> list:
-        try:
-            rows = (
-                self.spark.read.schema(_PARTITION_COMMIT)
-                .option("recursiveFileLookup", "true")
-                .json(f"{self.path}/commits")
-                .collect()
-            )
-        except AnalysisException:
-            return []
-        return sorted((r for r in rows if r["seq"] is not None), key=lambda r: r["seq"])
-
-    def _visible(self) -> dict[str, str]:
+    # Every FOLD_EVERY-th commit is written as a base holding the whole
+    # partition -> version map, so readers never open more than FOLD_EVERY records.
+    FOLD_EVERY = 50
+    _PAIR = "\u0002"
+
+    def _listing(self) -> list[tuple[int, bool, str]]:
+        return _list_commits(self.spark, f"{self.path}/commits", _PARTITION_COMMIT)
+
+    def _visible(self, listing: list[tuple[int, bool, str]] | None = None) -> dict[str, str]:
+        listing = self._listing() if listing is None else listing
         latest: dict[str, str] = {}
-        for record in self._records():
-            for key in record["partitions"]:
-                latest[key] = record["version"]
+        for record in _read_records(self.spark, _PARTITION_COMMIT, _from_latest_base(listing)):
+            if record["version"] is None:
+                latest = dict(pair.split(self._PAIR, 1) for pair in record["partitions"])
+            else:
+                for key in record["partitions"]:
+                    latest[key] = record["version"]
         return latest
 
     def _stored_schema(self) -> T.StructType:
@@ -289,8 +331,8 @@ class PartitionedSnapshotTable:
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
         """Make ``rows`` the new content of ``partitions`` (keys from :meth:`keys_of`)."""
-        records = self._records()
-        seq = (records[-1]["seq"] if records else 0) + 1
+        listing = self._listing()
+        seq = (listing[-1][0] if listing else 0) + 1
         version = uuid.uuid4().hex
         (
             rows.select(*self.schema.names)
@@ -299,10 +341,17 @@ class PartitionedSnapshotTable:
             .partitionBy(*self.partition_by, self.VERSION)
             .parquet(f"{self.path}/data")
         )
-        record = self.spark.createDataFrame(
-            [(seq, version, time.time(), list(partitions))], _PARTITION_COMMIT
+        base = seq % self.FOLD_EVERY == 0
+        if base:
+            state = self._visible(listing)
+            state.update({key: version for key in partitions})
+            entry = (seq, None, time.time(), [f"{k}{self._PAIR}{v}" for k, v in sorted(state.items())])
+        else:
+            entry = (seq, version, time.time(), list(partitions))
+        record = self.spark.createDataFrame([entry], _PARTITION_COMMIT)
+        record.coalesce(1).write.mode("errorifexists").json(
+            f"{self.path}/commits/{_commit_folder(seq, base)}"
         )
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/commits/{seq:012d}")
         return seq
 
     def keys_of(self, df: DataFrame) -> list[str]:

@@ -105,3 +105,21 @@ def test_table_query_matches_sql(spark, odd, name):
     from tests.support import assert_same_rows
 
     assert_same_rows(getattr(tables, name)(spark, odd), getattr(tables_sql, f"{name.upper()}_SQL"), odd)
+
+
+def test_partitioned_table_reads_from_its_latest_fold(spark, sf001, tmp_path):
+    from tagset.operators.snapshots import PartitionedSnapshotTable
+
+    table = tables.current_documents_table(spark, str(tmp_path / "t"))
+    table.FOLD_EVERY = 3
+    docs = read_table(spark, sf001, "evaluations")
+    checkpoints = [(r["run_id"], r["step"]) for r in docs.select("run_id", "step").distinct().limit(7).collect()]
+    for run_id, step in checkpoints:
+        part = docs.where((docs.run_id == run_id) & (docs.step == step))
+        tables.upsert_documents(table, part)
+    folds = [f for f in os.listdir(tmp_path / "t" / "commits") if f.endswith("-base")]
+    assert len(folds) == 2
+    want = tables.latest_documents(docs.where(F.concat_ws("/", "run_id", F.col("step").cast("string")).isin(
+        [f"{r}/{s}" for r, s in checkpoints])))
+    assert sorted(r["eval_id"] for r in table.read().collect()) == sorted(r["eval_id"] for r in want.collect())
+    assert isinstance(table, PartitionedSnapshotTable)

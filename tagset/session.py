@@ -27,8 +27,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     The cluster names a shared folder in ``spark.checkpoint.dir``; it is used as is.
     Only a local-mode session without that setting gets a fresh temporary folder,
     because a machine-local folder would not be visible to other executors.
+    A Spark Connect session has no context here; its server's setting is used.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        value = spark.conf.get(_CHECKPOINT_KEY, None)
+        if not value:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return value
     value = _configured_checkpoint_dir(spark)
     if value is None:
         if not sc.master.startswith("local"):

@@ -178,3 +178,15 @@ def test_tokens_counts_and_regroup_match_a_plain_model(spark, rows):
     for i, p, tok in sorted(((i, p, tok) for i, p, tok in pairs if i is not None), key=lambda x: (x[0], x[1], x[2])):
         want.setdefault(i, []).append(tok)
     assert regrouped == {i: ",".join(v) for i, v in want.items()}
+
+
+def test_threshold_sweep_counts_rows_and_pairs(spark):
+    meta = spark.createDataFrame(
+        [("1", "a,b", None), ("1", "a,b", None), ("2", "a", None), ("3", "b, a", None), ("4", "c", None),
+         ("5", None, None)],
+        META_SCHEMA,
+    )
+    got = {r["threshold"]: (r["labels"], r["retained_pairs"], r["covered_rows"])
+           for r in T.vocabulary_threshold_sweep(meta, [0, 1, 2, 3]).collect()}
+    # Counts: a 3 (plus ' a' once, padded), b 3, c 1; five tagged rows.
+    assert got == {0: (3, 7, 5), 1: (2, 6, 4), 2: (2, 6, 4), 3: (0, 0, 0)}

@@ -286,3 +286,19 @@ def test_per_label_agrees_with_mllib(spark, sf001):
     sub = MT.subset_accuracy_hamming(P.score_documents(docs, 100), keys=[]).first()
     assert sub["subset_accuracy"] == pytest.approx(m.subsetAccuracy)
     assert sub["hamming_loss"] == pytest.approx(m.hammingLoss)
+
+
+def test_late_documents_rule(spark, tmp_path):
+    import datetime as dt
+
+    from tagset.sources.tables import EVALUATIONS
+
+    t = lambda s: dt.datetime(2026, 5, 1, 0, 0, s)
+    rows = [("a", "r", 1, t(1)), ("b", "r", 1, t(5)), ("c", "r", 2, t(3)), ("d", "r", 3, t(4)),
+            ("e", "r", 2, t(4)), ("f", "q", 1, t(9)), ("g", "q", 2, t(2))]
+    df = spark.createDataFrame([(e, r, s, None, "i", {"1": 0.5}, [1], c) for e, r, s, c in rows], EVALUATIONS)
+    folder = str(tmp_path / "data")
+    df.write.parquet(f"{folder}/evaluations.parquet")
+    got = {r["eval_id"]: r["lag_seconds"] for r in evaluation.late_evaluation_documents(spark, folder).collect()}
+    # b: later steps first stored at 3 s; e ties the later step's 4 s and is not late; f is 7 s late.
+    assert got == {"b": 2, "f": 7}

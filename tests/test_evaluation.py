@@ -302,3 +302,25 @@ def test_late_documents_rule(spark, tmp_path):
     got = {r["eval_id"]: r["lag_seconds"] for r in evaluation.late_evaluation_documents(spark, folder).collect()}
     # b: later steps first stored at 3 s; e ties the later step's 4 s and is not late; f is 7 s late.
     assert got == {"b": 2, "f": 7}
+
+
+def test_run_summary_rules(spark, tmp_path):
+    import datetime as dt
+
+    from tagset.sources.tables import EVALUATIONS
+
+    t = lambda d: dt.datetime(2026, 5, d)
+    rows = [
+        ("a", 10, "i1", {"1": 0.5}, [1], t(1)),
+        ("b", 10, "i1", {"1": 0.5}, [1], t(3)),          # re-stored copy of a
+        ("c", 20, "i2", {"1": float("nan")}, [1], t(2)),  # no usable score
+        ("d", 20, "i3", {"1": 0.4}, [], t(4)),            # empty truth
+        ("e", 30, "i1", None, None, t(5)),                # nothing stored
+    ]
+    df = spark.createDataFrame([(e, "r", s, None, i, sc, tr, c) for e, s, i, sc, tr, c in rows], EVALUATIONS)
+    folder = str(tmp_path / "data")
+    df.write.parquet(f"{folder}/evaluations.parquet")
+    r = evaluation.run_summary(spark, folder).first()
+    assert (r["documents"], r["items"], r["checkpoints"], r["first_step"], r["last_step"]) == (5, 3, 3, 10, 30)
+    assert (r["first_stored"], r["last_stored"]) == (t(1), t(5))
+    assert (r["restored_copies"], r["unscorable"]) == (1, 3)

@@ -190,3 +190,18 @@ def test_threshold_sweep_counts_rows_and_pairs(spark):
            for r in T.vocabulary_threshold_sweep(meta, [0, 1, 2, 3]).collect()}
     # Counts: a 3 (plus ' a' once, padded), b 3, c 1; five tagged rows.
     assert got == {0: (3, 7, 5), 1: (2, 6, 4), 2: (2, 6, 4), 3: (0, 0, 0)}
+
+
+def test_repeated_ids_and_top_list_coverage(spark, small):
+    meta, tops = small
+    extra = spark.createDataFrame([("i3", None, None), ("i1", "b,a,z", None)], META_SCHEMA)
+    repeated = {r["item_id"]: (r["rows"], r["distinct_tag_lists"])
+                for r in M.repeated_item_ids(meta.unionByName(extra)).collect()}
+    # i3: two null lists count as one value; i1: the same list twice.
+    assert repeated == {"i1": (2, 1), "i3": (2, 1), "i6": (2, 2)}
+    retained = T.build_vocabulary(meta, threshold=2).select("tag")
+    pairs = M.top_list_pairs(tops, retained)
+    cov = {r["tag"]: (r["listed"], r["with_metadata"], r["carrying_tag"])
+           for r in M.top_list_coverage(pairs, meta, T.item_tag_pairs(meta)).collect()}
+    # a lists i1, i2 (carry a) and i9 (no metadata); b lists i1, i6 (carry b), i3, i4 (do not).
+    assert cov == {"a": (3, 2, 2), "b": (4, 4, 2)}

@@ -123,3 +123,17 @@ def test_partitioned_table_reads_from_its_latest_fold(spark, sf001, tmp_path):
         [f"{r}/{s}" for r, s in checkpoints])))
     assert sorted(r["eval_id"] for r in table.read().collect()) == sorted(r["eval_id"] for r in want.collect())
     assert isinstance(table, PartitionedSnapshotTable)
+
+
+def test_checkpoint_evaluation_from_the_store_prunes_partitions(spark, sf001, tmp_path):
+    from tagset.plans import evaluation
+    from tests.support import plan_text
+
+    docs = read_table(spark, sf001, "evaluations")
+    store = tables.evaluation_store(spark, str(tmp_path / "store"))
+    tables.store_new_documents(store, docs)
+    run_id, step = evaluation.default_checkpoint(docs)
+    from_store = evaluation.evaluate_checkpoint(store.read(), run_id, step)
+    plan = plan_text(from_store)
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    assert from_store.first().asDict() == evaluation.evaluate_checkpoint(docs, run_id, step).first().asDict()

@@ -205,3 +205,13 @@ def test_repeated_ids_and_top_list_coverage(spark, small):
            for r in M.top_list_coverage(pairs, meta, T.item_tag_pairs(meta)).collect()}
     # a lists i1, i2 (carry a) and i9 (no metadata); b lists i1, i6 (carry b), i3, i4 (do not).
     assert cov == {"a": (3, 2, 2), "b": (4, 4, 2)}
+
+
+def test_coverage_laws_on_given_tables(spark, sf001):
+    rows = catalogue.item_vocabulary_coverage(spark, sf001).collect()
+    assert rows and all(r["distinct_retained"] <= r["retained"] <= r["tokens"] for r in rows)
+    cov = catalogue.tag_top_list_coverage(spark, sf001).collect()
+    assert all(r["carrying_tag"] <= r["with_metadata"] <= r["listed"] for r in cov)
+    ids = catalogue.manifest_label_ids(spark, sf001).collect()
+    manifest = {r["item_id"]: r["tags"] for r in catalogue.Catalogue(spark, sf001).manifest().collect()}
+    assert all(len(r["labels"]) == len(manifest[r["item_id"]].split(",")) and None not in r["labels"] for r in ids)

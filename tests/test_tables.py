@@ -127,7 +127,6 @@ def test_partitioned_table_reads_from_its_latest_fold(spark, sf001, tmp_path):
 
 def test_checkpoint_evaluation_from_the_store_prunes_partitions(spark, sf001, tmp_path):
     from tagset.plans import evaluation
-    from tests.support import plan_text
 
     docs = read_table(spark, sf001, "evaluations")
     store = tables.evaluation_store(spark, str(tmp_path / "store"))

@@ -324,3 +324,17 @@ def test_run_summary_rules(spark, tmp_path):
     assert (r["documents"], r["items"], r["checkpoints"], r["first_step"], r["last_step"]) == (5, 3, 3, 10, 30)
     assert (r["first_stored"], r["last_stored"]) == (t(1), t(5))
     assert (r["restored_copies"], r["unscorable"]) == (1, 3)
+
+
+def test_best_label_and_prediction_sizes(spark):
+    rows = [
+        ("a", {"5": 0.9, "3": 0.9, "1": 0.2}, [1]),
+        ("b", {"x": 0.99, "2": float("nan"), "4": 0.1, "6": None}, [4]),
+        ("c", {"x": 0.5}, [1]),
+        ("d", {str(i): i / 1000 for i in range(150)}, [0]),
+    ]
+    df = spark.createDataFrame([(e, "r", 1, e, s, t) for e, s, t in rows], SCHEMA)
+    best = {r["eval_id"]: (r["label"], r["score"]) for r in P.top1_label(df).collect()}
+    assert best == {"a": (3, 0.9), "b": (4, 0.1), "d": (149, 0.149)}
+    sizes = {r["eval_id"]: r["n_predictions"] for r in P.prediction_sizes(df, 100).collect()}
+    assert sizes == {"a": 3, "b": 1, "d": 100}

@@ -338,3 +338,17 @@ def test_best_label_and_prediction_sizes(spark):
     assert best == {"a": (3, 0.9), "b": (4, 0.1), "d": (149, 0.149)}
     sizes = {r["eval_id"]: r["n_predictions"] for r in P.prediction_sizes(df, 100).collect()}
     assert sizes == {"a": 3, "b": 1, "d": 100}
+
+
+def test_threshold_tuning_worked_example(spark):
+    rows = [
+        ("e1", {"1": 0.9, "2": 0.5, "3": 0.1}, [1]),
+        ("e2", {"1": 0.8, "2": 0.5}, [2]),
+        ("e3", {"1": 0.7}, [1]),
+        ("e4", {"5": 0.3}, [1]),
+    ]
+    df = spark.createDataFrame([(e, "r", 1, e, s, t) for e, s, t in rows], SCHEMA)
+    got = {r["label"]: (r["threshold"], round(r["f1"], 6), r["positives"])
+           for r in MT.best_threshold_per_label(P.prepare(df)).collect()}
+    # Label 1 at 0.7: tp 2, fp 1, fn 1 (e4 has no score) -> 2/3; label 2 at 0.5: tp 1, fp 1 -> 2/3.
+    assert got == {1: (0.7, 0.666667, 3), 2: (0.5, 0.666667, 1)}

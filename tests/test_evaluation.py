@@ -352,3 +352,16 @@ def test_threshold_tuning_worked_example(spark):
            for r in MT.best_threshold_per_label(P.prepare(df)).collect()}
     # Label 1 at 0.7: tp 2, fp 1, fn 1 (e4 has no score) -> 2/3; label 2 at 0.5: tp 1, fp 1 -> 2/3.
     assert got == {1: (0.7, 0.666667, 3), 2: (0.5, 0.666667, 1)}
+
+
+def test_recall_target_worked_example(spark):
+    rows = [
+        ("e1", 1, {"1": 0.9, "2": 0.8, "3": 0.7}, [3]),
+        ("e2", 1, {"4": 0.9, "5": 0.5}, [4, 6]),
+        ("e3", 2, {"7": 0.9}, [7]),
+    ]
+    df = spark.createDataFrame([(e, "r", s, e, sc, t) for e, s, sc, t in rows], SCHEMA)
+    got = {r["step"]: (r["k_needed"], r["recall_at_k"], r["max_recall"])
+           for r in MT.recall_curve_target(P.prepare(df), 0.9).collect()}
+    # Step 1: recall 0.25 at k = 1 and 2, 0.75 at k = 3, never 0.9.
+    assert got == {1: (None, None, 0.75), 2: (1, 1.0, 1.0)}

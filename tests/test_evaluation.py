@@ -365,3 +365,14 @@ def test_recall_target_worked_example(spark):
            for r in MT.recall_curve_target(P.prepare(df), 0.9).collect()}
     # Step 1: recall 0.25 at k = 1 and 2, 0.75 at k = 3, never 0.9.
     assert got == {1: (None, None, 0.75), 2: (1, 1.0, 1.0)}
+
+
+def test_micro_subset_hamming_worked_example(docs):
+    scored = P.score_documents(docs, 2)
+    micro = MT.micro_metrics(scored, keys=[]).first()
+    # TP 5, FP 2, FN 3 over the four examples.
+    assert (micro["micro_precision"], micro["micro_recall"]) == pytest.approx((5 / 7, 5 / 8))
+    assert micro["micro_f1"] == pytest.approx(2 / 3)
+    sub = MT.subset_accuracy_hamming(scored, keys=[]).first()
+    # One exact match; 5 wrong labels over 4 examples and 4 distinct true labels.
+    assert (sub["examples"], sub["subset_accuracy"], sub["hamming_loss"]) == (4, 0.25, 0.3125)

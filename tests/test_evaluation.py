@@ -376,3 +376,10 @@ def test_micro_subset_hamming_worked_example(docs):
     sub = MT.subset_accuracy_hamming(scored, keys=[]).first()
     # One exact match; 5 wrong labels over 4 examples and 4 distinct true labels.
     assert (sub["examples"], sub["subset_accuracy"], sub["hamming_loss"]) == (4, 0.25, 0.3125)
+
+
+def test_metrics_at_k_worked_example(docs):
+    rows = {r["k"]: (r["examples"], [round(r[m], 6) for m in ("precision", "recall", "f1", "accuracy")])
+            for r in MT.metrics_at_k(P.prepare(docs), [1, 2], keys=[]).collect()}
+    assert rows[2] == (4, [0.75, 0.708333, 0.666667, 0.541667])
+    assert rows[1] == (4, [1.0, 0.583333, 0.708333, 0.583333])

@@ -383,3 +383,8 @@ def test_metrics_at_k_worked_example(docs):
             for r in MT.metrics_at_k(P.prepare(docs), [1, 2], keys=[]).collect()}
     assert rows[2] == (4, [0.75, 0.708333, 0.666667, 0.541667])
     assert rows[1] == (4, [1.0, 0.583333, 0.708333, 0.583333])
+
+
+def test_per_example_counts_worked_example(docs):
+    got = {r["eval_id"]: (r["p"], r["t"], r["h"]) for r in P.per_example_metrics(docs, 2).collect()}
+    assert got == {"e1": (2, 2, 1), "e2": (2, 1, 1), "e3": (2, 2, 2), "e4": (1, 3, 1)}

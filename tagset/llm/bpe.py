@@ -180,8 +180,10 @@ class Tokenizer:
         return " ".join(map(self._strings.__getitem__, ids))
 
 
-#: One tokenizer for each definition and Python worker.
-_tokenizer = lru_cache(maxsize=2)(Tokenizer)
+@lru_cache(maxsize=2)
+def _tokenizer(definition: str) -> Tokenizer:
+    """One tokenizer for each definition and Python worker."""
+    return Tokenizer(definition)
 
 
 class Bpe:

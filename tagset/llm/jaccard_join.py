@@ -17,18 +17,18 @@ Documents with equal sets are compared once. Every linked pair is found; none is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tagset.llm.components import connected_components
 from tagset.llm.shingles import mixed, set_hash, shingle_set
-from tagset.llm.storage import stored
+from tagset.llm.storage import broadcast_if_short, likely_matches, stored
 
 #: Documents, and n-grams in all, that a block of a group holds.
 BLOCK_DOCUMENTS = 64
@@ -86,41 +86,48 @@ def _set_id(elements: np.ndarray) -> int | None:
     return int(set_hash(elements, np.zeros(1, int)).view(np.int64)[0]) if len(elements) else None
 
 
-def _fingerprints(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` and ``signatures`` of every document.
+def _identity(words: int) -> Callable[[str], Column]:
+    """A column function: the size of each text's set and an id that equal sets share."""
 
-    Equal sets have equal ids. Copies within one task carry the signatures once.
+    @F.arrow_udf(T.StructType().add("n_shingles", T.LongType()).add("set_id", T.LongType()))
+    def identity(texts: pa.Array) -> pa.Array:
+        sets = (shingle_set(text.as_py() or "", words) for text in texts)
+        rows = [(len(elements), _set_id(elements)) for elements in sets]
+        columns = [pa.array([row[i] for row in rows], pa.int64()) for i in (0, 1)]
+        return pa.StructArray.from_arrays(columns, names=["n_shingles", "set_id"])
+
+    return identity
+
+
+def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``set_id`` and ``signature``, one row for each signature of a set.
+
+    A task names the signatures of equal sets once, so copies add little to a shuffle.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fragments, seen = Fragments(percent), set()
+        fragments, seen = Fragments(percent), {None}
         for batch in batches:
-            sizes, ids, signatures = [], [], []
-            for text in batch.column(1):
+            ids, signatures = [], []
+            for text in batch.column(0):
                 elements = shingle_set(text.as_py() or "", words)
-                sizes.append(len(elements))
-                ids.append(_set_id(elements))
-                signatures.append(elements[:0] if ids[-1] in seen else fragments.signatures(elements))
-                seen.add(ids[-1])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), _as_lists(signatures)],
-                names=["doc_id", "n_shingles", "set_id", "signatures"],
-            )
-
-    schema = (
-        T.StructType([documents.schema["doc_id"]])
-        .add("n_shingles", T.LongType())
-        .add("set_id", T.LongType())
-        .add("signatures", T.ArrayType(T.LongType()))
-    )
-    return documents.mapInArrow(rows, schema)
+                set_id = _set_id(elements)
+                if set_id not in seen:
+                    seen.add(set_id)
+                    ids.append(set_id)
+                    signatures.append(fragments.signatures(elements))
+            flat = np.concatenate([np.empty(0, np.uint64), *signatures]).view(np.int64)
+            owners = np.repeat(np.array(ids, np.int64), [len(s) for s in signatures])
+            columns = [pa.array(owners), pa.array(flat)]
+            yield pa.RecordBatch.from_arrays(columns, names=["set_id", "signature"])
 
+    return documents.select("text").mapInArrow(rows, "set_id long, signature long")
 
-def _candidate_groups(sets: DataFrame) -> DataFrame:
+
+def _candidate_groups(signatures: DataFrame) -> DataFrame:
     """``set_id`` and ``group`` of the sets that share a signature with another one."""
-    shared = sets.select("set_id", F.explode("signatures").alias("signature"))
     first = F.min("set_id").over(Window.partitionBy("signature"))
-    edges = shared.select(F.col("set_id").alias("a"), first.alias("b"))
+    edges = signatures.select(F.col("set_id").alias("a"), first.alias("b"))
     return connected_components(edges).select(
         F.col("node").alias("set_id"), F.col("component").alias("group")
     )
@@ -225,28 +232,21 @@ def _compare(units: DataFrame, percent: int) -> DataFrame:
     return together.mapInArrow(rows, "set_id long, other long, links long")
 
 
-def jaccard_components(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Link documents whose sets of word n-grams are similar, and group linked ones.
-
-    ``documents`` has ``doc_id`` and ``text``. Two documents link when their sets have a
-    Jaccard similarity of at least ``percent`` hundredths. Returns for every row
-    ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and
-    ``n_links``.
-
-    A null or empty text has an empty set and links with nothing. A text shorter than
-    ``words`` words is one n-gram. Repeated rows are copies and link with each other; a
-    null id is larger than any other. An empty table gives an empty result.
-    """
+def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``set_id``, ``component``, ``component_id``, ``n_links``."""
     documents = documents.select(documents["doc_id"], documents["text"])
-    sets = stored(_fingerprints(documents, words, percent), "sets")
+    found = documents.select("doc_id", _identity(words)("text").alias("found"))
+    sets = stored(found.select("doc_id", "found.*"), "sets")
     known = sets.where("set_id is not null")
-    units = stored(_units(known, _candidate_groups(known)), "units")
+    groups = _candidate_groups(_signatures(documents, words, percent))
+    units = stored(_units(known, groups), "units")
 
     @F.arrow_udf(T.ArrayType(T.LongType()))
     def elements(texts: pa.Array) -> pa.Array:
         return _as_lists([shingle_set(text.as_py() or "", words) for text in texts])
 
     texts = documents.withColumnRenamed("doc_id", "id")
+    texts = likely_matches(texts, texts.id, units, "doc_id")
     read = units.hint("shuffle_hash").join(texts, units.doc_id.eqNullSafe(texts.id))
     read = read.select("expected", "copies", "block", "units", elements("text").alias("elements"))
     each = read.select("expected", "copies", "block", "elements", F.inline("units"))
@@ -267,22 +267,69 @@ def jaccard_components(documents: DataFrame, words: int, percent: int) -> DataFr
         "placed",
     )
     ids = placed.groupBy("component").agg(F.min("least").alias("component_id"))
+    links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     results = stored(
         placed.join(ids, "component").select(
-            "set_id",
-            "component_id",
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+            "set_id", "component", "component_id", links.alias("n_links")
         ),
         "results",
     )
+    own_id = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return sets.join(results, "set_id", "left").select(
         "doc_id",
         "n_shingles",
-        F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "set_id",
+        "component",
+        own_id.alias("component_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
     )
 
 
+def jaccard_components(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Link documents whose sets of word n-grams are similar, and group linked ones.
+
+    ``documents`` has ``doc_id`` and ``text``. Two documents link when their sets have a
+    Jaccard similarity of at least ``percent`` hundredths. Returns for every row
+    ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and
+    ``n_links``.
+
+    A null or empty text has an empty set and links with nothing. A text shorter than
+    ``words`` words is one n-gram. Repeated rows are copies and link with each other; a
+    null id is larger than any other. An empty table gives an empty result.
+    """
+    grouped = _grouped(documents, words, percent)
+    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The row with the least id of each group of similar texts, with all its columns.
+
+    Texts without words are similar to nothing and stay; of repeated rows one stays.
+    """
+    grouped = stored(_grouped(documents, words, percent), "grouped")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "set_id"))
+    kept = grouped.where("set_id is not null").groupBy("component").agg(first.alias("kept"))
+    wordless = grouped.where("set_id is null").select("doc_id", "set_id").distinct()
+    kept = kept.select("kept.doc_id", "kept.set_id").union(wordless)
+    rows = grouped.groupBy(F.col("doc_id").alias("id")).agg((F.count("*") > 1).alias("repeated"))
+    kept = stored(
+        kept.join(rows, kept.doc_id.eqNullSafe(rows.id)).select(
+            F.struct("id", "set_id", "repeated").alias("kept_document")
+        ),
+        "kept",
+    )
+    once = broadcast_if_short(kept.where("not kept_document.repeated"))
+    plain = documents.join(once, documents["doc_id"].eqNullSafe(once.kept_document.id), "left_semi")
+    # Where ids repeat, the text decides which row is meant.
+    again = stored(kept.where("kept_document.repeated").select(F.col("kept_document.id").alias("again_id"), F.col("kept_document.set_id").alias("again_set")), "again")
+    rows = likely_matches(documents, documents["doc_id"], again, "again_id")
+    rows = rows.select(F.struct(*(rows[name] for name in documents.columns)).alias("row"))
+    rows = rows.withColumn("found", _identity(words)("row.text"))
+    same = rows["row.doc_id"].eqNullSafe(again.again_id) & rows["found.set_id"].eqNullSafe(again.again_set)
+    chosen = rows.join(again, same).dropDuplicates(["again_id", "again_set"]).select("row.*")
+    return plain.union(chosen)
+
+
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return jaccard_components(spark.read.parquet(f"{sf_dir}/documents.parquet"), 4, 85)

@@ -1,11 +1,15 @@
-"""Intermediate tables in the working folder that all executors share."""
+"""Intermediate tables in the shared working folder, and size-checked broadcasts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tagset.session import scratch_path
 
+#: Tables of a few numbers per row are sent to every executor up to so many rows.
+BROADCAST_ROWS = 1 << 20
+
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` as Parquet to the shared working folder and read it back.
@@ -17,3 +21,20 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def broadcast_if_short(table: DataFrame) -> DataFrame:
+    """Mark a stored table of numbers for broadcast if it is short; else leave it to Spark."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def likely_matches(frame: DataFrame, key: Column, wanted: DataFrame, column: str) -> DataFrame:
+    """``frame`` without most rows whose ``key`` is not in ``wanted[column]``.
+
+    It spares a join with the stored table ``wanted`` from moving the others. Keys are
+    compared by a 64-bit hash; above ``BROADCAST_ROWS`` wanted rows nothing is left out.
+    """
+    if wanted.count() > BROADCAST_ROWS:
+        return frame
+    hashes = wanted.select(F.xxhash64(column).alias("wanted_hash")).distinct()
+    return frame.join(F.broadcast(hashes), F.xxhash64(key) == hashes.wanted_hash, "left_semi")

@@ -4,8 +4,8 @@ The n-grams have one global order, that of their hashes, and it is cut into frag
 
 1. Two linked sets differ in a bounded number of n-grams. With more fragments than that,
    at least one fragment is the same in both, so documents that share no whole fragment
-   need no comparison. A passage that many documents share does not bring them together:
-   the rest of a document falls into the same fragments.
+   need no comparison. N-grams that stand in many documents come last in the order and
+   are left out of the fragments, so a common passage brings no documents together.
 2. Documents that share fragments, directly or through others, form a group. Groups are
    split into blocks, and each pair of blocks is one unit of work.
 3. A unit counts the overlap of its documents in one fragment after the other and adds
@@ -33,6 +33,11 @@ from tagset.llm.storage import broadcast_if_short, likely_matches, stored
 #: Documents, and n-grams in all, that a block of a group holds.
 BLOCK_DOCUMENTS = 64
 BLOCK_SHINGLES = 1 << 20
+#: Frequent n-grams are found in one document of so many, by a hash of its id, if they
+#: occur so often there; so many are remembered, the most frequent ones.
+SAMPLED_ONE_IN = 16
+OFTEN_IN_SAMPLE = 6
+MOST_FREQUENT = 1 << 20
 #: N-grams counted at a time when a unit adds up overlaps.
 COUNTED_TOGETHER = 4096
 
@@ -41,11 +46,12 @@ class Fragments:
     """Cuts the sets of documents of similar size into the same fragments.
 
     Sizes fall into levels. A document is cut for its own level and for each higher one
-    in which it may have a partner. ``percent`` is the least Jaccard similarity.
+    in which it may have a partner. ``percent`` is the least Jaccard similarity and
+    ``frequent`` a sorted array of n-grams; which ones it holds changes no result.
     """
 
-    def __init__(self, percent: int):
-        self.percent = percent
+    def __init__(self, percent: int, frequent: np.ndarray):
+        self.percent, self._frequent = percent, frequent
         self._edges = [1]
         while self._edges[-1] < 1 << 40:
             self._edges.append(max(self._edges[-1] + 1, self._edges[-1] * 3 // 2))
@@ -58,16 +64,38 @@ class Fragments:
             yield level, 2 * largest * (100 - self.percent) // (100 + self.percent)
             level += 1
 
+    def _cut(self, elements: np.ndarray, level: int, differing: int) -> tuple[np.ndarray, bool]:
+        """Hashes of fragments, and whether there are too many for all to differ."""
+        cuts = differing + 1 + (differing + 5) // 6
+        place = ((elements >> np.uint64(32)) * np.uint64(cuts)) >> np.uint64(32)
+        starts = np.flatnonzero(np.diff(place, prepend=np.uint64(cuts)))
+        if not len(starts):
+            return elements, False
+        name = (place[starts] << np.uint64(8)) + np.uint64(level)
+        signatures = mixed(set_hash(elements, starts) + mixed(name))
+        if len(starts) <= differing:
+            return signatures, False
+        # Small fragments are alike by chance. More than ``differing`` of the larger ones
+        # are enough: at least one of them is the same in both sets.
+        sizes = np.diff(starts, append=len(elements))
+        middle = len(sizes) - differing - 1
+        return signatures[sizes >= np.partition(sizes, middle)[middle]], True
+
     def signatures(self, elements: np.ndarray) -> np.ndarray:
-        """Values of which two linked sets have at least one in common."""
+        """Values of which two linked sets have at least one in common.
+
+        Frequent n-grams are left out of the fragments, so that a passage in many
+        documents makes none of them alike. A set with little else is cut whole as well.
+        """
+        frequent = np.isin(elements, self._frequent, assume_unique=True)
         found = []
         for level, differing in self._levels(len(elements)):
-            cuts = differing + 1 + (differing + 5) // 6
-            place = ((elements >> np.uint64(32)) * np.uint64(cuts)) >> np.uint64(32)
-            starts = np.flatnonzero(np.diff(place, prepend=np.uint64(cuts)))
-            name = (place[starts] << np.uint64(8)) + np.uint64(level)
-            found.append(mixed(set_hash(elements, starts) + mixed(name)))
-            if len(starts) <= differing:
+            signatures, enough = self._cut(elements[~frequent], level, differing)
+            found.append(signatures)
+            if not enough:
+                signatures, enough = self._cut(elements, level + 64, differing)
+                found.append(signatures)
+            if not enough:
                 # Too many fragments are empty for a common one to be certain. The least
                 # common n-gram of two such sets is among the first of both.
                 found.append(mixed(elements[: differing + 1] + np.uint64(level)))
@@ -99,14 +127,32 @@ def _identity(words: int) -> Callable[[str], Column]:
     return identity
 
 
+def _frequent_shingles(documents: DataFrame, words: int) -> np.ndarray:
+    """The n-grams that stand in many documents, judged by one document in sixteen."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text.as_py() or "", words) for text in batch.column(0)]
+            flat = np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(flat)], names=["shingle"])
+
+    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED_ONE_IN)) == 0)
+    counts = sample.select("text").mapInArrow(rows, "shingle long").groupBy("shingle").count()
+    often = counts.where(F.col("count") >= OFTEN_IN_SAMPLE)
+    most = often.orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT).select("shingle")
+    return np.sort(most.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
 def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """``set_id`` and ``signature``, one row for each signature of a set.
 
     A task names the signatures of equal sets once, so copies add little to a shuffle.
     """
 
+    frequent = documents.sparkSession.sparkContext.broadcast(_frequent_shingles(documents, words))
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fragments, seen = Fragments(percent), {None}
+        fragments, seen = Fragments(percent, frequent.value), {None}
         for batch in batches:
             ids, signatures = [], []
             for text in batch.column(0):

@@ -74,7 +74,8 @@ class _Element:
             if tag not in ("html", "body", "article", "main") or "comment" in attributes.lower():
                 self.foreign = _named_foreign(classes + [v for kind, v in values if kind != "class"])
             general = sorted({_NUMBERS.sub("#", name) for name in classes})
-            self.path += "/" * (up is not None) + ".".join([tag, *general])
+            if up and tag not in ("html", "body"):  # often left out in pages
+                self.path += "/" + ".".join([tag, *general])
 
 
 def _texts(page: str) -> Iterator[tuple[_Element, str]]:

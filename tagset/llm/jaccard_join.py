@@ -31,12 +31,12 @@ from tagset.llm.shingles import mixed, set_hash, shingle_set
 from tagset.llm.storage import broadcast_if_short, likely_matches, stored
 
 #: Documents, and n-grams in all, that a block of a group holds.
-BLOCK_DOCUMENTS = 64
+BLOCK_DOCUMENTS = 128
 BLOCK_SHINGLES = 1 << 20
 #: Frequent n-grams are found in one document of so many, by a hash of its id, if they
 #: occur so often there; so many are remembered, the most frequent ones.
-SAMPLED_ONE_IN = 16
-OFTEN_IN_SAMPLE = 6
+SAMPLED_ONE_IN = 8
+OFTEN_IN_SAMPLE = 2
 MOST_FREQUENT = 1 << 20
 #: N-grams counted at a time when a unit adds up overlaps.
 COUNTED_TOGETHER = 4096
@@ -51,7 +51,8 @@ class Fragments:
     """
 
     def __init__(self, percent: int, frequent: np.ndarray):
-        self.percent, self._frequent = percent, frequent
+        self.percent = percent
+        self._frequent = frequent if len(frequent) else np.zeros(1, np.uint64)
         self._edges = [1]
         while self._edges[-1] < 1 << 40:
             self._edges.append(max(self._edges[-1] + 1, self._edges[-1] * 3 // 2))
@@ -66,7 +67,7 @@ class Fragments:
 
     def _cut(self, elements: np.ndarray, level: int, differing: int) -> tuple[np.ndarray, bool]:
         """Hashes of fragments, and whether there are too many for all to differ."""
-        cuts = differing + 1 + (differing + 5) // 6
+        cuts = differing + 1 + (differing + 1) // 2
         place = ((elements >> np.uint64(32)) * np.uint64(cuts)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(place, prepend=np.uint64(cuts)))
         if not len(starts):
@@ -87,7 +88,8 @@ class Fragments:
         Frequent n-grams are left out of the fragments, so that a passage in many
         documents makes none of them alike. A set with little else is cut whole as well.
         """
-        frequent = np.isin(elements, self._frequent, assume_unique=True)
+        place = np.searchsorted(self._frequent[:-1], elements)
+        frequent = self._frequent[place] == elements
         found = []
         for level, differing in self._levels(len(elements)):
             signatures, enough = self._cut(elements[~frequent], level, differing)
@@ -98,7 +100,8 @@ class Fragments:
             if not enough:
                 # Too many fragments are empty for a common one to be certain. The least
                 # common n-gram of two such sets is among the first of both.
-                found.append(mixed(elements[: differing + 1] + np.uint64(level)))
+                ordered = np.concatenate([elements[~frequent], elements[frequent]])
+                found.append(mixed(ordered[: differing + 1] + np.uint64(level)))
         return np.concatenate(found) if found else elements
 
 
@@ -128,7 +131,7 @@ def _identity(words: int) -> Callable[[str], Column]:
 
 
 def _frequent_shingles(documents: DataFrame, words: int) -> np.ndarray:
-    """The n-grams that stand in many documents, judged by one document in sixteen."""
+    """The n-grams that stand in many documents, judged by a sample of documents."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,32 +182,59 @@ def _candidate_groups(signatures: DataFrame) -> DataFrame:
     )
 
 
-def _units(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """The document to read for each set, its block and its units of work."""
+def _band(size: Column) -> Column:
+    """A number that grows by one whenever a size grows by half."""
+    return F.floor(F.log(size.cast("double")) / F.log(F.lit(1.5))).cast("int")
+
+
+def _fit_blocks() -> Column:
+    """The blocks that a group of documents needs."""
+    documents, shingles = F.count("*") / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_SHINGLES
+    return F.greatest(F.ceil(documents), F.ceil(shingles)).cast("int").alias("blocks")
+
+
+def _units(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The document to read for each set, its block and its units of work.
+
+    A group of more than one block is divided by size first, as linked sets have similar
+    sizes. A set also visits the band above its own if larger partners may be there.
+    """
     distinct = sets.groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("copies"),
         F.first("n_shingles").alias("size"),
     )
     members = stored(distinct.join(groups, "set_id"), "members")
-    blocks = F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("size") / BLOCK_SHINGLES)
+    whole = stored(members.groupBy("group").agg(_fit_blocks()), "groups")
+    own = _band(F.col("size"))
+    bands = F.sequence(own, F.greatest(own, _band(F.col("size") * 100 / percent)))
+    placed = stored(
+        members.join(whole, "group").select(
+            "set_id",
+            "doc_id",
+            "copies",
+            "size",
+            "group",
+            F.when(F.col("blocks") > 1, own).otherwise(0).alias("own"),
+            F.explode(F.when(F.col("blocks") > 1, bands).otherwise(F.array(F.lit(0)))).alias("band"),
+        ),
+        "bands",
     )
-    counted = stored(members.groupBy("group").agg(blocks.cast("int").alias("blocks")), "groups")
-    placed = members.join(counted, "group").withColumn(
+    counted = stored(placed.groupBy("group", "band").agg(_fit_blocks()), "blocks")
+    placed = placed.join(counted, ["group", "band"]).withColumn(
         "block", F.pmod(F.hash("set_id"), "blocks")
     )
     block = placed.block
     unit = lambda other: F.struct(
-        F.xxhash64("group", F.least(block, other), F.greatest(block, other)).alias("unit"),
+        F.xxhash64("group", "band", F.least(block, other), F.greatest(block, other)).alias("unit"),
+        block.alias("block"),
         (other == block).alias("alone"),
+        (placed.band != placed.own).alias("visits"),
     )
-    return placed.select(
-        "doc_id",
-        F.col("set_id").alias("expected"),
-        "copies",
-        "block",
-        F.transform(F.sequence(F.lit(0), placed.blocks - 1), unit).alias("units"),
+    units = F.transform(F.sequence(F.lit(0), placed.blocks - 1), unit)
+    each = placed.select("set_id", "doc_id", "copies", units.alias("units"))
+    return each.groupBy("doc_id", F.col("set_id").alias("expected"), "copies").agg(
+        F.flatten(F.collect_list("units")).alias("units")  # of two bands at most
     )
 
 
@@ -232,15 +262,16 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _linked(ids: list, copies: list, blocks: list, alone: bool, sets: list, percent: int):
+def _linked(ids: list, copies: list, blocks: list, alone: bool, visits: list, sets: list, percent: int):
     """For each set of a unit: its id, the least set it is joined to, its links here."""
     _, first = np.unique(ids, return_index=True)
-    ids, copies, blocks = (np.array(x)[first] for x in (ids, copies, blocks))
+    ids, copies, blocks, visits = (np.array(x)[first] for x in (ids, copies, blocks, visits))
     sets = [sets[i] for i in first]
     sizes = np.array([len(s) for s in sets])
     common = overlaps(sets)
     links = 100 * common >= percent * (sizes[:, None] + sizes - common)
     np.fill_diagonal(links, False)
+    links &= ~(visits[:, None] & visits)  # compared in their own band
     if not alone:
         links &= blocks[:, None] != blocks
     target = np.arange(len(ids))
@@ -259,13 +290,13 @@ def _compare(units: DataFrame, percent: int) -> DataFrame:
         unit, held = None, []
 
         def compared() -> pa.RecordBatch:
-            ids, copies, blocks, alone, sets = zip(*held)
-            found = _linked(ids, copies, blocks, alone[0], sets, percent)
+            ids, copies, blocks, alone, visits, sets = zip(*held)
+            found = _linked(ids, copies, blocks, alone[0], visits, sets, percent)
             return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names=names)
 
         for batch in batches:
-            columns = [batch.column(i).to_pylist() for i in range(5)]
-            for row, elements in zip(zip(*columns), batch.column(5)):
+            columns = [batch.column(i).to_pylist() for i in range(6)]
+            for row, elements in zip(zip(*columns), batch.column(6)):
                 if row[0] != unit and held:
                     yield compared()
                     held = []
@@ -285,7 +316,7 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     sets = stored(found.select("doc_id", "found.*"), "sets")
     known = sets.where("set_id is not null")
     groups = _candidate_groups(_signatures(documents, words, percent))
-    units = stored(_units(known, groups), "units")
+    units = stored(_units(known, groups, percent), "units")
 
     @F.arrow_udf(T.ArrayType(T.LongType()))
     def elements(texts: pa.Array) -> pa.Array:
@@ -294,10 +325,12 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     texts = documents.withColumnRenamed("doc_id", "id")
     texts = likely_matches(texts, texts.id, units, "doc_id")
     read = units.hint("shuffle_hash").join(texts, units.doc_id.eqNullSafe(texts.id))
-    read = read.select("expected", "copies", "block", "units", elements("text").alias("elements"))
-    each = read.select("expected", "copies", "block", "elements", F.inline("units"))
+    read = read.select("expected", "copies", "units", elements("text").alias("elements"))
+    each = read.select("expected", "copies", "elements", F.inline("units"))
     compared = stored(
-        _compare(each.select("unit", "expected", "copies", "block", "alone", "elements"), percent),
+        _compare(
+            each.select("unit", "expected", "copies", "block", "alone", "visits", "elements"), percent
+        ),
         "links",
     )
     joined = connected_components(

@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     ev.add_argument("--k", type=int, default=evaluation.K)
     ev.add_argument("--exclude", type=int, nargs="*", default=[])
     ev.add_argument("--all", action="store_true")
+    ev.add_argument("--out", help="write the metrics to this folder as Parquet")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("tagset").getOrCreate()
@@ -41,11 +42,16 @@ def main(argv: list[str] | None = None) -> None:
     else:
         docs = read_table(spark, args.data, "evaluations")
         if args.all:
-            evaluation.metrics_by_checkpoint_of(docs, args.k).orderBy("run_id", "step").show(1000, False)
+            metrics = evaluation.metrics_by_checkpoint_of(docs, args.k, args.exclude)
+        elif args.run is None or args.step is None:
+            parser.error("--run and --step are required without --all")
         else:
-            if args.run is None or args.step is None:
-                parser.error("--run and --step are required without --all")
-            evaluation.evaluate_checkpoint(docs, args.run, args.step, args.k, args.exclude).show(truncate=False)
+            metrics = evaluation.evaluate_checkpoint(docs, args.run, args.step, args.k, args.exclude)
+        if args.out:
+            metrics.write.parquet(args.out)
+        else:
+            metrics = metrics.orderBy("run_id", "step").cache()
+            metrics.show(metrics.count(), False)
 
 
 if __name__ == "__main__":

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A label key in a score map: a decimal integer written with ASCII digits only.
-LABEL_KEY = r"^[0-9]+$"
+LABEL_KEY = r"^[0-9]+\z"
 
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 SEPARATOR = ","
 
 # Leading or trailing white space, Unicode-aware.
-_PADDED = r"(?U)^\s|\s$"
+_PADDED = r"(?U)^\s|\s\z"
 
 # A well-formed id: one or more ASCII digits.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def is_tagged(tags: Column) -> Column:

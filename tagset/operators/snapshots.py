@@ -226,7 +226,7 @@ class AppendTable:
         if not batches:
             return self.spark.createDataFrame([], self.schema)
         stored = self.spark.read.schema(self._stored_schema()).parquet(f"{self.path}/data")
-        return stored.where(F.col(self.BATCH).isin(batches)).select(*self.schema.names)
+        return stored.where(F.col(self.BATCH).isin(batches)).select(*restored(self.schema, self.partition_by))
 
     def committed(self) -> int:
         """Sequence number of the last committed batch (0 when empty)."""
@@ -256,6 +256,17 @@ class AppendTable:
         return seq
 
 
+def restored(schema: T.StructType, partition_by: Sequence[str]) -> list[Column]:
+    """The columns of a partitioned table as they were written.
+
+    A folder cannot be named after an empty string, so Spark reads it back as null.
+    """
+    emptied = [c for c in partition_by if schema[c].dataType == T.StringType()]
+    return [
+        F.coalesce(F.col(c), F.lit("")).alias(c) if c in emptied else F.col(c) for c in schema.names
+    ]
+
+
 def upsert_rows(table: SnapshotTable, updates: DataFrame, keys: Sequence[str]) -> int:
     """Replace the rows of ``keys`` found in ``updates`` and add new ones, as one
     new version. Applying the same updates twice gives the same table."""
@@ -289,7 +300,8 @@ class PartitionedSnapshotTable:
         self.partition_by = list(partition_by)
 
     def _partition_key(self) -> Column:
-        return F.concat_ws("\u0001", *[F.col(c).cast("string") for c in self.partition_by])
+        values = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in self.partition_by]
+        return F.concat_ws("\u0001", *values)
 
     # Every FOLD_EVERY-th commit is written as a base holding the whole
     # partition -> version map, so readers never open more than FOLD_EVERY records.
@@ -327,7 +339,7 @@ class PartitionedSnapshotTable:
         wanted = [f"{k}\u0002{v}" for k, v in visible.items()]
         stored = self.spark.read.schema(self._stored_schema()).parquet(f"{self.path}/data")
         tagged = F.concat_ws("\u0002", self._partition_key(), F.col(self.VERSION))
-        return stored.where(tagged.isin(wanted)).select(*self.schema.names)
+        return stored.where(tagged.isin(wanted)).select(*restored(self.schema, self.partition_by))
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> int:
         """Make ``rows`` the new content of ``partitions`` (keys from :meth:`keys_of`)."""

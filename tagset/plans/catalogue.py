@@ -18,7 +18,7 @@ from tagset.functions.tags import is_tagged, tokens
 from tagset.operators import manifest as M
 from tagset.operators import tags as T
 from tagset.operators.indexing import broadcast_if_small
-from tagset.session import scratch_path
+from tagset.session import checkpointed, scratch_path
 from tagset.sources.tables import read_table
 
 THRESHOLD = T.DEFAULT_THRESHOLD
@@ -55,7 +55,8 @@ class Catalogue:
             if self._vocabulary is not None:
                 tags = self._vocabulary.select("tag")
             else:
-                tags = T.retained_tags(T.tag_counts(self.pairs), self.threshold).select("tag").checkpoint()
+                retained = T.retained_tags(T.tag_counts(self.pairs), self.threshold)
+                tags = checkpointed(retained.select("tag"))
             self._retained = broadcast_if_small(tags)
         return self._retained
 
@@ -263,7 +264,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from tagset.plans import evaluation as E
 
     cat = Catalogue(spark, data_dir)
-    counts = T.tag_counts(cat.pairs).checkpoint()
+    counts = checkpointed(T.tag_counts(cat.pairs))
     cat.use_tag_counts(counts)
     meta = cat.item_meta.agg(
         F.count(F.lit(1)).alias("metadata_rows"),

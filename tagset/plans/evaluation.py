@@ -302,13 +302,17 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_checkpoint_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated top-100 metrics per checkpoint from a Bernoulli sample of documents.
+    """Estimated top-100 metrics per checkpoint from a sample of its documents.
 
-    Sampling happens in the scan tasks. Besides the means, the standard error of
-    each mean tells how far the estimate may be from the full evaluation.
+    A hash of the document id draws the sample, so it does not depend on how the table
+    is stored. Besides the means, the standard error of each mean tells how far the
+    estimate may be from the full evaluation. A checkpoint of which no document was
+    drawn has counts of 0 and no means.
     """
-    ev = _evaluations(spark, data_dir).sample(fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED)
-    scored = P.score_documents(ev, K)
+    documents = _evaluations(spark, data_dir)
+    checkpoints = documents.select("run_id", "step").distinct()
+    draw = F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), "eval_id"), F.lit(1 << 20))
+    scored = P.score_documents(documents.where(draw < int(SAMPLE_FRACTION * (1 << 20))), K)
     ex = F.col("is_example")
     p, t, h = F.col("p"), F.col("t"), F.col("h")
     per = {
@@ -319,7 +323,8 @@ def sampled_checkpoint_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, expr in per.items():
         aggs.append(F.avg(F.when(ex, expr)).alias(name))
         aggs.append((F.stddev_samp(F.when(ex, expr)) / F.sqrt(n)).alias(f"{name}_stderr"))
-    return scored.groupBy("run_id", "step").agg(*aggs).select(
+    sampled = checkpoints.join(scored.groupBy("run_id", "step").agg(*aggs), ["run_id", "step"], "left")
+    return sampled.fillna(0, ["sampled_documents", "examples"]).select(
         "run_id", "step", F.lit(K).cast("int").alias("k"),
         F.lit(SAMPLE_FRACTION).alias("fraction"), "sampled_documents", "examples",
         "precision", "precision_stderr", "recall", "recall_stderr",

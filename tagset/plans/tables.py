@@ -23,7 +23,7 @@ from tagset.operators.snapshots import (
     merge_by_key,
 )
 from tagset.plans.catalogue import Catalogue
-from tagset.session import scratch_path
+from tagset.session import checkpointed, scratch_path
 from tagset.sources.tables import EVALUATIONS, read_table
 
 DOCUMENT_KEY = ["run_id", "step", "item_id"]
@@ -91,7 +91,8 @@ def store_new_documents(store: AppendTable, docs: DataFrame) -> int:
         key = F.concat_ws("\u0001", F.col("run_id"), F.col("step").cast("string"))
         touched = [r[0] for r in incoming.select(key).distinct().collect()]
         stored = store.read().where(key.isin(touched))
-        new = incoming.join(stored.select("eval_id"), "eval_id", "left_anti").checkpoint()
+        once = incoming.dropDuplicates(["eval_id"])
+        new = checkpointed(once.join(stored.select("eval_id"), "eval_id", "left_anti"))
         n = new.count()
         if n:
             store.append(new)
@@ -106,7 +107,7 @@ def manifest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the recomputed manifest into its keyed table (twice: the second merge
     changes nothing) and return the table."""
     table = SnapshotTable(spark, scratch_path(spark, "manifest-table"))
-    manifest = Catalogue(spark, data_dir).manifest().checkpoint()
+    manifest = checkpointed(Catalogue(spark, data_dir).manifest())
     merge_by_key(table, manifest, ["item_id"])
     merge_by_key(table, manifest, ["item_id"])
     return table.current().select("item_id", "tags", "url")

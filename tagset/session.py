@@ -1,11 +1,11 @@
-"""Session helpers: a shared working folder and a session for command-line use."""
+"""Session helpers: the shared working folder for checkpoints and intermediate tables."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -54,14 +54,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/tagset-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def build_session(master: str = "local[*]", app_name: str = "tagset") -> SparkSession:
-    """A session with the settings the jobs are tuned for (adaptive execution on)."""
-    return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """``frame`` written to the working folder, which is chosen first if none is set."""
+    ensure_checkpoint_dir(frame.sparkSession)
+    return frame.checkpoint()

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagset.operators import tags as TG
 from tagset.operators.snapshots import AppendTable
+from tagset.session import checkpointed
 from tagset.sources.tables import ITEM_META
 from tagset.streaming.triggers import apply_trigger
 
@@ -58,7 +59,7 @@ def start_tag_counts(
         deltas = TG.tag_counts(TG.item_tag_pairs(batch))
         table.append(deltas, seq=2 * batch_id + 1)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            folded = summed(table.read()).checkpoint()
+            folded = checkpointed(summed(table.read()))
             table.append(folded, seq=2 * batch_id + 2, base=True)
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagset.functions.tags import asset_url, is_tagged, tokens
+from tagset.operators.tags import item_tag_pairs, tagged_rows
 
 DEFAULT_URL_PREFIX = "https://assets.example/images/"
 
@@ -34,45 +35,48 @@ def candidate_items(pairs: DataFrame) -> DataFrame:
 def regroup_tags(pairs: DataFrame) -> DataFrame:
     """Fold ``(item_id, pos, tag)`` rows back into one comma list per item.
 
-    Tokens are ordered by source position, then by token, repeats kept. Pairs are
-    hash-partitioned by item before the lists are built: a map-side partial
-    ``collect_list`` would not make the shuffle smaller, only hold every item's
-    list in the scanning task's memory.
+    Tokens are ordered by source position, then by token, repeats kept. Pairs that
+    come from ``rows_by_item`` are regrouped where they are, without a shuffle.
     """
-    return pairs.repartition("item_id").groupBy("item_id").agg(
+    return pairs.groupBy("item_id").agg(
         F.array_join(
             F.sort_array(F.collect_list(F.struct("pos", "tag"))).getField("tag"), ","
         ).alias("tags")
     )
 
 
-def retained_item_pairs(pairs: DataFrame, retained: DataFrame) -> DataFrame:
-    """Item-tag pairs of non-null items whose tag is retained."""
-    return pairs.where(F.col("item_id").isNotNull()).join(
-        retained.select("tag"), "tag", "left_semi"
-    )
+def rows_by_item(item_meta: DataFrame) -> DataFrame:
+    """Tagged metadata rows with an id, all rows of an item in one partition.
+
+    Whole rows are moved before their lists are split: a list travels as one record
+    instead of one for each of its tokens.
+    """
+    rows = tagged_rows(item_meta).where(F.col("item_id").isNotNull())
+    return rows.select("item_id", "tags").repartition("item_id")
 
 
-def clean_item_tags(pairs: DataFrame, retained: DataFrame) -> DataFrame:
+def _regroup_retained(rows: DataFrame, retained: DataFrame) -> DataFrame:
+    return regroup_tags(item_tag_pairs(rows).join(retained.select("tag"), "tag", "left_semi"))
+
+
+def clean_item_tags(item_meta: DataFrame, retained: DataFrame) -> DataFrame:
     """Every item's retained tags as one comma list in source order."""
-    return regroup_tags(retained_item_pairs(pairs, retained))
+    return _regroup_retained(rows_by_item(item_meta), retained)
 
 
 def training_manifest(
-    pairs: DataFrame,
+    item_meta: DataFrame,
     retained: DataFrame,
     candidates: DataFrame,
     url_prefix: str = DEFAULT_URL_PREFIX,
 ) -> DataFrame:
     """``(item_id, tags, url)`` of candidates that keep at least one retained tag.
 
-    Pairs are cut down to candidates before the regrouping shuffle, which is the
-    expensive step. The URL is plain string concatenation, no escaping.
+    Only the lists of candidates are split. The URL is plain string concatenation,
+    no escaping.
     """
-    kept = retained_item_pairs(pairs, retained).join(
-        candidates.select("item_id"), "item_id", "left_semi"
-    )
-    return regroup_tags(kept).select(
+    rows = rows_by_item(item_meta).join(candidates.select("item_id"), "item_id", "left_semi")
+    return _regroup_retained(rows, retained).select(
         "item_id", "tags", asset_url(F.col("item_id"), url_prefix).alias("url")
     )
 

@@ -80,7 +80,7 @@ class Catalogue:
         return M.candidate_items(self.top_list_pairs())
 
     def manifest(self) -> DataFrame:
-        return M.training_manifest(self.pairs, self.retained, self.candidates(), self.url_prefix)
+        return M.training_manifest(self.item_meta, self.retained, self.candidates(), self.url_prefix)
 
 
 # ---- the job -----------------------------------------------------------------
@@ -124,7 +124,7 @@ def run_training_set_job(
     write_vocabulary_files(vocabulary, vocabulary_path, label_map_path)
     retained = broadcast_if_small(vocabulary.select("tag"))
     candidates = M.candidate_items(M.top_list_pairs(tag_top_items, retained))
-    manifest = M.training_manifest(pairs, retained, candidates, url_prefix)
+    manifest = M.training_manifest(item_meta, retained, candidates, url_prefix)
     tsv.write_tsv(manifest, manifest_path, header=True, single_file=False)
     return tsv.read_tsv_header(spark, manifest_path, ["item_id", "tags", "url"])
 
@@ -191,7 +191,7 @@ def repeated_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_item_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's retained tags folded back into one list in source order."""
     cat = Catalogue(spark, data_dir)
-    return M.clean_item_tags(cat.pairs, cat.retained)
+    return M.clean_item_tags(cat.item_meta, cat.retained)
 
 
 def top_list_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def test_small_training_set(small):
     retained = vocab.select("tag")
     cands = M.candidate_items(M.top_list_pairs(tops, retained))
     assert sorted(r["item_id"] for r in cands.collect()) == ["i1", "i2", "i3", "i4", "i6", "i9"]
-    manifest = M.training_manifest(pairs, retained, cands, "https://x/")
+    manifest = M.training_manifest(meta, retained, cands, "https://x/")
     got = sorted((r["item_id"], r["tags"], r["url"]) for r in manifest.collect())
     assert got == [
         ("i1", "b,a", "https://x/i1.jpg"),
@@ -173,7 +173,7 @@ def test_tokens_counts_and_regroup_match_a_plain_model(spark, rows):
         counts[tok] = counts.get(tok, 0) + 1
     assert {r["tag"]: r["count"] for r in T.tag_counts(T.item_tag_pairs(meta)).collect()} == counts
     everything = spark.createDataFrame(sorted({(tok,) for tok in counts}) or [("x",)], "tag string")
-    regrouped = {r["item_id"]: r["tags"] for r in M.clean_item_tags(T.item_tag_pairs(meta), everything).collect()}
+    regrouped = {r["item_id"]: r["tags"] for r in M.clean_item_tags(meta, everything).collect()}
     want = {}
     for i, p, tok in sorted(((i, p, tok) for i, p, tok in pairs if i is not None), key=lambda x: (x[0], x[1], x[2])):
         want.setdefault(i, []).append(tok)
@@ -215,3 +215,15 @@ def test_coverage_laws_on_given_tables(spark, sf001):
     ids = catalogue.manifest_label_ids(spark, sf001).collect()
     manifest = {r["item_id"]: r["tags"] for r in catalogue.Catalogue(spark, sf001).manifest().collect()}
     assert all(len(r["labels"]) == len(manifest[r["item_id"]].split(",")) and None not in r["labels"] for r in ids)
+
+
+def test_tag_lists_are_split_after_the_last_shuffle(small):
+    meta, _ = small
+    retained = F.broadcast(T.retained_tags(T.tag_counts(T.item_tag_pairs(meta)), 2))
+    for rows in (
+        M.clean_item_tags(meta, retained),
+        M.training_manifest(meta, retained, meta.select("item_id").distinct()),
+    ):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        before_join = plan[: plan.index("Generate posexplode")]
+        assert "Exchange hashpartitioning" not in before_join

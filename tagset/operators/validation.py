@@ -62,7 +62,7 @@ def top_list_checks(known_tag: Column) -> list[tuple[str, Column]]:
 
 
 # A label key accepted by the evaluation checks: 0-1999, no sign, spaces or leading zeros.
-LABEL_KEY_STRICT = r"^(0|[1-9][0-9]{0,3})$"
+LABEL_KEY_STRICT = r"^(0|[1-9][0-9]{0,3})\z"
 MAX_LABEL = 1999
 
 
@@ -115,7 +115,7 @@ def file_name(path: Column) -> Column:
 
 def image_id_of(path: Column) -> Column:
     """Digits of a '<digits>.jpg' file name (any letter case), else ''."""
-    return F.regexp_extract(file_name(path), r"(?i)^([0-9]+)\.jpg$", 1)
+    return F.regexp_extract(file_name(path), r"(?i)^([0-9]+)\.jpg\z", 1)
 
 
 def item_of_file(path: Column) -> Column:

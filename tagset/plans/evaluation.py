@@ -78,18 +78,23 @@ def metrics_by_checkpoint_of(evaluations: DataFrame, k: int | None = K, excluded
                     "precision", "recall", "f1", "accuracy")
 
 
+#: Stands for the checkpoint of an empty table; steps are never negative.
+NO_CHECKPOINT = ("", -1)
+
+
 def default_checkpoint(evaluations: DataFrame) -> tuple[str, int]:
     """The latest checkpoint of the run with the most documents (ties: smallest id).
 
     One small aggregation whose single row comes back to the driver, so the
-    chosen run and step can be pushed into the scan as literals.
+    chosen run and step can be pushed into the scan as literals. An empty table has
+    no checkpoint; the one named then selects no rows.
     """
     per_run = evaluations.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("step").alias("last")
     )
     row = per_run.orderBy(F.col("n").desc(), F.col("run_id").asc()).first()
     if row is None:
-        raise ValueError("no evaluation documents")
+        return NO_CHECKPOINT
     return row["run_id"], int(row["last"])
 
 
@@ -135,19 +140,21 @@ def top1_label_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.top1_label(_evaluations(spark, data_dir))
 
 
+def _default_checkpoint_metrics(evaluations: DataFrame, excluded: Iterable = ()) -> DataFrame:
+    checkpoint = default_checkpoint(evaluations)
+    metrics = evaluate_checkpoint(evaluations, *checkpoint, K, excluded)
+    return metrics.limit(0) if checkpoint == NO_CHECKPOINT else metrics
+
+
 def checkpoint_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-100 metrics of one checkpoint: the largest run's latest one."""
-    ev = _evaluations(spark, data_dir)
-    run_id, step = default_checkpoint(ev)
-    return evaluate_checkpoint(ev, run_id, step, K)
+    return _default_checkpoint_metrics(_evaluations(spark, data_dir))
 
 
 def excluded_label_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-100 metrics of that checkpoint with some labels excluded before the cut."""
-    ev = _evaluations(spark, data_dir)
-    run_id, step = default_checkpoint(ev)
     excluded = sorted({int(x) for x in EXCLUDED_LABELS})
-    m = evaluate_checkpoint(ev, run_id, step, K, EXCLUDED_LABELS)
+    m = _default_checkpoint_metrics(_evaluations(spark, data_dir), EXCLUDED_LABELS)
     return m.select(
         "run_id", "step", "k",
         F.array(*[F.lit(x).cast("bigint") for x in excluded]).alias("excluded"),

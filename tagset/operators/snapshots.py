@@ -248,6 +248,7 @@ class AppendTable:
         (
             df.select(*self.schema.names)
             .withColumn(self.BATCH, F.lit(batch))
+            .hint("rebalance", *self.partition_by)  # else every task writes into every folder
             .write.mode("append")
             .partitionBy(*self.partition_by, self.BATCH)
             .parquet(f"{self.path}/data")
@@ -349,6 +350,7 @@ class PartitionedSnapshotTable:
         (
             rows.select(*self.schema.names)
             .withColumn(self.VERSION, F.lit(version))
+            .hint("rebalance", *self.partition_by)  # else every task writes into every folder
             .write.mode("append")
             .partitionBy(*self.partition_by, self.VERSION)
             .parquet(f"{self.path}/data")

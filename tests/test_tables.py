@@ -136,3 +136,17 @@ def test_checkpoint_evaluation_from_the_store_prunes_partitions(spark, sf001, tm
     plan = plan_text(from_store)
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
     assert from_store.first().asDict() == evaluation.evaluate_checkpoint(docs, run_id, step).first().asDict()
+
+
+def test_partitioned_writes_make_few_files(spark, sf001, tmp_path):
+    docs = read_table(spark, sf001, "evaluations").repartition(32)
+    checkpoints = docs.select("run_id", "step").distinct().count()
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        tables.store_new_documents(tables.evaluation_store(spark, str(tmp_path / "store")), docs)
+        tables.upsert_documents(tables.current_documents_table(spark, str(tmp_path / "current")), docs)
+    finally:
+        spark.conf.unset(setting)
+    for name in ("store", "current"):
+        assert len(list((tmp_path / name / "data").rglob("*.parquet"))) <= 1.5 * checkpoints

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagset.session import ensure_checkpoint_dir
 
-# Largest number of rows a lookup table may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest size in bytes a lookup table may have to be broadcast to every task.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def index_by_order(df: DataFrame, order: list[Column], name: str = "index") -> DataFrame:
@@ -51,12 +52,17 @@ def index_by_order(df: DataFrame, order: list[Column], name: str = "index") -> D
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its values take at most ``max_bytes``.
 
-    The count runs one job; use this on a checkpointed or cheap DataFrame. Beyond the
-    bound the join stays a shuffle join and adaptive execution decides at run time.
+    Texts count by their length, because a token can be any length; other values and
+    each row's overhead count as 16 bytes. One aggregation measures this, so use it on a
+    checkpointed or cheap DataFrame. Beyond the bound the join stays a shuffle join and
+    adaptive execution decides at run time.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    size = F.lit(16)
+    for field in df.schema.fields:
+        text = isinstance(field.dataType, (T.StringType, T.BinaryType))
+        size = size + (F.coalesce(F.octet_length(df[field.name]), F.lit(0)) if text else F.lit(16))
+    total = df.agg(F.sum(size.cast("bigint"))).first()[0] or 0
+    return F.broadcast(df) if total <= max_bytes else df

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tagset.functions.tags import is_label_token, tokens
 from tagset.operators import tags as T
 from tagset.operators import validation as V
+from tagset.operators.indexing import broadcast_if_small
 from tagset.plans.catalogue import THRESHOLD, Catalogue
-from tagset.session import scratch_path
+from tagset.session import checkpointed, scratch_path
 from tagset.sources import tsv
 from tagset.sources import tfrecord
 
@@ -74,18 +75,30 @@ def training_records(manifest: DataFrame, image_files: DataFrame) -> DataFrame:
     """``(item_id, tags, content)`` for manifest items with a non-empty file.
 
     A file belongs to X when its name is 'X.jpg' in any letter case; of several,
-    the latest (then the greatest path) wins. Files are joined to the manifest on
-    the item id and the winner is chosen in the same partitioning, so the bytes
-    cross the network once.
+    the latest (then the greatest path) wins. The winner is chosen from the listing
+    alone; only then are contents read, and a short list of winners goes to the files
+    instead of the files' bytes to the list.
     """
-    files = image_files.where(F.col("length") > 0).select(
-        V.item_of_file(F.col("path")).alias("item_id"), "path", "modification_time", "content"
-    ).where(F.col("item_id").isNotNull())
-    joined = manifest.select("item_id", "tags").join(files, "item_id")
-    best = joined.groupBy("item_id").agg(
-        F.max_by(F.struct("tags", "content"), F.struct("modification_time", "path")).alias("b")
+    files = image_files.where(F.col("length") > 0)
+    listing = (
+        files.select(V.item_of_file(F.col("path")).alias("item_id"), "path", "modification_time")
+        .where(F.col("item_id").isNotNull())
+        .groupBy("item_id", "path", "modification_time")
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
-    return best.select("item_id", tokens(F.col("b.tags")).alias("tags"), F.col("b.content").alias("content"))
+    latest = F.max_by(
+        F.struct("tags", "path", "modification_time", "copies"), F.struct("modification_time", "path")
+    )
+    winners = checkpointed(
+        manifest.select("item_id", "tags").join(listing, "item_id").groupBy("item_id").agg(latest.alias("w"))
+        .select("item_id", "w.tags", F.col("w.path").alias("_path"),
+                F.col("w.modification_time").alias("_time"), "w.copies")
+    )
+    same = (F.col("path") == F.col("_path")) & F.col("modification_time").eqNullSafe(F.col("_time"))
+    records = files.select("path", "modification_time", "content").join(broadcast_if_small(winners), same)
+    if not winners.where("copies > 1").isEmpty():  # a file listed twice gives one record
+        records = records.dropDuplicates(["item_id"])
+    return records.select("item_id", tokens(F.col("tags")).alias("tags"), "content")
 
 
 def export_tfrecords(records: DataFrame, path: str, shards: int | None = None) -> None:

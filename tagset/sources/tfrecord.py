@@ -60,12 +60,13 @@ def _crc_bytes(crc: int, data) -> int:
     return crc
 
 
-# Large payloads: the register update is linear over GF(2), so the payload is cut
-# into CHUNK-byte pieces whose registers (started from 0) are computed side by side
-# in NumPy lanes, then folded: reg = shift(reg) ^ piece, where shift advances a
-# register over CHUNK zero bytes (a linear map kept as four 256-entry tables).
+# Payloads are checksummed many at a time. The register update is linear over GF(2), so
+# each payload is cut into CHUNK-byte pieces whose registers (started from 0) are computed
+# side by side in NumPy lanes, then folded: reg = shift(reg) ^ piece, where shift advances
+# a register over CHUNK zero bytes (a linear map kept as four 256-entry tables).
 CHUNK = 1024
-_VECTOR_MIN = 64 * 1024
+# Bytes of payload that are gathered before they are checksummed together.
+GATHERED = 16 << 20
 _SHIFT_TABLES = None
 
 
@@ -90,42 +91,65 @@ def _shift_tables():
     return _SHIFT_TABLES
 
 
-def _crc_chunked(crc: int, data: bytes) -> int:
+def checksums(payloads: list[bytes]) -> list[int]:
+    """The CRC-32C of each payload."""
     import numpy as np
 
-    head = len(data) % CHUNK
-    crc = _crc_bytes(crc, data[:head])
-    pieces = np.frombuffer(data, dtype=np.uint8, offset=head).reshape(-1, CHUNK)
-    columns = np.asfortranarray(pieces).astype(np.uint32)
-    regs = _lanes(np.zeros(pieces.shape[0], dtype=np.uint32),
-                  (columns[:, j] for j in range(CHUNK))).tolist()
+    pieces = [max(1, -(-len(p) // CHUNK)) for p in payloads]
+    lanes = np.zeros((sum(pieces), CHUNK), dtype=np.uint8)
+    flat, end = lanes.reshape(-1), 0
+    for payload, count in zip(payloads, pieces):
+        end += count * CHUNK
+        start = end - len(payload)  # zeros in front leave an empty register empty
+        flat[start:end] = np.frombuffer(payload, dtype=np.uint8)
+        flat[start:min(start + 4, end)] ^= 0xFF  # a full register at the start
+    columns = np.asfortranarray(lanes)
+    regs = iter(_lanes(np.zeros(len(lanes), dtype=np.uint32),
+                       (columns[:, j] for j in range(CHUNK))).tolist())
     t0, t1, t2, t3 = _shift_tables()
-    for r in regs:
-        crc = (t0[crc & 0xFF] ^ t1[(crc >> 8) & 0xFF] ^ t2[(crc >> 16) & 0xFF]
-               ^ t3[crc >> 24]) ^ r
-    return crc
+    found = []
+    for payload, count in zip(payloads, pieces):
+        crc = next(regs)
+        for _ in range(count - 1):
+            crc = (t0[crc & 0xFF] ^ t1[(crc >> 8) & 0xFF] ^ t2[(crc >> 16) & 0xFF]
+                   ^ t3[crc >> 24]) ^ next(regs)
+        unused = 0xFFFFFFFF >> 8 * min(len(payload), 4)
+        found.append(crc ^ unused ^ 0xFFFFFFFF)
+    return found
 
 
-def crc32c(data: bytes) -> int:
-    data = bytes(data)
-    if len(data) >= _VECTOR_MIN:
-        return _crc_chunked(0xFFFFFFFF, data) ^ 0xFFFFFFFF
-    return _crc_bytes(0xFFFFFFFF, data) ^ 0xFFFFFFFF
+def _masked(crc: int) -> bytes:
+    return struct.pack("<I", (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF)
 
 
-def masked_crc(data: bytes) -> int:
-    crc = crc32c(data)
-    return (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
+def _header(length: int) -> bytes:
+    """The eight bytes of a record's length and their checksum."""
+    size = struct.pack("<Q", length)
+    return size + _masked(_crc_bytes(0xFFFFFFFF, size) ^ 0xFFFFFFFF)
 
 
-def frame(payload: bytes) -> bytes:
-    header = struct.pack("<Q", len(payload))
-    return (header + struct.pack("<I", masked_crc(header)) + payload
-            + struct.pack("<I", masked_crc(payload)))
+def _gathered(payloads):
+    """Lists of consecutive items of up to BATCH records and about GATHERED bytes."""
+    held, total = [], 0
+    for payload in payloads:
+        held.append(payload)
+        total += len(payload)
+        if len(held) >= BATCH or total >= GATHERED:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
 
 
-def read_records(stream):
-    """Yield payloads from a binary stream, checking both checksums of every record."""
+def frames(payloads):
+    """Yield each payload as a framed record."""
+    for group in _gathered(payloads):
+        for payload, crc in zip(group, checksums(group)):
+            yield _header(len(payload)) + payload + _masked(crc)
+
+
+def _unchecked_records(stream):
+    """Yield each payload followed by its stored checksum."""
     while True:
         header = stream.read(12)
         if not header:
@@ -133,17 +157,22 @@ def read_records(stream):
         if len(header) < 12:
             raise ValueError("truncated TFRecord header")
         (length,) = struct.unpack("<Q", header[:8])
-        (hcrc,) = struct.unpack("<I", header[8:])
-        if hcrc != masked_crc(header[:8]):
+        if header != _header(length):
             raise ValueError("corrupt TFRecord length")
         body = stream.read(length + 4)
         if len(body) != length + 4:
             raise ValueError("truncated TFRecord payload")
-        payload = body[:length]
-        (pcrc,) = struct.unpack("<I", body[length:])
-        if pcrc != masked_crc(payload):
-            raise ValueError("corrupt TFRecord payload")
-        yield payload
+        yield body
+
+
+def read_records(stream):
+    """Yield payloads from a binary stream, checking both checksums of every record."""
+    for group in _gathered(_unchecked_records(stream)):
+        payloads = [body[:-4] for body in group]
+        for payload, body, crc in zip(payloads, group, checksums(payloads)):
+            if body[-4:] != _masked(crc):
+                raise ValueError("corrupt TFRecord payload")
+            yield payload
 
 
 def unframe(data: bytes):
@@ -308,8 +337,12 @@ class TFRecordWriter(DataSourceArrowWriter):
                 ids = batch.column("item_id").to_pylist()
                 tags = batch.column("tags").to_pylist()
                 content = batch.column("content").to_pylist()
-                for item_id, item_tags, data in zip(ids, tags, content):
-                    out.write(frame(encode_example(item_id, item_tags or [], data)))
+                examples = (
+                    encode_example(item_id, item_tags or [], data)
+                    for item_id, item_tags, data in zip(ids, tags, content)
+                )
+                for record in frames(examples):
+                    out.write(record)
                 count += len(ids)
         return ShardWritten(temp, f"{SHARD_PREFIX}{part:05d}{SHARD_SUFFIX}", count)
 
@@ -362,7 +395,7 @@ class TFRecordDataSource(DataSource):
 def register(spark) -> None:
     """Register ``format("tfrecord")`` with the session.
 
-    This module uses only the standard library, PySpark and PyArrow, so it is
+    This module uses only the standard library, PySpark, PyArrow and NumPy, so it is
     shipped to the Python workers by value and needs no installation there.
     """
     from pyspark import cloudpickle

@@ -42,12 +42,12 @@ def test_json_round_trip_keeps_maps_nan_and_micros(spark, sf001, tmp_path):
 
 def test_tfrecord_framing_and_checksums():
     payload = tfrecord.encode_example("42", ["a", "b", "b"], b"\x00\xffbytes")
-    framed = tfrecord.frame(payload)
+    (framed,) = tfrecord.frames([payload])
     assert list(tfrecord.unframe(framed)) == [payload]
     decoded = tfrecord.decode_example(payload)
     assert decoded == {"item_id": [b"42"], "tags": [b"a", b"b", b"b"], "content": [b"\x00\xffbytes"]}
     # CRC-32C check value of the standard test string.
-    assert tfrecord.crc32c(b"123456789") == 0xE3069283
+    assert tfrecord.checksums([b"123456789"]) == [0xE3069283]
     broken = framed[:-1] + bytes([framed[-1] ^ 1])
     with pytest.raises(ValueError):
         list(tfrecord.unframe(broken))
@@ -108,10 +108,21 @@ def test_image_folder_feeds_training_records(spark, tmp_path):
     assert got == [("1", ("a",), b"first"), ("3", ("c", "d"), b"third")]
 
 
-@pytest.mark.parametrize("size", [0, 1, 1023, 1024, 65535, 65536, 65537, 300_001])
-def test_chunked_crc_equals_bytewise(size):
-    data = bytes((i * 131 + 7) % 256 for i in range(size))
-    assert tfrecord.crc32c(data) == tfrecord._crc_bytes(0xFFFFFFFF, data) ^ 0xFFFFFFFF
+def test_checksums_side_by_side_equal_bytewise_ones():
+    sizes = [0, 1, 3, 4, 5, 812, 1023, 1024, 1025, 65536, 300_001, 2]
+    payloads = [bytes((i * 131 + size) % 256 for i in range(size)) for size in sizes]
+    bytewise = [tfrecord._crc_bytes(0xFFFFFFFF, data) ^ 0xFFFFFFFF for data in payloads]
+    assert tfrecord.checksums(payloads) == bytewise
+
+
+def test_file_listed_twice_gives_one_record(spark):
+    files = spark.createDataFrame(
+        [("file:/img/1.jpg", None, 1, b"x")] * 2 + [("file:/img/2.jpg", None, 1, b"y")],
+        "path string, modification_time timestamp, length long, content binary",
+    )
+    manifest = spark.createDataFrame([("1", "a"), ("2", "b")], "item_id string, tags string")
+    got = sorted(rows_of_spark(exports.training_records(manifest, files)))
+    assert got == [("1", ("a",), b"x"), ("2", ("b",), b"y")]
 
 
 @pytest.mark.parametrize("name", ["label_map_export", "tag_counts_export", "vocabulary_from_saved_counts",

@@ -217,7 +217,9 @@ class Bpe:
         @F.arrow_udf(T.StringType())
         def texts(ids: pa.Array) -> pa.Array:
             decode = _tokenizer(definition.value).decode
-            return pa.array([decode(i.as_py() or ()) for i in ids], pa.string())
+            # Through NumPy, as Arrow would wrap every single id on its way to Python.
+            rows = (i.values.to_numpy(False).tolist() if i.is_valid else () for i in ids)
+            return pa.array([decode(row) for row in rows], pa.string())
 
         return texts(ids)
 

@@ -208,7 +208,8 @@ class Bpe:
             values = np.frombuffer(b"".join(packed), np.int32)
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
-        return ids(texts)
+        # Else Spark encodes each text again for every use of its ids in a later function.
+        return ids.asNondeterministic()(texts)
 
     def decode(self, ids: Column) -> Column:
         """The text of each array of token ids."""

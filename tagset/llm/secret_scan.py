@@ -149,26 +149,26 @@ def _parts(spans: dict[Kind, Column]) -> Column:
 def _linked(parts: DataFrame) -> DataFrame:
     """The weak parts with a complementary part at most ``SCOPE`` characters away.
 
-    Text is cut into cells as long as a scope: what is near a part lies in its cell or
-    in one beside it.
+    Text is cut into cells as long as a scope: what is near a part reaches into one of
+    its cells or into one beside them.
     """
     names = F.array(*(F.lit(kind.role) for kind in KINDS))
     weak = F.array(*(F.lit(kind.weak) for kind in KINDS))
     each = parts.select("doc_id", "text_hash", F.inline("parts")).withColumn(
         "role", F.get(names, F.col("order"))
     )
+    # A long part reaches over several cells.
+    first, last = F.floor(F.col("start") / SCOPE), F.floor(F.col("end") / SCOPE)
     wanted = each.where(F.get(weak, F.col("order"))).withColumn(
-        "cell", F.floor(F.col("start") / SCOPE)
+        "cell", F.explode(F.sequence(first, last))
     )
-    # A long part reaches over several cells.
-    cells = F.sequence(F.floor(F.col("start") / SCOPE) - 1, F.floor(F.col("end") / SCOPE) + 1)
     near = each.select(
         F.col("doc_id").alias("near_id"),
         F.col("text_hash").alias("near_hash"),
         F.col("start").alias("near_start"),
         F.col("end").alias("near_end"),
         F.col("role").alias("near_role"),
-        F.explode(cells).alias("near_cell"),
+        F.explode(F.sequence(first - 1, last + 1)).alias("near_cell"),
     )
     together = (
         wanted.doc_id.eqNullSafe(near.near_id)

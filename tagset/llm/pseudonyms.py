@@ -4,7 +4,8 @@ Values are found by their pattern and kept only if they are valid: check digits
 cards and bank accounts, parts of IP addresses, dates of the calendar. What is left is a
 number within the format, and a keyed Feistel permutation maps it to another one. Equal
 values get equal pseudonyms in every document, however they are spaced, different values
-get different ones, and who holds the key can turn them back.
+get different ones, and who holds the key can turn them back. Only where a pseudonym and the
+groups beside it would be read as another value does the value get its next pseudonym.
 
 The permutation works on a power of two; results outside the format are permuted again
 until they are valid, which keeps the mapping one to one.
@@ -19,7 +20,7 @@ import os
 import re
 import secrets
 from calendar import monthrange
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 from hashlib import shake_256
@@ -226,6 +227,11 @@ KIND_NAMES = tuple(dict.fromkeys(kind.name for kind in KINDS))
 _NUMERIC = re.compile(r"[+(]?[0-9][0-9 ()/.\-]{5,}[0-9]")
 
 
+_GAP = re.compile("[^0-9A-Za-z]+")
+#: Characters on each side of a value that can change how it is read.
+_AROUND = 200
+
+
 def permuted(value: int, size: int, key: bytes, tweak: str, back: bool = False) -> int:
     """One step of the keyed permutation of the smallest even number of bits that holds ``size``."""
     half = max((size - 1).bit_length() + 1, 2) // 2
@@ -241,29 +247,62 @@ def permuted(value: int, size: int, key: bytes, tweak: str, back: bool = False)
     return left << half | right
 
 
-def pseudonym(kind: Kind, text: str, key: bytes, back: bool = False) -> str:
-    """The valid value of the same format that stands for ``text``, or the one behind it."""
+def pseudonym(
+    kind: Kind,
+    text: str,
+    key: bytes,
+    back: bool = False,
+    fits: Callable[[str], bool] = lambda result: True,
+) -> str:
+    """The valid value of the same format that stands for ``text``, or the one behind it.
+
+    Results that do not fit are passed over; ``text`` itself has to fit.
+    """
     value, size = kind.number(text)
     while True:
         value = permuted(value, size, key, kind.name, back)
         if value < size:
             result = kind.written(value, text)
             same = not isinstance(kind, DateKind) or kind.same_reading(result, text)
-            if same and kind.valid(result):
+            if same and kind.valid(result) and fits(result):
                 return result
 
 
+def _valid_matches(kind: Kind, text: str, start: int, end: int) -> Iterator[tuple[int, int, bool]]:
+    """Start and end of valid matches, and whether groups after them were left out.
+
+    A match may have taken in a group beside the value. If it is not valid, its shorter
+    endings are tried, and then the search goes on at its next group.
+    """
+    while match := kind.pattern.search(text, start, end):
+        first, last = match.span()
+        borders = [first + gap.start() for gap in _GAP.finditer(match.group()) if gap.start()]
+        for stop in (last, *reversed(borders)):
+            whole = stop == last
+            if (whole or kind.pattern.fullmatch(text, first, stop)) and kind.valid(text[first:stop]):
+                yield first, stop, not whole
+                start = stop
+                break
+        else:
+            start = borders[0] if borders else last
+
+
 def find_values(text: str) -> list[tuple[int, int, Kind]]:
     """Start, end and kind of each valid value, without overlaps."""
     found: list[tuple[int, int, Kind]] = []
     if "@" in text:
         found += [(*m.span(), EMAIL) for m in EMAIL.pattern.finditer(text)]
-    found += [(*m.span(), ACCOUNT) for m in ACCOUNT.pattern.finditer(text) if _is_account(m.group())]
+    found += [(start, end, ACCOUNT) for start, end, _ in _valid_matches(ACCOUNT, text, 0, len(text))]
+    shortened = []
     for stretch in _NUMERIC.finditer(text):
         start, end = stretch.span()
         for kind in NUMBERS:
-            values = kind.pattern.finditer(text, start, end + 1)
-            found += [(*m.span(), kind) for m in values if kind.valid(m.group())]
+            for first, last, cut in _valid_matches(kind, text, start, end + 1):
+                # Phone numbers have no check digit, so any other value goes before a part.
+                (shortened if cut and kind.name == "phone" else found).append((first, last, kind))
+    found += [
+        part for part in shortened if not any(part[0] < end and start < part[1] for start, end, _ in found)
+    ]
     chosen, done = [], 0
     for start, end, kind in sorted(found, key=lambda each: (each[0], KINDS.index(each[2]))):
         if start >= done:
@@ -272,13 +311,31 @@ def find_values(text: str) -> list[tuple[int, int, Kind]]:
     return chosen
 
 
+def _reading(before: str, value: str, after: str) -> list[tuple]:
+    """The values read in and around ``value``, with places counted from its two ends."""
+    start, end = len(before), len(before) + len(value)
+    place = lambda at: (0, at - start) if at <= start else (1, at - end)
+    return [(place(a), place(b), kind.name) for a, b, kind in find_values(before + value + after)]
+
+
 def _replaced(text: str, key: bytes, back: bool) -> tuple[str, list[str]]:
-    pieces, names, done = [], [], 0
-    for start, end, kind in find_values(text):
-        pieces += [text[done:start], pseudonym(kind, text[start:end], key, back)]
-        names.append(kind.name)
-        done = end
-    return "".join(pieces) + text[done:], names
+    values = find_values(text)
+    pieces, near, done = [], "", len(text) if back else 0
+    # Values are restored from the last to the first, so that each one has the same
+    # surroundings as when it was replaced.
+    for start, end, kind in reversed(values) if back else values:
+        gap = text[end:done] if back else text[done:start]
+        if back:
+            before, after = text[max(start - _AROUND, 0) : start], (gap + near)[:_AROUND]
+        else:
+            before, after = (near + gap)[-_AROUND:], text[end : end + _AROUND]
+        reading = _reading(before, text[start:end], after)
+        fits = lambda result: _reading(before, result, after) == reading
+        result = pseudonym(kind, text[start:end], key, back, fits)
+        pieces += [gap, result]
+        near, done = (result + after, start) if back else (before + result, end)
+    pieces.append(text[:done] if back else text[done:])
+    return "".join(reversed(pieces) if back else pieces), [kind.name for *_, kind in values]
 
 
 def pseudonymised(text: Column, key: bytes, back: bool = False) -> Column:

@@ -22,6 +22,10 @@ PERSONAL = {
     "29/02/2000 or 02/28/2001 or 2001-02-29": ["date", "date"],
     "é jo.doe86@mail8.example \U0001f642 123-45-6789": ["email", "social"],
     "000-45-6789": [],
+    "ES91 2100 0418 4502 0005 1332 BIC CAIXESBB": ["account"],
+    "AT61 1904 3002 3457 3201 BIC BKAUATWW": ["account"],
+    "invoice 2024 4111 1111 1111 1111": ["card"],
+    "+1 310 555 4510 2024 11111": ["phone"],
     "": [],
 }
 
@@ -85,6 +89,17 @@ def test_equal_values_stay_linked():
     assert pseudonyms._replaced(text, b"another", False)[0] != hidden
 
 
+def test_values_beside_other_groups_turn_back():
+    draw = random.Random(6)
+    card = next(k for k in pseudonyms.NUMBERS if k.name == "card")
+    for _ in range(300):
+        number = card.repaired(" ".join(f"{draw.randrange(10**4):04d}" for _ in range(4)))
+        text = f"{draw.randrange(10**4):04d} {number} {draw.randrange(10**4):04d} DE89 3704 0044 0532 0130 00 BIC 10.0.0.1"
+        hidden, names = pseudonyms._replaced(text, KEY, False)
+        assert pseudonyms._replaced(hidden, KEY, True) == (text, names)
+        assert "card" in names and "account" in names and "0532 0130 00" not in hidden
+
+
 def test_every_date_of_a_century_gets_another_name():
     kind = next(k for k in pseudonyms.NUMBERS if k.name == "date")
     days = [kind.written(i, "2000-01-01") for i in range(36_525)]

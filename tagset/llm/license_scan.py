@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,71 @@ from pyspark.sql import functions as F
 
 LEAST_DICE = 0.8
 
-#: Short notices by which texts name their licence, with SPDX identifiers where one exists.
+#: The GNU licences by the names in their notices, with the versions of each.
+_GNU = (
+    ("GPL", "General", ("2", "3")),
+    ("LGPL", "Lesser General", ("2.1", "3")),
+    ("LGPL", "Library General", ("2",)),
+    ("AGPL", "Affero General", ("3",)),
+)
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CREATIVE_COMMONS_VERSIONS = {
+    "1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International",
+}
+#: Licences that texts name in a phrase such as "Licensed under the ISC License".
+_NAMED = (
+    ("ISC", "ISC License"),
+    ("Unlicense", "Unlicense"),
+    ("Zlib", "zlib License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSD", "BSD License"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("EPL-1.0", "Eclipse Public License 1.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("MPL-1.1", "Mozilla Public License 1.1"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("Artistic-2.0", "Artistic License 2.0"),
+    ("EUPL-1.1", "EUPL, Version 1.1"),
+    ("EUPL-1.2", "EUPL, Version 1.2"),
+)
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    """Notices with a version, and then those without one."""
+    notice = (
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU {} Public License as published by the Free Software Foundation"
+    )
+    for name, words, versions in _GNU:
+        for version in versions:
+            spdx = f"{name}-{version}" if "." in version else f"{name}-{version}.0"
+            later = f", either version {version} of the License, or (at your option) any later version."
+            yield f"{spdx}-or-later", notice.format(words) + later
+            yield spdx, f"This work is licensed under the GNU {words} Public License, version {version}."
+            for verb in ("Licensed", "Released"):
+                yield spdx, f"{verb} under the GNU {words} Public License v{spdx.split('-')[1]}."
+                yield spdx, f"{verb} under the {name}v{version}."
+    for name, words, _ in _GNU:
+        yield name, notice.format(words)
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    for code, words in _CREATIVE_COMMONS.items():
+        for version, region in _CREATIVE_COMMONS_VERSIONS.items():
+            spdx = f"CC-{code}-{version}"
+            yield spdx, f"Licensed under CC {code} {version}."
+            yield spdx, f"This work is licensed under a Creative Commons {words} {version} {region} License."
+
+
+#: Notices by which texts name their licence, with SPDX identifiers where one exists.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -42,21 +106,71 @@ TEMPLATES = (
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation",
-    ),
+    *_gnu_notices(),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *_creative_commons_notices(),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
     ("all-rights-reserved", "All rights reserved."),
+    *((name, f"{verb} under the {words}.") for name, words in _NAMED for verb in ("Licensed", "Released")),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies.",
+    ),
+    (
+        "0BSD",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted.",
+    ),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    (
+        "BSD-3-Clause",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written permission.",
+    ),
+    (
+        "BSD-4-Clause",
+        "All advertising materials mentioning features or use of this software must display the "
+        "following acknowledgement",
+    ),
+    (
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial "
+        "applications, and to alter it and redistribute it freely, subject to the following restrictions",
+    ),
+    (
+        "BSL-1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy "
+        "of the software and accompanying documentation covered by this license",
+    ),
+    (
+        "EPL-1.0",
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License v1.0 which accompanies this distribution",
+    ),
+    (
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License 2.0 which is available at",
+    ),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    (
+        "CDDL",
+        "The contents of this file are subject to the terms of the Common Development and "
+        "Distribution License",
+    ),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    *(
+        (
+            f"GFDL-{version}-or-later",
+            "Permission is granted to copy, distribute and/or modify this document under the terms of "
+            f"the GNU Free Documentation License, Version {version} or any later version published by "
+            "the Free Software Foundation",
+        )
+        for version in ("1.1", "1.2", "1.3")
+    ),
 )
 
 FOUND_TYPE = "array<struct<license: string, dice: double, start: bigint, end: bigint>>"

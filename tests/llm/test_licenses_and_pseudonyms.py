@@ -65,6 +65,34 @@ def test_licenses_in_odd_texts(spark):
     assert rows.limit(0).select(license_scan.licenses_in(F.col("text"))).count() == 0
 
 
+def test_common_licenses_are_told_apart():
+    gnu = (
+        "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} "
+        "Public License as published by the Free Software Foundation; either version {2} of the License, or "
+        "(at your option) any later version."
+    )
+    notices = {
+        gnu.format("program", "General", "2"): "GPL-2.0-or-later",
+        gnu.format("program", "General", "3"): "GPL-3.0-or-later",
+        gnu.format("library", "Lesser General", "2.1"): "LGPL-2.1-or-later",
+        gnu.format("library", "Lesser General", "3"): "LGPL-3.0-or-later",
+        gnu.format("program", "Affero General", "3"): "AGPL-3.0-or-later",
+        gnu.format("program", "Affero General", "3").split(";")[0] + gnu.split(";")[1].format("", "Affero General"): "AGPL",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Released under the Eclipse Public License 2.0": "EPL-2.0",
+        "Licensed under CC BY 3.0": "CC-BY-3.0",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+    }
+    matcher = license_scan.TemplateMatcher(license_scan.TEMPLATES)
+    found = {text: [match[0] for match in matcher.find(f"Notice: {text} End")] for text in notices}
+    assert found == {text: [name] for text, name in notices.items()}
+    for name, text in license_scan.TEMPLATES:
+        assert name in [match[0] for match in matcher.find(text)], text
+
+
 def test_templates_need_word_pairs():
     with pytest.raises(ValueError):
         license_scan.TemplateMatcher([("short", "MIT")])

@@ -1,9 +1,10 @@
 """Extract the main text of web pages with paths that a host's pages agree on.
 
-Every page is searched for the container that holds most of its paragraphs. The path of
-such a container, made of tags and classes without their numbers, is a vote, and Spark
-counts the votes of each host. The pages are then read again with the winning path; a page
-without such a container keeps its own choice.
+Every page is searched for its article or, without one, for the smallest container that
+holds its title and nearly all text outside menus, adverts and the like. The path of such a
+container, made of tags and classes without their numbers, is a vote, and Spark counts the
+votes of each host. The pages are then read again with the winning path; a page where that
+path would lose text of the page's own container keeps its own choice.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NUMBERS = re.compile(r"\d+")
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: The share of a page's text that its container holds at least.
+NEARLY_ALL = 0.9
 #: Elements whose content is not markup.
 _RAW = {name: re.compile(rf"</{name}\b", re.I) for name in ("script", "style", "title", "textarea", "noscript", "iframe")}
 #: Elements that never belong to an article.
@@ -61,10 +65,11 @@ def _named_foreign(names: list[str]) -> bool:
 
 
 class _Element:
-    __slots__ = ("foreign", "path", "score", "tag", "up")
+    __slots__ = ("foreign", "held", "path", "score", "tag", "titled", "up")
 
     def __init__(self, tag: str, attributes: str, up: _Element | None):
         self.tag, self.up, self.score = tag, up, 0.0
+        self.held, self.titled = 0, False
         self.foreign = tag in _FOREIGN or up is not None and up.foreign
         self.path = up.path if up else ""
         if not self.foreign:
@@ -96,6 +101,8 @@ def _texts(page: str) -> Iterator[tuple[_Element, str]]:
             continue
         if tag not in _INLINE:
             yield current, " "
+        if tag in _HEADINGS:
+            current.titled = True
         if mark[1]:
             opened = current
             while opened.up and opened.tag != tag:
@@ -110,12 +117,22 @@ def _texts(page: str) -> Iterator[tuple[_Element, str]]:
                 current = element
 
 
+def _title(pieces: list[tuple[_Element, str]]) -> _Element | None:
+    """The element around the first heading."""
+    return next((element for element, _ in pieces if element.titled and not element.foreign), None)
+
+
+def _length(text: str) -> int:
+    return sum(map(len, text.split()))
+
+
 def _container(pieces: list[tuple[_Element, str]]) -> str:
-    """The path of the element with most text, or of the article around it."""
+    """The path of the article with most text, or of the smallest element with nearly all."""
     best = None
     for element, text in pieces:
         length = len(text)
         element.score += length
+        element.held += _length(text)
         if element.up:
             element.up.score += length / 2
     for element, _ in pieces:
@@ -125,14 +142,37 @@ def _container(pieces: list[tuple[_Element, str]]) -> str:
     around = best
     while around and around.tag not in ("article", "main"):
         around = around.up
-    chosen = around or best
-    return chosen.path if chosen else ""
+    if around or not best:
+        return around.path if around else ""
+    elements = list(dict.fromkeys(element for element, _ in pieces))  # outer ones first
+    for element in reversed(elements):
+        if element.up:
+            element.up.held += element.held
+    least = max(NEARLY_ALL * elements[0].held, 1)
+    chosen = [elements[0], *(each for each in elements if each.held >= least)][-1]
+    holders, holder = set(), _title(pieces) or chosen
+    while holder:
+        holders.add(holder)
+        holder = holder.up
+    while chosen not in holders:
+        chosen = chosen.up
+    return chosen.path
 
 
 def _inside(path: str, root: str) -> bool:
     return path == root or path.startswith(root + "/")
 
 
+def _holds(root: str, own: str, pieces: list[tuple[_Element, str]]) -> bool:
+    """Whether ``root`` has the title and nearly all text of the container ``own``."""
+    title = _title(pieces)
+    if title and _inside(title.path, own) and not _inside(title.path, root):
+        return False
+    wanted = [(element.path, _length(text)) for element, text in pieces if _inside(element.path, own)]
+    common = sum(length for path, length in wanted if _inside(path, root))
+    return common >= NEARLY_ALL * sum(length for _, length in wanted)
+
+
 @F.arrow_udf(T.StringType())
 def container_path(pages: pa.Array) -> pa.Array:
     """The path of the container that seems to hold the article of each page."""
@@ -144,15 +184,15 @@ def text_at(pages: pa.Array, paths: pa.Array) -> pa.Array:
     """The text in the containers with the given path, one for each page.
 
     Character references are decoded, blocks are joined by one space, and white space is
-    one space. Where no container has the path, the page's own best one is read.
+    one space. Where the path misses text of the page's own container, that one is read.
     """
     texts = []
     for page, path in zip(pages, paths):
         pieces, root = list(_texts(page.as_py() or "")), path.as_py()
-        found = [text for element, text in pieces if root and _inside(element.path, root)]
-        if not "".join(found).strip():
-            root = _container(pieces)
-            found = [text for element, text in pieces if _inside(element.path, root)]
+        own = _container(pieces)
+        if not root or not _holds(root, own, pieces):
+            root = own
+        found = [text for element, text in pieces if _inside(element.path, root)]
         texts.append(" ".join("".join(found).split()))
     return pa.array(texts, pa.string())
 

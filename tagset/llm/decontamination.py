@@ -32,9 +32,9 @@ def _shingle(words: Column, start: Column) -> Column:
     return F.xxhash64(*(F.get(words, start + place) for place in range(WORDS)))
 
 
-def _worded(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """``key`` and ``words`` of the rows that have an n-gram."""
-    worded = rows.select(rows[key].alias(key), _words(rows[text]).alias("words"))
+def _worded(rows: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and ``words`` of the rows that have an n-gram."""
+    worded = rows.select(*keys, _words(rows["text"]).alias("words"))
     return worded.where(F.size("words") >= WORDS)
 
 
@@ -45,7 +45,7 @@ def _needed(size: Column) -> Column:
 
 def _items(benchmark: DataFrame) -> DataFrame:
     """``item_id``, sorted ``shingles`` and a ``content`` hash of each distinct item."""
-    worded = _worded(benchmark, "item_id", "text")
+    worded = _worded(benchmark, "item_id")
     hashes = F.transform(_starts(worded.words), lambda start: _shingle(worded.words, start))
     items = worded.select("item_id", F.array_sort(F.array_distinct(hashes)).alias("shingles"))
     return items.withColumn("content", F.xxhash64("shingles")).distinct()
@@ -60,39 +60,48 @@ def _sketches(items: DataFrame) -> DataFrame:
     return items.select(least, "content").distinct()
 
 
-def contained_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Pairs of a document and a benchmark item that it contains.
-
-    ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
-    An item is contained if at least 80 % of its distinct five-word n-grams occur in the
-    document; case and punctuation don't matter. Returns ``doc_id``, ``item_id``,
-    ``n_shingles`` of the item, ``n_found`` of them and their share, ``containment``.
+def _contained(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Pairs of a text and an item in it; a text is known by ``doc_id`` and ``text_hash``.
 
-    Null texts, and texts of fewer than five words, contain nothing and are found
-    nowhere. Null ids are kept. Repeated documents or items give one pair, the fullest.
-    Empty tables give no pairs.
+    Different texts may share an id or have none.
     """
-    documents = documents.select(documents["doc_id"], documents["text"])
+    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     items = stored(_items(benchmark), "items")
     sketches = broadcast_if_short(stored(_sketches(items), "sketches"))
 
-    worded = _worded(documents, "doc_id", "text")
-    starts = worded.select("doc_id", "words", F.explode(_starts(worded.words)).alias("start"))
-    shingles = starts.select("doc_id", _shingle(starts.words, starts.start).alias("shingle"))
+    worded = _worded(documents, "doc_id", "text_hash")
+    starts = worded.select("doc_id", "text_hash", "words", F.explode(_starts(worded.words)).alias("start"))
+    shingles = starts.select("doc_id", "text_hash", _shingle(starts.words, starts.start).alias("shingle"))
     candidates = stored(
-        shingles.join(sketches, "shingle").select("doc_id", "content").distinct(), "candidates"
+        shingles.join(sketches, "shingle").select("doc_id", "text_hash", "content").distinct(), "candidates"
     )
 
-    texts = documents.withColumnRenamed("doc_id", "id")
-    texts = _worded(likely_matches(texts, texts.id, candidates, "doc_id"), "id", "text")
+    texts = documents.withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
+    texts = _worded(likely_matches(texts, texts.hash, candidates, "text_hash"), "id", "hash")
     hashes = F.transform(_starts(texts.words), lambda start: _shingle(texts.words, start))
-    texts = texts.select("id", F.array_distinct(hashes).alias("document_shingles"))
+    texts = texts.select("id", "hash", F.array_distinct(hashes).alias("document_shingles"))
     wanted = candidates.join(broadcast_if_short(items), "content")
     found = F.size(F.array_intersect("shingles", "document_shingles"))
-    pairs = texts.join(wanted, wanted.doc_id.eqNullSafe(texts.id)).select(
-        "doc_id", "item_id", F.size("shingles").alias("n_shingles"), found.alias("n_found")
+    same = wanted.doc_id.eqNullSafe(texts.id) & (wanted.text_hash == texts.hash)
+    pairs = texts.join(wanted, same).select(
+        "doc_id", "text_hash", "item_id", F.size("shingles").alias("n_shingles"), found.alias("n_found")
     )
-    pairs = pairs.where(pairs.n_found >= _needed(pairs.n_shingles))
+    return pairs.where(pairs.n_found >= _needed(pairs.n_shingles))
+
+
+def contained_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Pairs of a document and a benchmark item that it contains.
+
+    ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
+    An item is contained if at least 80 % of its distinct five-word n-grams occur in the
+    document; case and punctuation don't matter. Returns ``doc_id``, ``item_id``,
+    ``n_shingles`` of the item, ``n_found`` of them and their share, ``containment``.
+
+    Null texts, and texts of fewer than five words, contain nothing and are found
+    nowhere. Null ids are kept. Repeated documents or items give one pair, the fullest.
+    Empty tables give no pairs.
+    """
+    pairs = _contained(documents, benchmark)
     fullest = F.max(F.struct((F.col("n_found") / F.col("n_shingles")).alias("containment"), "n_found", "n_shingles"))
     return (
         pairs.groupBy("doc_id", "item_id")
@@ -103,9 +112,12 @@ def contained_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents`` that contain no benchmark item, with all their columns."""
-    found = stored(contained_items(documents, benchmark).select("doc_id").distinct(), "contaminated")
-    found = found.withColumnRenamed("doc_id", "contaminated_id")
+    found = _contained(documents, benchmark).select(
+        F.col("doc_id").alias("contaminated_id"), F.col("text_hash").alias("contaminated_hash")
+    )
+    found = stored(found.distinct(), "contaminated")
     same = documents["doc_id"].eqNullSafe(found["contaminated_id"])
+    same &= F.xxhash64(documents["text"]) == found["contaminated_hash"]
     return documents.join(found, same, "left_anti")
 
 

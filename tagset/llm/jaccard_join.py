@@ -199,11 +199,13 @@ def _units(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     A group of more than one block is divided by size first, as linked sets have similar
     sizes. A set also visits the band above its own if larger partners may be there.
     """
+    document = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
     distinct = sets.groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"),
+        F.min(document).alias("document"),
         F.count("*").alias("copies"),
         F.first("n_shingles").alias("size"),
     )
+    distinct = distinct.select("set_id", "document.doc_id", "document.text_hash", "copies", "size")
     members = stored(distinct.join(groups, "set_id"), "members")
     whole = stored(members.groupBy("group").agg(_fit_blocks()), "groups")
     own = _band(F.col("size"))
@@ -212,6 +214,7 @@ def _units(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         members.join(whole, "group").select(
             "set_id",
             "doc_id",
+            "text_hash",
             "copies",
             "size",
             "group",
@@ -232,8 +235,8 @@ def _units(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         (placed.band != placed.own).alias("visits"),
     )
     units = F.transform(F.sequence(F.lit(0), placed.blocks - 1), unit)
-    each = placed.select("set_id", "doc_id", "copies", units.alias("units"))
-    return each.groupBy("doc_id", F.col("set_id").alias("expected"), "copies").agg(
+    each = placed.select("set_id", "doc_id", "text_hash", "copies", units.alias("units"))
+    return each.groupBy("doc_id", "text_hash", F.col("set_id").alias("expected"), "copies").agg(
         F.flatten(F.collect_list("units")).alias("units")  # of two bands at most
     )
 
@@ -312,8 +315,9 @@ def _compare(units: DataFrame, percent: int) -> DataFrame:
 def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id``, ``component``, ``component_id``, ``n_links``."""
     documents = documents.select(documents["doc_id"], documents["text"])
-    found = documents.select("doc_id", _identity(words)("text").alias("found"))
-    sets = stored(found.select("doc_id", "found.*"), "sets")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    found = documents.select("doc_id", text_hash, _identity(words)("text").alias("found"))
+    sets = stored(found.select("doc_id", "text_hash", "found.*"), "sets")
     known = sets.where("set_id is not null")
     groups = _candidate_groups(_signatures(documents, words, percent))
     units = stored(_units(known, groups, percent), "units")
@@ -322,9 +326,11 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     def elements(texts: pa.Array) -> pa.Array:
         return _as_lists([shingle_set(text.as_py() or "", words) for text in texts])
 
-    texts = documents.withColumnRenamed("doc_id", "id")
-    texts = likely_matches(texts, texts.id, units, "doc_id")
-    read = units.hint("shuffle_hash").join(texts, units.doc_id.eqNullSafe(texts.id))
+    # Different texts may share an id or have none, so the text's hash has to match too.
+    texts = documents.select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("hash"))
+    texts = likely_matches(texts, texts.hash, units, "text_hash")
+    same = units.doc_id.eqNullSafe(texts.id) & (units.text_hash == texts.hash)
+    read = units.hint("shuffle_hash").join(texts, same)
     read = read.select("expected", "copies", "units", elements("text").alias("elements"))
     each = read.select("expected", "copies", "elements", F.inline("units"))
     compared = stored(

@@ -149,3 +149,16 @@ def test_contained_items(spark):
     clean = without_benchmark_items(documents, items)
     assert clean.columns == documents.columns
     assert sorted(row.doc_id for row in clean.collect()) == [3, 4, 5, 6]
+
+
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    words = lambda name: [f"{name}{i}" for i in range(60)]
+    text = lambda name, *end: " ".join([*words(name), *end])
+    # Each near copy shares its id with a text that resembles nothing.
+    rows = [(None, text("a")), (None, text("a", "end")), (None, text("b")), (7, text("c")), (7, text("d")), (8, text("d", "end"))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = jaccard_components(documents, 5, 80).collect()
+    assert sorted((r.n_shingles, r.n_links) for r in found) == [(56, 0), (56, 0), (56, 1), (56, 1), (57, 1), (57, 1)]
+    items = spark.createDataFrame([(1, text("a")), (2, text("c"))], "item_id int, text string")
+    clean = without_benchmark_items(documents, items).collect()
+    assert sorted(row.text for row in clean) == sorted([text("b"), text("d"), text("d", "end")])

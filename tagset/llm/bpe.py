@@ -18,6 +18,7 @@ import os
 import unicodedata
 from array import array
 from functools import lru_cache
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
@@ -27,8 +28,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Words, and runs of text, whose ids each Python worker remembers before starting afresh.
-REMEMBERED = 400_000
+#: Words, and pairs of ids, that each Python worker remembers before starting afresh, and
+#: the longest such word. Together they bound what a worker remembers to some 80 MB.
+REMEMBERED = 1 << 18
+LONGEST_REMEMBERED = 40
+#: Characters cut into words at a time.
+_STEP = 1 << 20
 _WORD_END = "</w>"
 #: Stands for the word end in the matcher; no byte is written with it.
 _END = "\n"
@@ -122,25 +127,11 @@ class WordEncoder(dict):
             ids.append(last[place])
             place = begins[place]
         ids.reverse()
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = packed = array("i", ids).tobytes()
-        return packed
-
-
-class _Runs(dict):
-    """Maps a run of text without spaces to the packed ids of its words."""
-
-    def __init__(self, words: WordEncoder, pattern: str):
-        super().__init__()
-        self._words, self._find_words = words, regex.compile(pattern).findall
-
-    def __missing__(self, run: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        # Letters are lowered one by one: a capital sigma never takes its final form.
-        plain = unicodedata.normalize("NFC", run).replace("Σ", "σ").lower()
-        self[run] = packed = b"".join(map(self._words.__getitem__, self._find_words(plain)))
+        packed = array("i", ids).tobytes()
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = packed
         return packed
 
 
@@ -158,11 +149,19 @@ class Tokenizer:
             "(" + "|".join(map(regex.escape, self._special)) + ")" if self._special else "(?!)"
         ).split
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-        self._runs = _Runs(WordEncoder(model["vocab"], merges), pieces[0]["pattern"]["Regex"])
-        self._strings = {i: s for s, i in (model["vocab"] | self._special).items()}
+        self._words = WordEncoder(model["vocab"], merges)
+        self._find_words = regex.compile(pieces[0]["pattern"]["Regex"]).findall
 
     def _ordinary(self, text: str) -> bytes:
-        return b"".join(map(self._runs.__getitem__, text.replace("\n", " ").split(" ")))
+        # Letters are lowered one by one: a capital sigma never takes its final form.
+        plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        parts, start = [], 0
+        while start < len(plain):
+            space = plain.find(" ", start + _STEP)
+            end = len(plain) if space < 0 else space
+            parts += map(self._words.__getitem__, self._find_words(plain, start, end))
+            start = end
+        return b"".join(parts)
 
     def encode(self, text: str) -> bytes:
         """The ids, packed as 32-bit integers."""
@@ -175,10 +174,6 @@ class Tokenizer:
             for part in self._split(text)
         )
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens' strings, joined by spaces."""
-        return " ".join(map(self._strings.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> Tokenizer:
@@ -186,8 +181,30 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer(definition)
 
 
+@lru_cache(maxsize=2)
+def _strings(definition: str) -> dict[int, str]:
+    """The string of each id, which is all that decoding needs."""
+    settings = json.loads(definition)
+    known = settings["model"]["vocab"] | {t["content"]: t["id"] for t in settings["added_tokens"]}
+    return {token: string for string, token in known.items()}
+
+
+def _decoded(strings: dict[int, str], ids: list[int]) -> str:
+    """The tokens' strings, joined by spaces."""
+    return " ".join(map(strings.__getitem__, ids))
+
+
+_DIGESTS = T.StructType(
+    [
+        T.StructField("n_tokens", T.LongType()),
+        T.StructField("ids_sha256", T.StringType()),
+        T.StructField("decoded_sha256", T.StringType()),
+    ]
+)
+
+
 class Bpe:
-    """Columns of token ids and of decoded texts for one tokenizer file.
+    """Columns of token ids, decoded texts and their digests for one tokenizer file.
 
     Spark's driver reads the file, a few megabytes, and sends it to the executors.
     """
@@ -217,26 +234,43 @@ class Bpe:
 
         @F.arrow_udf(T.StringType())
         def texts(ids: pa.Array) -> pa.Array:
-            decode = _tokenizer(definition.value).decode
+            strings = _strings(definition.value)
             # Through NumPy, as Arrow would wrap every single id on its way to Python.
             rows = (i.values.to_numpy(False).tolist() if i.is_valid else () for i in ids)
-            return pa.array([decode(row) for row in rows], pa.string())
+            return pa.array([_decoded(strings, row) for row in rows], pa.string())
 
         return texts(ids)
 
+    def digests(self, texts: Column) -> Column:
+        """A struct for each text: its number of tokens and the SHA-256 of its ids and of
+        the text decoded from them.
+
+        Ids are hashed as decimal numbers with a space between. Encoding and decoding
+        share one Python worker, and neither ids nor decoded texts leave it.
+        """
+        definition = self._definition
+
+        @F.arrow_udf(_DIGESTS)
+        def digests(texts: pa.Array) -> pa.Array:
+            encode, strings = _tokenizer(definition.value).encode, _strings(definition.value)
+            rows = []
+            for text in texts:
+                ids = np.frombuffer(encode(text.as_py() or ""), np.int32).tolist()
+                forms = " ".join(map(str, ids)), _decoded(strings, ids)
+                rows.append((len(ids), *(sha256(form.encode()).hexdigest() for form in forms)))
+            columns = zip(*rows) if rows else [()] * 3
+            types = pa.int64(), pa.string(), pa.string()
+            return pa.StructArray.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(columns, types)], _DIGESTS.names
+            )
+
+        return digests.asNondeterministic()(texts)
+
 
 def token_digests(spark: SparkSession, documents: DataFrame, path: str) -> DataFrame:
     """Number of tokens and digests of the ids and the decoded text, by document."""
-    bpe = Bpe(spark, path)
-    encoded = documents.select(
-        documents["doc_id"].alias("doc_id"), bpe.encode(documents["text"]).alias("ids")
-    )
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(encoded.ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(encoded.ids), 256).alias("decoded_sha256"),
-    )
+    digests = Bpe(spark, path).digests(documents["text"]).alias("digests")
+    return documents.select(documents["doc_id"].alias("doc_id"), digests).select("doc_id", "digests.*")
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

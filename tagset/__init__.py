@@ -7,7 +7,7 @@ The package is a set of lazy DataFrame functions:
 * ``tagset.functions`` - Column expressions (tokenising tag lists, cleaning and
   ranking score maps, per-example overlap).
 * ``tagset.operators`` - DataFrame transforms (tag counts, vocabulary indexing,
-  manifest building, predictions, metrics, validation, snapshot tables).
+  manifest building, predictions, metrics, validation, versioned tables).
 * ``tagset.plans``     - end-to-end jobs and the named queries built from them.
 * ``tagset.streaming`` - Structured Streaming versions of the incremental jobs.
 """

@@ -7,25 +7,25 @@
   documents again, in any order or batching, gives the same table;
 * evaluation store: documents appended to a table partitioned by run and step,
   each ``eval_id`` stored once.
+
+The document tables are plain partitioned Parquet. A write that stops midway can leave
+some checkpoints merged and others not; repeating the merge completes it.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
-
-from tagset.operators.snapshots import (
-    AppendTable,
-    PartitionedSnapshotTable,
-    SnapshotTable,
-    merge_by_key,
-)
+
+from tagset.operators.indexing import broadcast_if_small
+from tagset.operators.versions import Versions, merge_by_key
 from tagset.plans.catalogue import Catalogue
 from tagset.session import checkpointed, scratch_path
 from tagset.sources.tables import EVALUATIONS, read_table
 
+CHECKPOINT = ["run_id", "step"]
 DOCUMENT_KEY = ["run_id", "step", "item_id"]
 CURRENT_COLUMNS = ["eval_id", "run_id", "step", "item_id", "scores", "truth", "created_at"]
 
@@ -43,62 +43,89 @@ def latest_documents(docs: DataFrame) -> DataFrame:
     return best.select(*DOCUMENT_KEY, *[F.col(f"d.{c}").alias(c) for c in cols])
 
 
-def current_documents_table(spark: SparkSession, path: str) -> PartitionedSnapshotTable:
-    """The current-document table at ``path``, partitioned by run and step."""
-    schema = T.StructType([EVALUATIONS[c] for c in CURRENT_COLUMNS])
-    return PartitionedSnapshotTable(spark, path, schema, ["run_id", "step"])
-
-
-def upsert_documents(table: PartitionedSnapshotTable, docs: DataFrame) -> dict[str, int]:
+class CheckpointTable:
+    """Evaluation documents in Parquet folders, one for each run and step."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def read(self) -> DataFrame:
+        """All documents; filters on run and step choose folders."""
+        stored = T.StructType([f for f in self.schema if f.name not in CHECKPOINT])
+        stored = T.StructType([*stored, *(self.schema[c] for c in CHECKPOINT)])
+        try:
+            rows = self.spark.read.schema(stored).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)  # nothing written yet
+        # A folder cannot be named after an empty string, so it is read back as null.
+        run_id = F.coalesce("run_id", F.lit("")).alias("run_id")
+        return rows.select(*(run_id if c == "run_id" else c for c in self.schema.names))
+
+    def of_same_checkpoints(self, documents: DataFrame) -> DataFrame:
+        """Stored documents whose run and step occur in ``documents``.
+
+        The join chooses folders at run time; their list never becomes part of the plan.
+        """
+        touched = checkpointed(documents.select(*CHECKPOINT).distinct())
+        return self.read().join(broadcast_if_small(touched), CHECKPOINT, "left_semi")
+
+    def write(self, documents: DataFrame, mode: str) -> None:
+        """``append`` adds documents; ``overwrite`` replaces the checkpoints they are of."""
+        (
+            documents.select(*self.schema.names)
+            .hint("rebalance", *CHECKPOINT)  # else every task writes into every folder
+            .write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*CHECKPOINT)
+            .parquet(self.path)
+        )
+
+
+def current_documents_table(spark: SparkSession, path: str) -> CheckpointTable:
+    """The current-document table at ``path``."""
+    return CheckpointTable(spark, path, T.StructType([EVALUATIONS[c] for c in CURRENT_COLUMNS]))
+
+
+def upsert_documents(table: CheckpointTable, docs: DataFrame) -> dict[str, int]:
     """Merge documents into the current-document table.
 
-    Only the checkpoints present in ``docs`` are read and rewritten. A merge that
-    changes no winner writes nothing, so repeating it is a no-op.
+    Only the checkpoints with a new winner are rewritten, from a checkpointed copy
+    because they are read and replaced in one go. A merge that changes no winner writes
+    nothing, so repeating it is a no-op.
     """
-    incoming = docs.select(*CURRENT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = table.keys_of(incoming)
-        if not touched:
-            return {"changed": 0}
-        current = table.read(touched)
-        latest = latest_documents(current.unionByName(incoming)).select(*CURRENT_COLUMNS)
-        latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
-        old = current.select(*DOCUMENT_KEY, F.col("eval_id").alias("_old"))
-        changed = latest.join(old, DOCUMENT_KEY, "left").where(
-            ~F.col("eval_id").eqNullSafe(F.col("_old"))
-        ).count()
-        if changed:
-            table.replace_partitions(latest, touched)
-        latest.unpersist()
-        return {"changed": changed}
-    finally:
-        incoming.unpersist()
-
-
-def evaluation_store(spark: SparkSession, path: str) -> AppendTable:
-    """The evaluation document store at ``path``, partitioned by run and step."""
-    return AppendTable(spark, path, EVALUATIONS, ["run_id", "step"])
-
-
-def store_new_documents(store: AppendTable, docs: DataFrame) -> int:
+    incoming = docs.select(*CURRENT_COLUMNS)
+    current = table.of_same_checkpoints(incoming)
+    latest = checkpointed(latest_documents(current.unionByName(incoming)).select(*CURRENT_COLUMNS))
+    old = table.of_same_checkpoints(latest).select(*DOCUMENT_KEY, F.col("eval_id").alias("_old"))
+    new = latest.join(old, DOCUMENT_KEY, "left").where(~F.col("eval_id").eqNullSafe(F.col("_old")))
+    changed = checkpointed(new.groupBy(*CHECKPOINT).agg(F.count("*").alias("n")))
+    total = changed.agg(F.sum("n")).first()[0] or 0
+    if total:
+        touched = broadcast_if_small(changed.select(*CHECKPOINT))
+        table.write(latest.join(touched, CHECKPOINT, "left_semi"), "overwrite")
+    return {"changed": total}
+
+
+def evaluation_store(spark: SparkSession, path: str) -> CheckpointTable:
+    """The evaluation document store at ``path``."""
+    return CheckpointTable(spark, path, EVALUATIONS)
+
+
+def store_new_documents(store: CheckpointTable, docs: DataFrame) -> int:
     """Append documents whose ``eval_id`` is not stored yet; returns rows added.
 
-    A stored copy of a document sits in the same run and step, so only the
-    partitions the new documents touch are read for the check.
+    A stored copy of a document sits in the same run and step, so only the folders of
+    the new documents' checkpoints are read for the check.
     """
-    incoming = docs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        key = F.concat_ws("\u0001", F.col("run_id"), F.col("step").cast("string"))
-        touched = [r[0] for r in incoming.select(key).distinct().collect()]
-        stored = store.read().where(key.isin(touched))
-        once = incoming.dropDuplicates(["eval_id"])
-        new = checkpointed(once.join(stored.select("eval_id"), "eval_id", "left_anti"))
-        n = new.count()
-        if n:
-            store.append(new)
-        return n
-    finally:
-        incoming.unpersist()
+    once = docs.dropDuplicates(["eval_id"])
+    stored = store.of_same_checkpoints(docs).select("eval_id")
+    new = checkpointed(once.join(stored, "eval_id", "left_anti"))
+    count = new.count()
+    if count:
+        store.write(new, "append")
+    return count
 
 
 # ---- named queries -------------------------------------------------------------
@@ -106,11 +133,11 @@ def store_new_documents(store: AppendTable, docs: DataFrame) -> int:
 def manifest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the recomputed manifest into its keyed table (twice: the second merge
     changes nothing) and return the table."""
-    table = SnapshotTable(spark, scratch_path(spark, "manifest-table"))
+    table = Versions(spark, scratch_path(spark, "manifest-table"))
     manifest = checkpointed(Catalogue(spark, data_dir).manifest())
     merge_by_key(table, manifest, ["item_id"])
     merge_by_key(table, manifest, ["item_id"])
-    return table.current().select("item_id", "tags", "url")
+    return table.read().select("item_id", "tags", "url")
 
 
 def evaluation_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Per document the example flag and its four ratios are plain expressions; a
 stateful aggregation keeps per-checkpoint sums (one small state row per run and
 step). There is no watermark, so documents arriving days late still update their
-checkpoint. In update mode each micro-batch emits the checkpoints it changed;
-those rows replace their keys in the metrics table.
+checkpoint. Each micro-batch writes the sums of all checkpoints, a short table, as
+the new version of the metrics; a replayed one writes the same sums again.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagset.operators import predictions as P
-from tagset.operators.snapshots import SnapshotTable, upsert_rows
+from tagset.operators.versions import Versions
 from tagset.sources.tables import EVALUATIONS
 from tagset.streaming.triggers import apply_trigger
 
@@ -58,13 +58,13 @@ def start_checkpoint_metrics(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     sums = checkpoint_sums(reader.parquet(source_path), k)
-    table = SnapshotTable(spark, table_path)
+    table = Versions(spark, table_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_rows(table, batch, KEYS)
+        table.write(batch)
 
     writer = (
-        sums.writeStream.outputMode("update")
+        sums.writeStream.outputMode("complete")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_path)
     )
@@ -80,7 +80,7 @@ def start_checkpoint_metrics(
 
 def read_checkpoint_metrics(spark: SparkSession, table_path: str, k: int = P.DEFAULT_K) -> DataFrame:
     """Current metrics: means are the kept sums divided by the example count."""
-    current = SnapshotTable(spark, table_path).current()
+    current = Versions(spark, table_path).read()
     n = F.col("examples")
 
     def mean(c: str):

@@ -1,41 +1,23 @@
 """Keyword occurrence counts over a stream of metadata files.
 
-Each micro-batch counts its own tokens (combined map-side) and appends those
-partial counts as one committed batch of the count table, tagged with the
-micro-batch number; a replayed micro-batch finds its number committed and is
-skipped. The state therefore lives in the table, not in the streaming state
-store, so the number of distinct tokens never has to fit in executor state.
-
-Every ``compact_every`` micro-batches the visible batches are summed into one
-base batch that supersedes them, so reads stay one aggregation over a bounded
-number of batches. Micro-batch ``b`` commits its partial counts as sequence
-``2b + 1`` and a compaction as ``2b + 2``, so a replay skips whichever of the
-two is already committed.
+The counts are Spark's own streaming aggregation. Its state lives in RocksDB, on disk,
+so the number of distinct tokens may exceed an executor's memory. Each micro-batch
+writes all counts as the new version of the table; a replayed one writes the same
+counts again, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tagset.operators import tags as TG
-from tagset.operators.snapshots import AppendTable
-from tagset.session import checkpointed
+from tagset.operators.versions import Versions
 from tagset.sources.tables import ITEM_META
 from tagset.streaming.triggers import apply_trigger
 
-DELTA_SCHEMA = T.StructType(
-    [T.StructField("tag", T.StringType()), T.StructField("count", T.LongType())]
-)
-
-
-def count_table(spark: SparkSession, path: str) -> AppendTable:
-    return AppendTable(spark, path, DELTA_SCHEMA, [])
-
-
-COMPACT_EVERY = 20
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_tag_counts(
@@ -46,32 +28,27 @@ def start_tag_counts(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the stream over Parquet metadata files arriving in ``source_path``."""
     reader = spark.readStream.schema(ITEM_META)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.parquet(source_path)
-    table = count_table(spark, table_path)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        deltas = TG.tag_counts(TG.item_tag_pairs(batch))
-        table.append(deltas, seq=2 * batch_id + 1)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            folded = checkpointed(summed(table.read()))
-            table.append(folded, seq=2 * batch_id + 2, base=True)
-
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
-    writer = apply_trigger(writer, available_now, interval)
-    return writer.start()
-
-
-def summed(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy("tag").agg(F.sum("count").cast("bigint").alias("count"))
+    counts = TG.tag_counts(TG.item_tag_pairs(reader.parquet(source_path)))
+    table = Versions(spark, table_path)
+    writer = (
+        counts.writeStream.outputMode("complete")
+        .foreachBatch(lambda batch, batch_id: table.write(batch))
+        .option("checkpointLocation", checkpoint_path)
+    )
+    # The query keeps the state store that is set when it starts.
+    previous = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        return apply_trigger(writer, available_now, interval).start()
+    finally:
+        spark.conf.set(STATE_STORE, previous)
 
 
 def read_tag_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current ``(tag, count)``: the visible partial counts summed per tag."""
-    return summed(count_table(spark, table_path).read())
-
+    """Current ``(tag, count)``."""
+    return Versions(spark, table_path).read().select("tag", "count")

@@ -58,20 +58,6 @@ def test_document_upsert_stream(spark, sf001, tmp_path):
     assert got == sorted(r["eval_id"] for r in latest_documents(docs).collect())
 
 
-def test_tag_counts_compaction_keeps_totals(spark, sf001, tmp_path):
-    meta = read_table(spark, sf001, "image_meta")
-    landing, table, ckpt = (str(tmp_path / n) for n in ("in", "table", "ckpt"))
-    _land(meta, landing, 5)
-    tag_counts.start_tag_counts(spark, landing, table, ckpt, max_files_per_trigger=1,
-                                compact_every=2).awaitTermination()
-    store = tag_counts.count_table(spark, table)
-    # Five micro-batches: compactions after the second and fourth, then one delta.
-    assert len(store.visible_batches()) == 2
-    got = {r["tag"]: r["count"] for r in tag_counts.read_tag_counts(spark, table).collect()}
-    want = {r["tag"]: r["count"] for r in T.tag_counts(T.item_tag_pairs(meta)).collect()}
-    assert got == want
-
-
 def test_late_but_older_document_does_not_win(spark, tmp_path):
     import datetime as dt
 

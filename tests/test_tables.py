@@ -1,13 +1,13 @@
-"""Snapshot and append tables: merges, idempotence and invisible unfinished writes."""
+"""Replaced and partitioned tables: merges, idempotence and invisible unfinished writes."""
 
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from tagset.operators.snapshots import AppendTable, SnapshotTable, merge_by_key
+from tagset.operators.versions import Versions, merge_by_key
 from tagset.plans import tables
-from tagset.sources.tables import EVALUATIONS, read_table
+from tagset.sources.tables import read_table
 from tests.support import plan_text
 
 
@@ -16,25 +16,29 @@ def _rows(df):
 
 
 def test_merge_inserts_updates_deletes_and_is_idempotent(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path / "t"))
+    table = Versions(spark, str(tmp_path / "t"))
     first = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "c")], "item_id string, tags string")
     assert merge_by_key(table, first, ["item_id"])["inserted"] == 3
     second = spark.createDataFrame([("1", "a"), ("2", "B"), ("4", "d")], "item_id string, tags string")
     stats = merge_by_key(table, second, ["item_id"])
     assert stats == {"inserted": 1, "updated": 1, "deleted": 1, "unchanged": 1}
-    assert _rows(table.current()) == [("1", "a"), ("2", "B"), ("4", "d")]
-    version = table.version()
+    assert _rows(table.read()) == [("1", "a"), ("2", "B"), ("4", "d")]
+    version = table.number()
     assert merge_by_key(table, second, ["item_id"]) == {"inserted": 0, "updated": 0, "deleted": 0, "unchanged": 3}
-    assert table.version() == version
+    assert table.number() == version
 
 
 def test_unfinished_write_is_invisible(spark, tmp_path):
     path = str(tmp_path / "t")
-    table = SnapshotTable(spark, path)
-    table.commit(spark.createDataFrame([("1",)], "item_id string"))
-    # A write that stopped before its commit record: data folder only.
-    spark.createDataFrame([("2",)], "item_id string").write.parquet(os.path.join(path, "data", "stray"))
-    assert _rows(table.current()) == [("1",)]
+    table = Versions(spark, path)
+    table.write(spark.createDataFrame([("1",)], "item_id string"))
+    # A write that stopped before Spark committed it has no success file.
+    stopped = table.new()
+    spark.createDataFrame([("2",)], "item_id string").write.parquet(stopped)
+    os.remove(os.path.join(stopped, "_SUCCESS"))
+    assert _rows(table.read()) == [("1",)]
+    table.write(spark.createDataFrame([("3",)], "item_id string"))
+    assert _rows(table.read()) == [("3",)]
 
 
 def test_document_upsert_ignores_order_and_batching(spark, sf001, tmp_path):
@@ -70,7 +74,7 @@ def test_partitioned_merge_rewrites_only_touched_checkpoints(spark, sf001, tmp_p
 
 
 def test_append_table_stores_each_document_once(spark, sf001, tmp_path):
-    store = AppendTable(spark, str(tmp_path / "store"), EVALUATIONS, ["run_id", "step"])
+    store = tables.evaluation_store(spark, str(tmp_path / "store"))
     docs = read_table(spark, sf001, "evaluations")
     a, b = docs.randomSplit([0.5, 0.5], seed=5)
     assert tables.store_new_documents(store, a) == a.count()
@@ -86,17 +90,18 @@ def test_append_table_stores_each_document_once(spark, sf001, tmp_path):
     assert "PartitionFilters" in plan
 
 
-def test_stopped_append_leaves_no_visible_batch(spark, sf001, tmp_path):
-    path = str(tmp_path / "store")
-    store = AppendTable(spark, path, EVALUATIONS, ["run_id", "step"])
+def test_repeating_a_stopped_merge_completes_it(spark, sf001, tmp_path):
     docs = read_table(spark, sf001, "evaluations")
-    store.append(docs.limit(10))
-    # Rows of a batch whose commit record was never written (the writer stopped).
-    unfinished = docs.select(*EVALUATIONS.names).withColumn("batch", F.lit("unfinished"))
-    unfinished.write.mode("append").partitionBy("run_id", "step", "batch").parquet(
-        os.path.join(path, "data")
-    )
-    assert store.read().count() == 10
+    store = tables.evaluation_store(spark, str(tmp_path / "store"))
+    table = tables.current_documents_table(spark, str(tmp_path / "current"))
+    # A stopped write got some checkpoints into place and others not.
+    store.write(docs.where("step < 100000"), "append")
+    table.write(tables.latest_documents(docs.where("step < 100000")), "append")
+    tables.store_new_documents(store, docs)
+    tables.upsert_documents(table, docs)
+    ids = lambda df: sorted(r["eval_id"] for r in df.select("eval_id").collect())
+    assert ids(store.read()) == ids(docs)
+    assert ids(table.read()) == ids(tables.latest_documents(docs))
 
 
 @pytest.mark.parametrize("name", ["manifest_upsert", "evaluation_document_upsert", "evaluation_store_partitioned"])
@@ -107,24 +112,6 @@ def test_table_query_matches_sql(spark, odd, name):
     assert_same_rows(getattr(tables, name)(spark, odd), getattr(tables_sql, f"{name.upper()}_SQL"), odd)
 
 
-def test_partitioned_table_reads_from_its_latest_fold(spark, sf001, tmp_path):
-    from tagset.operators.snapshots import PartitionedSnapshotTable
-
-    table = tables.current_documents_table(spark, str(tmp_path / "t"))
-    table.FOLD_EVERY = 3
-    docs = read_table(spark, sf001, "evaluations")
-    checkpoints = [(r["run_id"], r["step"]) for r in docs.select("run_id", "step").distinct().limit(7).collect()]
-    for run_id, step in checkpoints:
-        part = docs.where((docs.run_id == run_id) & (docs.step == step))
-        tables.upsert_documents(table, part)
-    folds = [f for f in os.listdir(tmp_path / "t" / "commits") if f.endswith("-base")]
-    assert len(folds) == 2
-    want = tables.latest_documents(docs.where(F.concat_ws("/", "run_id", F.col("step").cast("string")).isin(
-        [f"{r}/{s}" for r, s in checkpoints])))
-    assert sorted(r["eval_id"] for r in table.read().collect()) == sorted(r["eval_id"] for r in want.collect())
-    assert isinstance(table, PartitionedSnapshotTable)
-
-
 def test_checkpoint_evaluation_from_the_store_prunes_partitions(spark, sf001, tmp_path):
     from tagset.plans import evaluation
 
@@ -149,4 +136,4 @@ def test_partitioned_writes_make_few_files(spark, sf001, tmp_path):
     finally:
         spark.conf.unset(setting)
     for name in ("store", "current"):
-        assert len(list((tmp_path / name / "data").rglob("*.parquet"))) <= 1.5 * checkpoints
+        assert len(list((tmp_path / name).rglob("*.parquet"))) <= 1.5 * checkpoints

@@ -6,6 +6,8 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagset.operators.metrics import metrics_with_labels
+from tagset.operators.predictions import score_documents
 from tagset.plans import catalogue, evaluation, exports
 from tagset.sources.documents import read_evaluations
 from tagset.sources.files import read_image_files
@@ -40,7 +42,8 @@ def main(argv: list[str] | None = None) -> None:
     ev.add_argument("--step", type=int)
     ev.add_argument("--k", type=int, default=evaluation.K)
     ev.add_argument("--exclude", type=int, nargs="*", default=[])
-    ev.add_argument("--all", action="store_true")
+    ev.add_argument("--all", action="store_true", help="every checkpoint")
+    ev.add_argument("--labels", action="store_true", help="with --all: also label by label")
     ev.add_argument("--out", help="write the metrics to this folder as Parquet")
     args = parser.parse_args(argv)
 
@@ -57,21 +60,23 @@ def main(argv: list[str] | None = None) -> None:
         print(f"manifest rows: {manifest.count()}")
         if args.images:
             records = exports.training_records(manifest, read_image_files(spark, args.images))
-            exports.export_tfrecords(records, f"{out}/records", args.shards)
+            exports.replace_tfrecords(records, f"{out}/records", args.shards)
     else:
         path = f"{args.data.rstrip('/')}/evaluations.{args.format}" if args.data else None
         options = dict(option.split("=", 1) for option in args.option)
         docs = read_evaluations(spark, path, args.format, **options)
-        if args.all:
+        if args.all and args.labels:
+            metrics = metrics_with_labels(score_documents(docs, args.k, args.exclude))
+        elif args.all:
             metrics = evaluation.metrics_by_checkpoint_of(docs, args.k, args.exclude)
         elif args.run is None or args.step is None:
             parser.error("--run and --step are required without --all")
         else:
             metrics = evaluation.evaluate_checkpoint(docs, args.run, args.step, args.k, args.exclude)
         if args.out:
-            metrics.write.parquet(args.out)
+            metrics.write.mode("overwrite").parquet(args.out)
         else:
-            metrics = metrics.orderBy("run_id", "step").cache()
+            metrics = metrics.orderBy(*metrics.columns[:3]).cache()
             metrics.show(metrics.count(), False)
 
 

@@ -52,17 +52,57 @@ def index_by_order(df: DataFrame, order: list[Column], name: str = "index") -> D
     )
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast only when its values take at most ``max_bytes``.
+def is_small(df: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether the values of ``df`` take at most ``max_bytes``, by one aggregation.
 
     Texts count by their length, because a token can be any length; other values and
-    each row's overhead count as 16 bytes. One aggregation measures this, so use it on a
-    checkpointed or cheap DataFrame. Beyond the bound the join stays a shuffle join and
-    adaptive execution decides at run time.
+    each row's overhead count as 16 bytes.
     """
     size = F.lit(16)
     for field in df.schema.fields:
         text = isinstance(field.dataType, (T.StringType, T.BinaryType))
         size = size + (F.coalesce(F.octet_length(df[field.name]), F.lit(0)) if text else F.lit(16))
     total = df.agg(F.sum(size.cast("bigint"))).first()[0] or 0
-    return F.broadcast(df) if total <= max_bytes else df
+    return total <= (BROADCAST_MAX_BYTES if max_bytes is None else max_bytes)
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when its values take at most ``max_bytes``.
+
+    Measuring runs a job, so use it on a checkpointed or cheap DataFrame. Beyond the
+    bound the join stays a shuffle join and adaptive execution decides at run time.
+    """
+    return F.broadcast(df) if is_small(df, max_bytes) else df
+
+
+#: Bits of the largest filter that is sent to every task: 64 MB.
+FILTER_MAX_BITS = 1 << 29
+_BITMAP_BITS = 1 << 15
+
+
+def likely_members(df: DataFrame, keys: list[str], wanted: DataFrame) -> DataFrame:
+    """``df`` without most rows whose ``keys`` are not in ``wanted``, without a shuffle.
+
+    Every wanted key sets one bit of a filter, chosen by its hash, and rows without their
+    bit are dropped where they are read. Use it before a shuffle join whose other columns
+    are large. At sixteen bits a key one in sixteen of the other rows stays; beyond
+    ``FILTER_MAX_BITS`` more of them do, so the exact join must still follow.
+    """
+    bits = _BITMAP_BITS
+    while bits < min(FILTER_MAX_BITS, 16 * wanted.count()):
+        bits *= 2
+
+    def place(frame: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(*[frame[key] for key in keys]), F.lit(bits))
+
+    bitmaps = (
+        wanted.select(place(wanted).alias("_place"))
+        .groupBy(F.floor(F.col("_place") / _BITMAP_BITS).alias("_bitmap"))
+        .agg(F.bitmap_construct_agg(F.col("_place") % _BITMAP_BITS).alias("_bits"))
+    )
+    at = place(df)
+    within = at % _BITMAP_BITS
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(within / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    bit = F.getbit(byte.cast("int"), (within % 8).cast("int"))
+    joined = df.join(F.broadcast(bitmaps), F.floor(at / _BITMAP_BITS) == F.col("_bitmap"))
+    return joined.where(bit == 1).select(*df.columns)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagset.functions import scores as S
+from tagset.session import checkpointed
 
 CHECKPOINT = ["run_id", "step"]
 
@@ -207,48 +208,87 @@ def label_prevalence(scored: DataFrame, keys: Sequence[str] = ("run_id",)) -> Da
     )
 
 
-def best_threshold_per_label(prepared: DataFrame, keys: Sequence[str] = CHECKPOINT) -> DataFrame:
-    """Per group and label, the score threshold with the highest F1 (ties: greatest).
+#: Score ranges that the running totals of one label are split into.
+SCORE_RANGES = 64
 
-    A label is predicted for an example when its score is at least the threshold;
-    candidate thresholds are the label's distinct scores. One scan emits each valid
-    score (with whether the label is true) and each true label (as a positive); the
-    aggregation per (label, score) leaves one row per distinct score, so the running
-    sums over descending scores never see one row per example.
+
+def score_outcomes(prepared: DataFrame, keys: Sequence[str] = CHECKPOINT) -> DataFrame:
+    """Per group, label and distinct valid score: the examples that score the label so,
+    ``pos`` with the label in truth and ``neg`` without.
+
+    One scan also counts the examples with the label in truth (``positives``, in the row
+    with a null score) and all examples (``examples``, in the row with a null label).
     """
     ex = prepared.where("is_example")
     truth_set = F.array_distinct("truth_clean")
-    scored = F.transform(
-        F.map_entries("valid"),
-        lambda e: F.struct(
-            e["key"].cast("bigint").alias("label"), e["value"].alias("score"),
-            F.array_contains(truth_set, e["key"].cast("bigint")).alias("pos"),
-            F.lit(0).alias("positive"),
-        ),
-    )
-    truths = F.transform(
-        truth_set,
-        lambda x: F.struct(x.alias("label"), F.lit(None).cast("double").alias("score"),
-                           F.lit(False).alias("pos"), F.lit(1).alias("positive")),
+    no_label, no_score = F.lit(None).cast("bigint"), F.lit(None).cast("double")
+
+    def row(label, score, pos=F.lit(0), neg=F.lit(0), positives=0, examples=0):
+        return F.struct(
+            label.alias("label"), score.alias("score"), pos.alias("pos"), neg.alias("neg"),
+            F.lit(positives).alias("positives"), F.lit(examples).alias("examples"),
+        )
+
+    def scored(entry):
+        label = entry["key"].cast("bigint")
+        true = F.array_contains(truth_set, label).cast("int")
+        # 0.0 + score makes -0.0 the same score as 0.0.
+        return row(label, F.lit(0.0) + entry["value"], true, 1 - true)
+
+    rows = F.concat(
+        F.transform(F.map_entries("valid"), scored),
+        F.transform(truth_set, lambda label: row(label, no_score, positives=1)),
+        F.array(row(no_label, no_score, examples=1)),
     )
-    rows = _explode_structs(ex, keys, F.concat(scored, truths))
-    has_score = F.col("score").isNotNull()
-    per_score = rows.groupBy(*keys, "label", "score").agg(
-        F.count_if(has_score & F.col("pos")).alias("_p"),
-        F.count_if(has_score & ~F.col("pos")).alias("_n"),
-        F.sum("positive").alias("_positive"),
+    sums = [F.sum(c).alias(c) for c in ("pos", "neg", "positives", "examples")]
+    return _explode_structs(ex, keys, rows).groupBy(*keys, "label", "score").agg(*sums)
+
+
+def running_totals(per_score: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``tp`` and ``fp``: ``pos`` and ``neg`` summed over all scores at least as high.
+
+    Scores of a key are summed within ranges first; a key then only needs one row per
+    range in a task, so a label with very many scores is spread over many tasks.
+    """
+    inside = F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0))
+    ranged = per_score.withColumn("_range", F.floor(inside * SCORE_RANGES).cast("int"))
+    above = Window.partitionBy(*keys).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy(*keys, "_range").agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
+    higher = ranges.select(
+        *keys, "_range",
+        F.coalesce(F.sum("_pos").over(above), F.lit(0)).alias("_pos"),
+        F.coalesce(F.sum("_neg").over(above), F.lit(0)).alias("_neg"),
     )
-    label = Window.partitionBy(*keys, "label")
-    running = label.orderBy(F.col("score").desc_nulls_last()).rowsBetween(
+    within = Window.partitionBy(*keys, "_range").orderBy(F.desc("score")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    curve = per_score.select(
-        *keys, "label", "score",
-        F.sum("_p").over(running).alias("tp"), F.sum("_n").over(running).alias("fp"),
-        F.sum("_positive").over(label).alias("positives"),
-    ).where(F.col("score").isNotNull() & (F.col("positives") > 0))
-    tp, fp, pos = F.col("tp"), F.col("fp"), F.col("positives")
-    f1 = 2 * tp / (2 * tp + fp + (pos - tp))
+    sums = ranged.select(
+        "*", F.sum("pos").over(within).alias("tp"), F.sum("neg").over(within).alias("fp")
+    )
+    return sums.join(higher, [*keys, "_range"]).select(
+        *per_score.columns, (F.col("tp") + F.col("_pos")).alias("tp"),
+        (F.col("fp") + F.col("_neg")).alias("fp"),
+    )
+
+
+def _ranked_labels(prepared: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Score outcomes, stored once for their two uses, and the running totals of labels
+    that are true somewhere, with ``positives``."""
+    outcomes = checkpointed(score_outcomes(prepared, keys))
+    true = outcomes.where("positives > 0").select(*keys, "label", "positives")
+    scores = outcomes.where("score is not null").drop("positives", "examples")
+    return outcomes, running_totals(scores.join(true, [*keys, "label"]), [*keys, "label"])
+
+
+def best_threshold_per_label(prepared: DataFrame, keys: Sequence[str] = CHECKPOINT) -> DataFrame:
+    """Per group and label, the score threshold with the highest F1 (ties: greatest).
+
+    A label is predicted for an example when its score is at least the threshold;
+    candidate thresholds are the label's distinct scores.
+    """
+    _, curve = _ranked_labels(prepared, keys)
+    tp, fp, positives = F.col("tp"), F.col("fp"), F.col("positives")
+    f1 = 2 * tp / (tp + fp + positives)
     best = curve.groupBy(*keys, "label").agg(
         F.max(F.struct(f1.alias("f1"), F.col("score").alias("threshold"))).alias("b"),
         F.first("positives").alias("positives"),
@@ -257,6 +297,71 @@ def best_threshold_per_label(prepared: DataFrame, keys: Sequence[str] = CHECKPOI
                        F.col("b.f1").alias("f1"), F.col("positives").cast("bigint").alias("positives"))
 
 
+def mean_average_precision(prepared: DataFrame, keys: Sequence[str] = CHECKPOINT) -> DataFrame:
+    """Per group with examples: average precision of each true label's ranking of the
+    examples by score, averaged over these labels.
+
+    Equal scores count together. A true label without a score adds nothing to its
+    ranking, and a label that is never scored has an average precision of 0.
+    """
+    outcomes, curve = _ranked_labels(prepared, keys)
+    tp, fp = F.col("tp"), F.col("fp")
+    # Each score adds the share of positives it brings, times the precision down to it.
+    gained = F.sum(F.col("pos") * tp / (tp + fp) / F.col("positives")).alias("_sum")
+    found = curve.groupBy(*keys).agg(gained)
+    sizes = outcomes.where("score is null").groupBy(*keys).agg(
+        F.sum("examples").alias("examples"), F.count_if(F.col("positives") > 0).alias("labels")
+    )
+    mean = F.coalesce(F.col("_sum"), F.lit(0.0)) / F.col("labels")
+    return sizes.join(found, list(keys), "left").select(
+        *keys, "examples", "labels", mean.alias("mean_average_precision")
+    )
+
+
+def metrics_with_labels(scored: DataFrame, keys: Sequence[str] = CHECKPOINT) -> DataFrame:
+    """The overall means of each group (label ``all``) and, one row each, the ratios of
+    every label predicted or true in it; a ratio of 0/0 is null.
+
+    Both come from one scan: besides its labels' outcomes each document gives one row
+    without a label that carries its own ratios.
+    """
+    ex, p, t, h = F.col("is_example"), F.col("p"), F.col("t"), F.col("h")
+    pred, truth = F.col("predictions"), F.col("truth_clean")
+    ratios = {"precision": h / p, "recall": h / t, "f1": 2 * h / (p + t), "accuracy": h / (p + t - h)}
+
+    def outcome(label, tp=0, fp=0, fn=0, n=F.lit(0), own=False):
+        counts = [F.lit(v).alias(c) for c, v in (("tp", tp), ("fp", fp), ("fn", fn))]
+        values = [
+            (F.when(ex, v) if own else F.lit(None).cast("double")).alias(c) for c, v in ratios.items()
+        ]
+        return F.struct(label.alias("label"), *counts, n.alias("n"), *values)
+
+    document = F.array(outcome(F.lit(None).cast("bigint"), n=ex.cast("int"), own=True))
+    labels = F.concat(
+        F.transform(F.array_intersect(pred, truth), lambda x: outcome(x, tp=1)),
+        F.transform(F.array_except(pred, truth), lambda x: outcome(x, fp=1)),
+        F.transform(F.array_except(truth, pred), lambda x: outcome(x, fn=1)),
+        document,
+    )
+    rows = _explode_structs(scored, keys, F.when(ex, labels).otherwise(document))
+    sums = rows.groupBy(*keys, "label").agg(
+        *[F.sum(c).alias(c) for c in ("tp", "fp", "fn", "n")], *[F.avg(c).alias(c) for c in ratios]
+    )
+    with_n = sums.withColumn("examples", F.sum("n").over(Window.partitionBy(*keys)))
+    tp, fp, fn, n = (F.col(c) for c in ("tp", "fp", "fn", "examples"))
+    of_label = {
+        "precision": F.try_divide(tp, tp + fp),
+        "recall": F.try_divide(tp, tp + fn),
+        "f1": F.try_divide(2 * tp, 2 * tp + fp + fn),
+        "accuracy": F.try_divide(n - fp - fn, n),
+    }
+    whole = F.col("label").isNull()
+    return with_n.select(
+        *keys, F.coalesce(F.col("label").cast("string"), F.lit("all")).alias("label"), "examples",
+        *[F.when(whole, F.col(c)).otherwise(v).alias(c) for c, v in of_label.items()],
+    )
+
+
 def recall_curve_target(prepared: DataFrame, target: float = 0.9,
                         keys: Sequence[str] = CHECKPOINT) -> DataFrame:
     """Per group: the smallest cut-off whose mean recall reaches ``target``.

@@ -46,6 +46,11 @@ class Versions:
         """The folder for the next version; unfinished ones keep their numbers."""
         return f"{self.path}/{max((n for n, _ in self._numbers()), default=0) + 1:09d}"
 
+    def complete(self, folder: str) -> None:
+        """Mark a version whose writer leaves no success file of its own."""
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+        done.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(done).close()
+
     def read(self) -> DataFrame | None:
         latest = self.latest()
         return None if latest is None else self.spark.read.parquet(latest)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from tagset.functions.tags import is_tagged, tokens
+from tagset.operators import keywords as KW
 from tagset.operators import manifest as M
 from tagset.operators import tags as T
 from tagset.operators.indexing import broadcast_if_small
@@ -255,6 +256,26 @@ def keyword_names_in_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def keyword_family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Images per keyword alone and together with all its narrower keywords."""
+    cat = Catalogue(spark, data_dir)
+    return KW.family_counts(cat.pairs, cat.table("keywords"))
+
+
+def related_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each label the ten others that share its images most."""
+    cat = Catalogue(spark, data_dir)
+    return KW.related_tags(cat.pairs, cat.retained)
+
+
+def same_name_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords that share one name, and what counting them together would gain."""
+    cat = Catalogue(spark, data_dir)
+    counts = checkpointed(T.tag_counts(cat.pairs))
+    cat.use_tag_counts(counts)
+    return KW.same_names(cat.table("keywords"), counts, cat.retained, cat.threshold)
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of every stage of the training-set and evaluation jobs, one row each.
 

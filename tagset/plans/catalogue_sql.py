@@ -180,3 +180,45 @@ UNION ALL SELECT 'predictions', (SELECT coalesce(sum(p), 0) FROM measured WHERE
 
 
 STAGE_COUNTS_SQL = _stage_counts_sql()
+
+KEYWORD_FAMILY_COUNTS_SQL = _BASE.replace("WITH", "WITH RECURSIVE", 1) + """
+, up AS (
+  SELECT tag, tag AS ancestor FROM keywords
+  UNION
+  SELECT up.tag, k.parent_tag FROM up JOIN keywords k ON k.tag = up.ancestor
+  WHERE k.parent_tag IN (SELECT tag FROM keywords)
+), own AS (
+  SELECT tag, count(DISTINCT item_id) AS images FROM pairs GROUP BY tag
+), family AS (
+  SELECT ancestor AS tag, count(DISTINCT item_id) AS family_images FROM up JOIN pairs USING (tag) GROUP BY ancestor
+)
+SELECT k.tag, (SELECT count(*) - 1 FROM up WHERE ancestor = k.tag)::BIGINT AS narrower,
+       coalesce(images, 0)::BIGINT AS images, coalesce(family_images, 0)::BIGINT AS family_images
+FROM keywords k LEFT JOIN own ON own.tag = k.tag LEFT JOIN family f ON f.tag = k.tag
+"""
+
+RELATED_LABELS_SQL = _BASE + """
+, sets AS (
+  SELECT DISTINCT tag, item_id FROM pairs WHERE item_id IS NOT NULL AND tag IN (SELECT tag FROM retained)
+), sizes AS (SELECT tag, count(*) AS size FROM sets GROUP BY tag)
+, shared AS (
+  SELECT a.tag, b.tag AS related_tag, count(*) AS shared
+  FROM sets a JOIN sets b ON a.item_id = b.item_id AND a.tag <> b.tag GROUP BY ALL
+), alike AS (
+  SELECT s.tag, related_tag, shared, shared / (x.size + y.size - shared) AS similarity
+  FROM shared s JOIN sizes x ON x.tag = s.tag JOIN sizes y ON y.tag = related_tag
+)
+SELECT tag, (row_number() OVER (PARTITION BY tag ORDER BY similarity DESC, related_tag))::INTEGER AS rank,
+       related_tag, shared::BIGINT AS shared, similarity
+FROM alike QUALIFY rank <= 10
+"""
+
+SAME_NAME_KEYWORDS_SQL = _BASE + r"""
+, named AS (
+  SELECT tag, trim(regexp_replace(lower(strip_accents(name)), '\s+', ' ', 'g')) AS plain FROM keywords
+)
+SELECT min(n.tag) AS tag, list(n.tag ORDER BY n.tag) AS tags, coalesce(sum(c.count), 0)::BIGINT AS count,
+       count(r.tag)::BIGINT AS retained, count(r.tag) = 0 AND coalesce(sum(c.count), 0) > 300 AS gained
+FROM named n LEFT JOIN counts c ON c.tag = n.tag LEFT JOIN retained r ON r.tag = n.tag
+WHERE plain <> '' GROUP BY plain HAVING count(*) > 1
+"""

@@ -55,20 +55,21 @@ def run_evaluation_job(
     excluded: Iterable = (),
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Read evaluation documents, score one checkpoint (or every checkpoint when
-    ``run_id`` and ``step`` are both None) and write the metrics as Parquet.
+    """Read evaluation documents, score them and write the metrics as Parquet.
 
-    Returns the metrics as written.
+    With ``run_id`` and ``step`` one checkpoint is scored. Without them every checkpoint
+    is, overall (label ``all``) and label by label. The metrics replace those that an
+    earlier run wrote to ``output_path``. Returns the metrics as written.
     """
     from tagset.sources.documents import read_evaluations
 
     docs = read_evaluations(spark, source, fmt)
     if run_id is None and step is None:
-        result = metrics_by_checkpoint_of(docs, k, excluded)
+        result = MT.metrics_with_labels(P.score_documents(docs, k, excluded))
     else:
         result = evaluate_checkpoint(docs, run_id, step, k, excluded)
-    result.write.mode("errorifexists").parquet(output_path)
-    return spark.read.parquet(output_path)
+    result.write.mode("overwrite").parquet(output_path)
+    return spark.read.schema(result.schema).parquet(output_path)
 
 
 def metrics_by_checkpoint_of(evaluations: DataFrame, k: int | None = K, excluded: Iterable = ()) -> DataFrame:
@@ -245,6 +246,11 @@ def per_label_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return MT.best_threshold_per_label(P.prepare(docs))
 
 
+def mean_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average precision of each label's ranking of the images, averaged per checkpoint."""
+    return MT.mean_average_precision(P.prepare(_evaluations(spark, data_dir)))
+
+
 def smallest_k_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per checkpoint, the smallest cut-off whose mean recall reaches 0.9."""
     return MT.recall_curve_target(P.prepare(_evaluations(spark, data_dir)), RECALL_TARGET)

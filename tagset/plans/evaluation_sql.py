@@ -281,3 +281,52 @@ JOIN (SELECT a.eval_id, min(b.created_at) AS m FROM evaluations a
   ON m.eval_id = d.eval_id
 WHERE d.created_at > m.m
 """
+
+MEAN_AVERAGE_PRECISION_SQL = _scored("all") + """
+, examples AS (SELECT * FROM measured WHERE is_example)
+, truths AS (
+  SELECT run_id, step, label, count(*) AS positives
+  FROM (SELECT run_id, step, unnest(list_distinct(truth_clean)) AS label FROM examples)
+  GROUP BY ALL
+), scores AS (
+  SELECT run_id, step, truth_clean, unnest(entries, recursive := true) FROM examples
+), distinct_scores AS (
+  SELECT run_id, step, label, score, count(*) AS n,
+         count(*) FILTER (WHERE list_contains(truth_clean, label)) AS pos
+  FROM scores GROUP BY ALL
+), curve AS (
+  SELECT run_id, step, label, pos,
+         sum(pos) OVER w / sum(n) OVER w AS precision
+  FROM distinct_scores WINDOW w AS (PARTITION BY run_id, step, label ORDER BY score DESC)
+), averages AS (
+  SELECT t.run_id, t.step, t.label, coalesce(sum(c.pos * c.precision), 0) / any_value(positives) AS ap
+  FROM truths t LEFT JOIN curve c ON c.run_id = t.run_id AND c.step = t.step AND c.label = t.label
+  GROUP BY ALL
+)
+SELECT run_id, step,
+       (SELECT count(*) FROM examples e WHERE e.run_id = a.run_id AND e.step = a.step)::BIGINT AS examples,
+       count(*)::BIGINT AS labels, avg(ap) AS mean_average_precision
+FROM averages a GROUP BY run_id, step
+"""
+
+#: One row for each checkpoint and one for each of its labels.
+METRICS_WITH_LABELS_SQL = _scored() + f"""
+, overall AS (SELECT run_id, step, {_MEANS} FROM measured GROUP BY run_id, step)
+, labels AS (
+  SELECT run_id, step, unnest(list_distinct(list_concat(preds, truth_clean))) AS label, preds, truth_clean
+  FROM measured WHERE is_example
+), counts AS (
+  SELECT run_id, step, label,
+         count(*) FILTER (WHERE list_contains(preds, label) AND list_contains(truth_clean, label)) AS tp,
+         count(*) FILTER (WHERE NOT list_contains(truth_clean, label)) AS fp,
+         count(*) FILTER (WHERE NOT list_contains(preds, label)) AS fn
+  FROM labels GROUP BY ALL
+)
+SELECT run_id, step, 'all' AS label, examples, precision, recall, f1, accuracy FROM overall
+UNION ALL
+SELECT c.run_id, c.step, label::VARCHAR, examples,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) END, (examples - fp - fn) / examples
+FROM counts c JOIN overall o ON o.run_id = c.run_id AND o.step = c.step
+"""

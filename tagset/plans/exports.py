@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from tagset.functions.tags import is_label_token, tokens
 from tagset.operators import tags as T
 from tagset.operators import validation as V
-from tagset.operators.indexing import broadcast_if_small
-from tagset.plans.catalogue import THRESHOLD, Catalogue
+from tagset.operators.indexing import is_small, likely_members
+from tagset.operators.versions import Versions
+from tagset.plans.catalogue import THRESHOLD, URL_PREFIX, Catalogue, run_training_set_job
 from tagset.session import checkpointed, scratch_path
 from tagset.sources import tsv
 from tagset.sources import tfrecord
+from tagset.sources.tables import ITEM_META, TAG_TOP_ITEMS
 
 
 
@@ -76,8 +78,9 @@ def training_records(manifest: DataFrame, image_files: DataFrame) -> DataFrame:
 
     A file belongs to X when its name is 'X.jpg' in any letter case; of several,
     the latest (then the greatest path) wins. The winner is chosen from the listing
-    alone; only then are contents read, and a short list of winners goes to the files
-    instead of the files' bytes to the list.
+    alone; only then are contents read. A short list of winners goes to the files, so no
+    bytes move; of a long one a filter goes there, so that hardly any bytes but the
+    winners' are shuffled.
     """
     files = image_files.where(F.col("length") > 0)
     listing = (
@@ -95,7 +98,12 @@ def training_records(manifest: DataFrame, image_files: DataFrame) -> DataFrame:
                 F.col("w.modification_time").alias("_time"), "w.copies")
     )
     same = (F.col("path") == F.col("_path")) & F.col("modification_time").eqNullSafe(F.col("_time"))
-    records = files.select("path", "modification_time", "content").join(broadcast_if_small(winners), same)
+    contents = files.select("path", "modification_time", "content")
+    if is_small(winners):
+        records = contents.join(F.broadcast(winners), same)
+    else:
+        wanted = winners.select(F.col("_path").alias("path"))
+        records = likely_members(contents, ["path"], wanted).join(winners, same)
     if not winners.where("copies > 1").isEmpty():  # a file listed twice gives one record
         records = records.dropDuplicates(["item_id"])
     return records.select("item_id", tokens(F.col("tags")).alias("tags"), "content")
@@ -119,6 +127,52 @@ def read_tfrecords(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("tfrecord").load(path)
 
 
+def replace_tfrecords(records: DataFrame, path: str, shards: int | None = None) -> str:
+    """Write records as the new version under ``path`` and return its folder.
+
+    The shards of an earlier run stay in their folder and count until all new ones are
+    written; :func:`latest_tfrecords` reads the newest complete version.
+    """
+    versions = Versions(records.sparkSession, path)
+    folder = versions.new()
+    export_tfrecords(records, folder, shards)
+    versions.complete(folder)
+    return folder
+
+
+def latest_tfrecords(spark: SparkSession, path: str) -> DataFrame:
+    return read_tfrecords(spark, Versions(spark, path).latest())
+
+
+def run_whole_training_set_job(
+    spark: SparkSession,
+    item_meta_path: str,
+    tag_top_items_path: str,
+    image_files: DataFrame,
+    tag_counts_path: str,
+    vocabulary_path: str,
+    label_map_path: str,
+    manifest_path: str,
+    records_path: str,
+    url_prefix: str = URL_PREFIX,
+    threshold: int = THRESHOLD,
+    shards: int | None = None,
+) -> DataFrame:
+    """From tab-separated exports to training records; returns the records as written.
+
+    The exports have no header; their columns are those of the metadata and top-list
+    tables. Each output replaces that of an earlier run to the same path.
+    """
+    manifest = run_training_set_job(
+        spark,
+        tsv.read_tsv_schema(spark, item_meta_path, ITEM_META),
+        tsv.read_tsv_schema(spark, tag_top_items_path, TAG_TOP_ITEMS),
+        tag_counts_path, vocabulary_path, label_map_path, manifest_path, url_prefix, threshold,
+    )
+    replace_tfrecords(training_records(manifest, image_files), records_path, shards)
+    return latest_tfrecords(spark, records_path)
+
+
 # ---- named queries -------------------------------------------------------------
 
 def label_map_export(spark: SparkSession, data_dir: str) -> DataFrame:

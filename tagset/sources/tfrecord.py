@@ -297,6 +297,8 @@ class TFRecordReader(DataSourceReader):
 
     def read(self, partition):
         """Stream one shard and yield Arrow record batches of up to BATCH rows."""
+        if partition is None:  # Spark still asks once where there is no shard
+            return
         import pyarrow as pa
 
         schema = pa.schema(

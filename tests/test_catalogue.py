@@ -102,6 +102,7 @@ def test_regroup_keeps_source_order_and_repeats(spark):
 
 
 CATALOGUE_QUERIES = [
+    "keyword_family_counts", "related_labels", "same_name_keywords",
     "item_tag_pairs", "tag_counts", "tag_item_counts", "build_vocabulary",
     "build_vocabulary_by_images", "vocabulary_size", "vocabulary_threshold_sweep", "top_tags",
     "item_vocabulary_coverage", "repeated_item_ids", "clean_item_tags", "top_list_pairs",
@@ -227,3 +228,29 @@ def test_tag_lists_are_split_after_the_last_shuffle(small):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         before_join = plan[: plan.index("Generate posexplode")]
         assert "Exchange hashpartitioning" not in before_join
+
+
+def test_families_follow_cycles_and_missing_parents(spark):
+    from tagset.operators import keywords as KW
+
+    parents = {"a": "b", "b": "c", "c": "a", "d": "a", "e": "gone", "f": "e", "g": None, "s": "s"}
+    chain = {f"n{i}": f"n{i + 1}" for i in range(20)} | {"n20": None}
+    keywords = spark.createDataFrame([*(parents | chain).items()], "tag string, parent_tag string")
+    pairs = [("1", "a"), ("1", "d"), ("2", "d"), ("3", "f"), (None, "f"), ("4", "n0"), ("5", "n7"), ("6", "gone")]
+    pairs = spark.createDataFrame(pairs, "item_id string, tag string")
+    found = {r.tag: (r.narrower, r.images, r.family_images) for r in KW.family_counts(pairs, keywords).collect()}
+    assert found.keys() == (parents | chain).keys()
+    assert [found[t] for t in "abcdefgs"] == [
+        (3, 1, 2), (3, 0, 2), (3, 0, 2), (0, 2, 2), (1, 0, 1), (0, 1, 1), (0, 0, 0), (0, 0, 0),
+    ]
+    assert found["n20"] == (20, 0, 2) and found["n6"] == (6, 0, 1)
+
+
+def test_names_match_without_accents_case_and_spacing(spark):
+    from tagset.operators import keywords as KW
+
+    rows = [("3", " Caf\u00e9  Noir"), ("20", "cafe\u0301\tnoir "), ("1", "CAFE NOIR"), ("4", "cafe"), ("5", " "), ("6", "\u0301")]
+    keywords = spark.createDataFrame(rows, "tag string, name string")
+    counts = spark.createDataFrame([("3", 2), ("20", 2), ("4", 9)], "tag string, count long")
+    found = KW.same_names(keywords, counts, counts.where("count > 3"), 3).collect()
+    assert list(map(tuple, found)) == [("1", ["1", "20", "3"], 4, 0, True)]

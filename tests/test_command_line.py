@@ -18,7 +18,7 @@ def test_tab_separated_catalogue_becomes_training_records(spark, tmp_path):
     main(["training-set", "--data", str(data), "--format", "tsv", "--out", str(out),
           "--threshold", "1", "--images", str(images), "--shards", "2"])
     # Keyword 9 occurs once and is dropped, and with it image 4, which only 9 lists.
-    assert sorted(rows_of_spark(exports.read_tfrecords(spark, str(out / "records")))) == [
+    assert sorted(rows_of_spark(exports.latest_tfrecords(spark, str(out / "records")))) == [
         ("1", ("7", "8"), b"1"), ("2", ("7",), b"2"), ("3", ("8",), b"3"),
     ]
 

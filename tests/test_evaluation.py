@@ -180,6 +180,7 @@ def test_evaluation_job_from_json_documents(spark, sf001, tmp_path):
     want = evaluation.evaluate_checkpoint(ev, run_id, step).first()
     assert one.asDict() == want.asDict()
     every = evaluation.run_evaluation_job(spark, src, str(tmp_path / "all"), fmt="json")
+    every = every.where("label = 'all'")
     assert every.count() == ev.select("run_id", "step").distinct().count()
 
 

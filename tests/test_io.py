@@ -4,6 +4,7 @@ TFRecord shards."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagset.plans import exports
 from tagset.sources import documents, tfrecord, tsv
@@ -141,3 +142,50 @@ def test_tfrecord_shard_count_is_chosen(spark, tmp_path):
     exports.export_tfrecords(df, out, shards=5)
     assert len([f for f in os.listdir(out) if f.endswith(".tfrecord")]) == 5
     assert exports.read_tfrecords(spark, out).count() == 40
+
+
+def test_whole_training_set_job_replaces_its_outputs(spark, odd, tmp_path):
+    from tagset.operators.versions import Versions
+    from tagset.plans import exports_sql
+    from tagset.sources.tables import read_table
+    from tests.support import assert_same_rows
+
+    for name in ("image_meta", "keyword_top_images"):
+        tsv.write_tsv(read_table(spark, odd, name), str(tmp_path / name), header=False)
+    names = "image_meta", "keyword_top_images", "counts", "vocabulary", "labels", "manifest", "records"
+    meta, lists, *outputs = (str(tmp_path / name) for name in names)
+    images = read_table(spark, odd, "image_files")
+    first = exports.run_whole_training_set_job(spark, meta, lists, images, *outputs)
+    assert_same_rows(first, exports_sql.TRAINING_RECORDS_EXPORT_SQL, odd)
+    old = sorted(rows_of_spark(first))
+
+    # A second run that stops while its shards are written leaves the old ones in charge.
+    broken = images.withColumn("content", F.raise_error(F.lit("stopped")).cast("binary"))
+    with pytest.raises(Exception, match="stopped"):
+        exports.run_whole_training_set_job(spark, meta, lists, broken, *outputs)
+    assert sorted(rows_of_spark(exports.latest_tfrecords(spark, outputs[-1]))) == old
+
+    again = exports.run_whole_training_set_job(spark, meta, lists, images, *outputs)
+    assert sorted(rows_of_spark(again)) == old
+    assert Versions(spark, outputs[-1]).number() > 1
+
+
+def test_long_manifests_filter_files_before_their_bytes_move(spark, monkeypatch):
+    from tagset.operators import indexing
+    from tests.support import plan_text
+
+    names = [f"file:/img/{n}.jpg" for n in range(3000)]
+    files = spark.createDataFrame(
+        [(name, None, 1, b"x") for name in names],
+        "path string, modification_time timestamp, length long, content binary",
+    )
+    manifest = spark.createDataFrame([(str(n), "a") for n in range(0, 3000, 10)], "item_id string, tags string")
+    wanted = files.where(F.xxhash64("path") % 2 == 0).select("path")
+    kept = indexing.likely_members(files, ["path"], wanted)
+    assert wanted.exceptAll(kept.select("path")).isEmpty()
+    assert kept.count() - wanted.count() < 0.12 * (3000 - wanted.count())
+    assert "Exchange hashpartitioning(path" not in plan_text(kept)
+
+    monkeypatch.setattr(indexing, "BROADCAST_MAX_BYTES", 0)
+    found = exports.training_records(manifest, files)
+    assert sorted(int(r.item_id) for r in found.collect()) == [*range(0, 3000, 10)]

@@ -1,8 +1,8 @@
 """Identify languages with interpolated Kneser-Ney models of characters.
 
 Each language has a model of runs of up to four characters. All models share one sorted
-array of hashed runs for each length, with the log-probabilities of every language beside
-it, so one search serves all languages. A text gets the language whose model has the
+array of hashed runs for each length, so one search serves all languages; beside a run
+stand only the languages that have it. A text gets the language whose model has the
 lowest cross-entropy per character. The score and the limit above which a prediction is
 called unreliable are calibrated on texts that the models were not built from.
 
@@ -19,14 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagset.llm.arrays import ranges
 from tagset.llm.storage import broadcast_if_short, stored
 
 ORDER = 4
-#: Texts to learn from for each language, about, and the longest in bytes that is sampled.
+#: Texts to learn from for each language, about, and for all languages together: with many
+#: languages each one gets an equal, smaller share. So many characters of a text are read.
 SAMPLED_TEXTS = 600
-LONGEST_SAMPLED = 1 << 15
-#: Only so many languages, the most frequent ones, are learned.
-MOST_LANGUAGES = 200
+SAMPLED_IN_ALL = 30_000
+LONGEST_SAMPLED = 1 << 13
 UNKNOWN = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _PADDING = " " * (ORDER - 1)
@@ -57,72 +58,82 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, table[at] == values
 
 
+def _language_model(text: str, unseen: float) -> tuple[float, list[tuple[np.ndarray, ...]]]:
+    """What an unknown character adds to a text's log-probability, and for each length the
+    runs with their ``gain`` and ``weight``.
+
+    A run's gain is what its probability exceeds that of backing off to its ending; its
+    weight is what backing off after it costs. So the log-probability of a text is the sum
+    of these over all its runs that the language has.
+    """
+    # The end also stands before the beginning, so that every character has a context.
+    runs = _runs(text[-ORDER:] + text)
+    tables, start = [], 0.0
+    for length in range(1, ORDER + 1):
+        ends = runs[length - 1][ORDER:]
+        if length == ORDER:
+            seen, first, counts = np.unique(ends, return_index=True, return_counts=True)
+        else:  # in how many ways the run is continued to the left
+            longer = np.unique(runs[length][ORDER:], return_index=True)[1]
+            seen, first, counts = np.unique(ends[longer], return_index=True, return_counts=True)
+            first = longer[first]
+        once, twice = (counts == 1).sum(), (counts == 2).sum()
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        if length == 1:
+            before, shorter = np.zeros(len(seen), int), unseen
+        else:
+            known, values = tables[-1][0], tables[-1][3]
+            before = np.searchsorted(known, runs[length - 2][ORDER - 1 : -1][first])
+            shorter = values[np.searchsorted(known, runs[length - 2][ORDER:][first])]
+        total, kinds = np.bincount(before, counts), np.bincount(before)
+        weights = np.zeros(1 if length == 1 else len(known))
+        found = np.flatnonzero(kinds)
+        weights[found] = np.log(discount * kinds[found] / total[found])
+        back_off = shorter + weights[before]
+        value = np.log((counts - discount) / total[before] + np.exp(back_off))
+        if length == 1:
+            start = unseen + weights[0]
+        else:
+            tables[-1] = known, tables[-1][1], weights, values
+        tables.append((seen, value - back_off, np.zeros(len(seen)), value))
+    return start, [table[:3] for table in tables]
+
+
 class LanguageModels:
-    """Log-probabilities of all languages over shared sorted arrays of hashed runs."""
+    """Gains and weights of all languages over shared sorted arrays of hashed runs."""
 
     def __init__(self, texts: dict[str, list[str]]):
         self.languages = sorted(texts)
-        joined = [_runs("".join(map(_plain, texts[name]))) for name in self.languages]
-        #: For each length: the sorted hashes, log-probabilities by language, and the log
-        #: of the weight that a language gives to shorter runs after this one.
-        self.runs, self.known, self.backoff = [], [], []
-        characters = len(np.unique(np.concatenate([runs[0] for runs in joined]))) + 1
-        self.unseen = float(-np.log(characters))
-        for length in range(1, ORDER + 1):
-            self._add_length(length, joined)
-
-    def _add_length(self, length: int, joined: list[list[np.ndarray]]) -> None:
-        # Drop ends that would reach back before the first character.
-        ends = [runs[length - 1][ORDER:] for runs in joined]
-        contexts = [runs[max(length - 2, 0)][ORDER - 1 : -1] for runs in joined]
-        endings = [runs[max(length - 2, 0)][ORDER:] for runs in joined]
-        table, first = np.unique(np.concatenate(ends), return_index=True)
-        context, ending = (np.concatenate(x)[first] for x in (contexts, endings))
-        shape = len(table), len(joined)
-        if length == 1:
-            before = np.zeros(len(table), int)
-            lower = np.full(shape, self.unseen)
-            weights = np.zeros((1, len(joined)))
-        else:
-            before = _find(self.runs[-1], context)[0]
-            lower = self.known[-1][_find(self.runs[-1], ending)[0]]
-            weights = np.zeros((len(self.runs[-1]), len(joined)))
-        share = np.zeros(shape)
-        for language, runs in enumerate(joined):
-            if length == ORDER:
-                seen, counts = np.unique(runs[length - 1][ORDER:], return_counts=True)
-            else:  # in how many ways the run is continued to the left
-                longer, at = np.unique(runs[length][ORDER:], return_index=True)
-                seen, counts = np.unique(runs[length - 1][ORDER:][at], return_counts=True)
-            once, twice = (counts == 1).sum(), (counts == 2).sum()
-            discount = once / (once + 2 * twice) if once and twice else 0.5
-            place = _find(table, seen)[0]
-            total = np.bincount(before[place], counts, len(weights))
-            kinds = np.bincount(before[place], minlength=len(weights))
-            found = total > 0
-            weights[found, language] = np.log(discount * kinds[found] / total[found])
-            share[place, language] = (counts - discount) / total[before[place]]
-        self.runs.append(table)
-        self.known.append(np.log(share + np.exp(lower + weights[before])))
-        self.backoff.append(weights)
+        joined = ["".join(map(_plain, texts[name])) for name in self.languages]
+        unseen = float(-np.log(len(set().union(*joined)) + 1))
+        models = [_language_model(text, unseen) for text in joined]
+        self.start = np.array([start for start, _ in models])
+        #: For each length: the hashes, where the entries of each begin, and for every entry
+        #: its language, gain and weight.
+        self.runs = []
+        for tables in zip(*(tables for _, tables in models)):
+            hashes, gains, weights = (np.concatenate(column) for column in zip(*tables))
+            languages = np.repeat(np.arange(len(tables)), [len(table[0]) for table in tables])
+            order = np.argsort(hashes, kind="stable")
+            known, begins = np.unique(hashes[order], return_index=True)
+            begins = np.append(begins, len(order))
+            columns = languages, gains, weights, gains + weights
+            self.runs.append((known, begins, *(column[order] for column in columns)))
 
     def _sum(self, text: str) -> np.ndarray:
         """Summed log-probabilities of the characters after the padding."""
-        runs = _runs(text)
-        left = np.arange(ORDER - 1, len(text))
-        total = np.zeros(len(self.languages))
-        for length in range(ORDER, 0, -1):
-            at, found = _find(self.runs[length - 1], runs[length - 1][left])
-            total += self._rows(self.known[length - 1], at[found])
-            left = left[~found]
-            if length > 1:
-                at, found = _find(self.runs[length - 2], runs[length - 2][left - 1])
-                total += self._rows(self.backoff[length - 1], at[found])
-        return total + len(left) * (self.unseen + self.backoff[0][0])
-
-    @staticmethod
-    def _rows(table: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return np.array([column[at].sum() for column in table.T])
+        total = (len(text) - ORDER + 1) * self.start
+        for (known, begins, language, gain, weight, both), runs in zip(self.runs, _runs(text)):
+            at, found = _find(known, runs[ORDER - 2 :])
+            places = at[found]
+            entries = ranges(begins[places], begins[places + 1])
+            total += np.bincount(language[entries], both[entries], len(total))
+            # The character before the first only gives its weight, the last one its gain.
+            for edge, superfluous in ((0, gain), (-1, weight)):
+                if found[edge]:
+                    entries = slice(begins[at[edge]], begins[at[edge] + 1])
+                    total[language[entries]] -= superfluous[entries]
+        return total
 
     def cross_entropies(self, text: str) -> np.ndarray:
         """For each language the mean negative log-probability of a character."""
@@ -138,9 +149,6 @@ class LanguageIdentifier:
 
     def __init__(self, texts: dict[str, list[str]]):
         self.models = LanguageModels({name: t[::2] for name, t in texts.items()})
-        for part in ("known", "backoff"):
-            tables = [np.asfortranarray(x, np.float32) for x in getattr(self.models, part)]
-            setattr(self.models, part, tables)
         held = [(i, t) for i, name in enumerate(self.models.languages) for t in texts[name][1::2]]
         self._sharpness, self._limit = 10.0, np.inf
         if held:
@@ -172,19 +180,24 @@ class LanguageIdentifier:
 def fit_identifier(documents: DataFrame) -> LanguageIdentifier | None:
     """Learn the languages in ``lang`` from the texts of ``documents``.
 
-    Each language gives about ``SAMPLED_TEXTS`` texts, chosen by a hash of text and id.
-    Rows without text or language teach nothing; without any other row there is no result.
+    Each language gives about ``SAMPLED_TEXTS`` texts, chosen by a hash of text and id, or
+    its share of ``SAMPLED_IN_ALL``, but at least one. Rows without text or language teach
+    nothing; without any other row there is no result.
     """
     usable = documents.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
-    usable = usable.where("lang is not null and octet_length(text) between 1 and %d" % LONGEST_SAMPLED)
-    sizes = usable.groupBy(F.col("lang").alias("name")).agg(F.count("*").alias("texts"))
-    sizes = stored(sizes.orderBy(F.desc("texts"), "name").limit(MOST_LANGUAGES), "languages")
+    usable = usable.where("lang is not null and text <> ''")
     draw = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30))
+    sizes = usable.groupBy(F.col("lang").alias("name")).agg(
+        F.count("*").alias("texts"), F.min(draw).alias("least")
+    )
+    sizes = stored(sizes, "languages")
+    each = min(SAMPLED_TEXTS, max(1, SAMPLED_IN_ALL // max(1, sizes.count())))
     sample = usable.join(broadcast_if_short(sizes), usable.lang == sizes.name).where(
-        draw * sizes.texts < F.lit(SAMPLED_TEXTS << 30)
+        (draw * sizes.texts < F.lit(each << 30)) | (draw == sizes.least)
     )
+    sample = sample.select("lang", F.substring("text", 1, LONGEST_SAMPLED).alias("text"), draw.alias("draw"))
     texts: dict[str, list[str]] = {}
-    for row in sample.select("lang", "text", draw.alias("draw")).orderBy("draw", "text").collect():
+    for row in sample.orderBy("draw", "text").collect():
         if any(map(str.isalpha, row.text)):
             texts.setdefault(row.lang, []).append(row.text)
     return LanguageIdentifier(texts) if texts else None

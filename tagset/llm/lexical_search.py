@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagset.llm.arrays import ranges
 from tagset.llm.storage import stored
 
 TOP = 20
@@ -157,7 +158,7 @@ class _Block:
         present = self._terms[at] == terms
         at, repeats = at[present], repeats[present]
         first, last = self._first_run[at], self._first_run[at + 1]
-        runs, repeats = _ranges(first, last), np.repeat(repeats, last - first)
+        runs, repeats = ranges(first, last), np.repeat(repeats, last - first)
         bounds = np.zeros(self._strata, np.int64)
         np.add.at(bounds, self._run_stratum[runs], self._run_bound[runs] * repeats)
 
@@ -168,7 +169,7 @@ class _Block:
         while begin < self._strata and bounds[order[begin]] >= least:
             visited = (turn >= begin) & (turn < begin + count)
             start, end = self._run_start[runs[visited]], self._run_end[runs[visited]]
-            postings = _ranges(start, end)
+            postings = ranges(start, end)
             gained = self._scores[postings] * np.repeat(repeats[visited], end - start)
             np.add.at(scores, self._places[postings], gained)
             if len(scores) > top:
@@ -180,12 +181,6 @@ class _Block:
         return places, scores[places]
 
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All numbers from each start up to its end, one range after the other."""
-    sizes = ends - starts
-    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-
-
 def _search_part(documents: DataFrame, wanted: list[Row], top: int) -> DataFrame:
     """The lists of a bounded number of search texts."""
     spark = documents.sparkSession

@@ -3,9 +3,9 @@
 Values are found by their pattern and kept only if they are valid: check digits of payment
 cards and bank accounts, parts of IP addresses, dates of the calendar. What is left is a
 number within the format, and a keyed Feistel permutation maps it to another one. Equal
-values get equal pseudonyms in every document, however they are spaced, different values
-get different ones, and who holds the key can turn them back. Only where a pseudonym and the
-groups beside it would be read as another value does the value get its next pseudonym.
+values get equal pseudonyms in every document, whatever stands beside them and however they
+are spaced, and different values get different ones. Who holds the key and the places of the
+pseudonyms can turn them back.
 
 The permutation works on a power of two; results outside the format are permuted again
 until they are valid, which keeps the mapping one to one.
@@ -28,6 +28,7 @@ from hashlib import shake_256
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ROUNDS = 8
 #: Environment variable with the key; without it each run draws its own.
@@ -128,41 +129,44 @@ class AddressKind(Kind):
         return ".".join(map(str, value.to_bytes(4)))
 
 
-def _date_parts(text: str) -> tuple[int, int, int, bool]:
-    """Year, month and day, and whether the month stands before the day in ``01/31/2000``."""
+def _date_parts(text: str, month_first: bool = False) -> tuple[int, int, int]:
+    """Year, month and day; ``month_first`` reads ``01/02/2000`` as the second of January."""
     first, second, third = map(int, re.split("[-/.]", text))
     if text[4] in "-/.":
-        return first, second, third, False
-    month_first = second > 12
-    return (third, first, second, True) if month_first else (third, second, first, False)
+        return first, second, third
+    return (third, first, second) if month_first else (third, second, first)
 
 
-def _is_date(text: str) -> bool:
-    year, month, day, _ = _date_parts(text)
+def _is_date(text: str, month_first: bool = False) -> bool:
+    year, month, day = _date_parts(text, month_first)
     return year > 0 and 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]
 
 
+def _is_any_date(text: str) -> bool:
+    return _is_date(text) or _is_date(text, month_first=True)
+
+
+@dataclass(frozen=True)
 class DateKind(Kind):
     """Dates, numbered by the days of their century."""
 
+    month_first: bool = False
+
     def number(self, text: str) -> tuple[int, int]:
-        year, month, day, _ = _date_parts(text)
+        year, month, day = _date_parts(text, self.month_first)
         start = date(max(year // 100 * 100, 1), 1, 1)
         end = date(min(year // 100 * 100 + 99, 9999), 12, 31)
         return (date(year, month, day) - start).days, (end - start).days + 1
 
     def written(self, value: int, like: str) -> str:
-        year, *_, month_first = _date_parts(like)
+        year = _date_parts(like, self.month_first)[0]
         day = date(max(year // 100 * 100, 1), 1, 1) + timedelta(value)
         separator = re.search("[-/.]", like).group()
         parts = [f"{day.year:04d}", f"{day.month:02d}", f"{day.day:02d}"]
         if like[4] not in "-/.":
-            parts = [parts[1], parts[2], parts[0]] if month_first else parts[::-1]
+            parts = [parts[1], parts[2], parts[0]] if self.month_first else parts[::-1]
         return separator.join(parts)
 
-    def same_reading(self, text: str, like: str) -> bool:
-        return _date_parts(text)[3] == _date_parts(like)[3]
-
 
 _START, _END = r"(?<![0-9A-Za-z])", r"(?![0-9A-Za-z])"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -179,6 +183,10 @@ ACCOUNT = Kind(
     kept=re.compile("...."),
     repaired=_with_account_check,
 )
+#: Country calling codes: those of one and two digits, and all others of three.
+_COUNTRY = re.compile(
+    r"\+(?:1|7|20|27|3[0-4]|36|39|4[01]|4[3-9]|5[1-8]|6[0-6]|8[1246]|9[0-5]|98|[0-9]{3}|)"
+)
 #: Kinds made of digits; an earlier one goes first where they overlap.
 NUMBERS = (
     Kind(
@@ -202,17 +210,17 @@ NUMBERS = (
         re.compile(
             _START + r"(?:[0-9]{4}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2[0-9]{4})(?![0-9])"
         ),
-        _is_date,
+        _is_any_date,
     ),
     Kind("social", re.compile(_START + "[0-9]{3}-[0-9]{2}-[0-9]{4}" + _END), _is_social_number),
     Kind(
         "phone",
         re.compile(
             r"(?<![0-9A-Za-z+])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?"
-            r"(?:[0-9]{6,14}|[0-9]{2,5}(?:[ .-][0-9]{2,5}){1,4})" + _END
+            r"(?:[0-9]{6,14}|[0-9]{2,5}(?:[ .-][0-9]{2,8}){1,4})" + _END
         ),
         _is_phone,
-        kept=re.compile(r"\+[0-9]{1,3}(?=[^0-9])|\+"),
+        kept=_COUNTRY,
     ),
     Kind(
         "phone",
@@ -220,7 +228,9 @@ NUMBERS = (
         _is_phone,
     ),
 )
-KINDS = (EMAIL, ACCOUNT, *NUMBERS)
+DATE = next(kind for kind in NUMBERS if kind.name == "date")
+MONTH_FIRST = DateKind("date", DATE.pattern, _is_any_date, month_first=True)
+KINDS = (EMAIL, ACCOUNT, *NUMBERS, MONTH_FIRST)
 KIND_NAMES = tuple(dict.fromkeys(kind.name for kind in KINDS))
 
 #: Stretches that can hold a value made of digits, so that most text is passed over quickly.
@@ -228,8 +238,9 @@ _NUMERIC = re.compile(r"[+(]?[0-9][0-9 ()/.\-]{5,}[0-9]")
 
 
 _GAP = re.compile("[^0-9A-Za-z]+")
-#: Characters on each side of a value that can change how it is read.
-_AROUND = 200
+#: Longer values are permuted in slices of this length, so that the work grows with them.
+SLICE = 256
+_SLICE_KIND = Kind("slice", re.compile(""), lambda text: True)
 
 
 def permuted(value: int, size: int, key: bytes, tweak: str, back: bool = False) -> int:
@@ -241,30 +252,26 @@ def permuted(value: int, size: int, key: bytes, tweak: str, back: bool = False)
     for number in range(ROUNDS):
         if back:
             number, left, right = ROUNDS - 1 - number, right, left
-        head = b"%d:%b:%d:%b:%d:" % (len(key), key, number, tweak.encode(), size)
+        head = b"%d:%b:%d:%b:%x:" % (len(key), key, number, tweak.encode(), size)
         mixed = left ^ int.from_bytes(shake_256(head + right.to_bytes(width)).digest(width)) & mask
         left, right = (mixed, right) if back else (right, mixed)
     return left << half | right
 
 
-def pseudonym(
-    kind: Kind,
-    text: str,
-    key: bytes,
-    back: bool = False,
-    fits: Callable[[str], bool] = lambda result: True,
-) -> str:
-    """The valid value of the same format that stands for ``text``, or the one behind it.
-
-    Results that do not fit are passed over; ``text`` itself has to fit.
-    """
+def pseudonym(kind: Kind, text: str, key: bytes, back: bool = False, tweak: str = "") -> str:
+    """The valid value of the same format that stands for ``text``, or the one behind it."""
+    if len(text) > SLICE:  # only e-mail addresses can be so long
+        end = len(text) - kind.tail(text)
+        starts = range(0, end, SLICE)
+        parts = (text[start : min(start + SLICE, end)] for start in starts)
+        slices = zip(parts, starts)
+        return "".join(pseudonym(_SLICE_KIND, p, key, back, str(at)) for p, at in slices) + text[end:]
     value, size = kind.number(text)
     while True:
-        value = permuted(value, size, key, kind.name, back)
+        value = permuted(value, size, key, kind.name + tweak, back)
         if value < size:
             result = kind.written(value, text)
-            same = not isinstance(kind, DateKind) or kind.same_reading(result, text)
-            if same and kind.valid(result) and fits(result):
+            if kind.valid(result):
                 return result
 
 
@@ -311,47 +318,76 @@ def find_values(text: str) -> list[tuple[int, int, Kind]]:
     return chosen
 
 
-def _reading(before: str, value: str, after: str) -> list[tuple]:
-    """The values read in and around ``value``, with places counted from its two ends."""
-    start, end = len(before), len(before) + len(value)
-    place = lambda at: (0, at - start) if at <= start else (1, at - end)
-    return [(place(a), place(b), kind.name) for a, b, kind in find_values(before + value + after)]
+def _replaced(text: str, key: bytes) -> tuple[str, list[tuple[int, int, int]]]:
+    """The text with pseudonyms, and start, end and kind (its place in KINDS) of each."""
+    pieces, places, done, size = [], [], 0, 0
+    for start, end, kind in find_values(text):
+        if kind is DATE and not _is_date(text[start:end]):
+            kind = MONTH_FIRST
+        result = pseudonym(kind, text[start:end], key)
+        pieces += [text[done:start], result]
+        size += start - done + len(result)
+        places.append((size - len(result), size, KINDS.index(kind)))
+        done = end
+    return "".join([*pieces, text[done:]]), places
 
 
-def _replaced(text: str, key: bytes, back: bool) -> tuple[str, list[str]]:
-    values = find_values(text)
-    pieces, near, done = [], "", len(text) if back else 0
-    # Values are restored from the last to the first, so that each one has the same
-    # surroundings as when it was replaced.
-    for start, end, kind in reversed(values) if back else values:
-        gap = text[end:done] if back else text[done:start]
-        if back:
-            before, after = text[max(start - _AROUND, 0) : start], (gap + near)[:_AROUND]
-        else:
-            before, after = (near + gap)[-_AROUND:], text[end : end + _AROUND]
-        reading = _reading(before, text[start:end], after)
-        fits = lambda result: _reading(before, result, after) == reading
-        result = pseudonym(kind, text[start:end], key, back, fits)
-        pieces += [gap, result]
-        near, done = (result + after, start) if back else (before + result, end)
-    pieces.append(text[:done] if back else text[done:])
-    return "".join(reversed(pieces) if back else pieces), [kind.name for *_, kind in values]
+def _restored(text: str, places: list[tuple[int, int, int]], key: bytes) -> str:
+    pieces, done = [], 0
+    for start, end, kind in places:
+        pieces += [text[done:start], pseudonym(KINDS[kind], text[start:end], key, back=True)]
+        done = end
+    return "".join([*pieces, text[done:]])
 
 
-def pseudonymised(text: Column, key: bytes, back: bool = False) -> Column:
-    """``text`` with pseudonyms, and the kinds of the replaced values; ``back`` restores them."""
+_PLACES = T.ArrayType(
+    T.StructType([T.StructField(name, T.IntegerType()) for name in ("start", "end", "kind")])
+)
+_REPLACED = T.StructType(
+    [
+        T.StructField("text", T.StringType()),
+        T.StructField("kinds", T.ArrayType(T.StringType())),
+        T.StructField("places", _PLACES),
+    ]
+)
+
+
+def pseudonymised(text: Column, key: bytes) -> Column:
+    """``text`` with pseudonyms, the kinds of the replaced values, and their places.
+
+    The places are needed to restore the text. Keep them apart from it, like the key.
+    """
 
-    @F.arrow_udf("struct<text: string, kinds: array<string>>")
+    @F.arrow_udf(_REPLACED)
     def replaced(texts: pa.Array) -> pa.Array:
-        rows = [(None, []) if t.as_py() is None else _replaced(t.as_py(), key, back) for t in texts]
+        rows = [(None, []) if t.as_py() is None else _replaced(t.as_py(), key) for t in texts]
+        kinds = [[KINDS[kind].name for *_, kind in places] for _, places in rows]
+        named = [[dict(zip(("start", "end", "kind"), p)) for p in places] for _, places in rows]
+        places = pa.list_(pa.struct([(name, pa.int32()) for name in ("start", "end", "kind")]))
         return pa.StructArray.from_arrays(
-            [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.list_(pa.string()))],
-            names=["text", "kinds"],
+            [
+                pa.array([text for text, _ in rows], pa.string()),
+                pa.array(kinds, pa.list_(pa.string())),
+                pa.array(named, places),
+            ],
+            names=["text", "kinds", "places"],
         )
 
     return replaced(text)
 
 
+def restored(text: Column, places: Column, key: bytes) -> Column:
+    """The texts behind :func:`pseudonymised`."""
+
+    @F.arrow_udf(T.StringType())
+    def turned_back(texts: pa.Array, places: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), places.to_pylist())
+        rows = [t and _restored(t, [tuple(p.values()) for p in values], key) for t, values in pairs]
+        return pa.array(rows, pa.string())
+
+    return turned_back(text, places)
+
+
 def document_pseudonyms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with pseudonyms in its text, and how many values of each kind it had."""
     key = os.environ.get(KEY_VARIABLE, "").encode() or secrets.token_bytes(32)

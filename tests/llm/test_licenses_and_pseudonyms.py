@@ -102,19 +102,19 @@ def test_pseudonyms_keep_format_and_turn_back(spark):
     texts = [*PERSONAL, None]
     rows = spark.createDataFrame([(t, t) for t in texts], "text string, kinds string")
     hidden = rows.select(F.col("kinds").alias("before"), pseudonyms.pseudonymised(F.col("text"), KEY).alias("done"))
-    back = pseudonyms.pseudonymised(F.col("done.text"), KEY, back=True)
+    back = pseudonyms.restored(F.col("done.text"), F.col("done.places"), KEY)
     for row in hidden.select("before", "done", back.alias("back")).collect():
-        assert row.done.kinds == row.back.kinds == PERSONAL.get(row.before, [])
-        assert row.back.text == row.before
+        assert row.done.kinds == PERSONAL.get(row.before, [])
+        assert row.back == row.before
         assert (row.done.text == row.before) == (not row.done.kinds)
 
 
 def test_equal_values_stay_linked():
     text = "4111111111111111 4111-1111-1111-1111"
-    hidden, _ = pseudonyms._replaced(text, KEY, False)
+    hidden, _ = pseudonyms._replaced(text, KEY)
     plain, spaced = hidden.split(" ")
     assert plain == spaced.replace("-", "") != "4111111111111111"
-    assert pseudonyms._replaced(text, b"another", False)[0] != hidden
+    assert pseudonyms._replaced(text, b"another")[0] != hidden
 
 
 def test_values_beside_other_groups_turn_back():
@@ -123,8 +123,9 @@ def test_values_beside_other_groups_turn_back():
     for _ in range(300):
         number = card.repaired(" ".join(f"{draw.randrange(10**4):04d}" for _ in range(4)))
         text = f"{draw.randrange(10**4):04d} {number} {draw.randrange(10**4):04d} DE89 3704 0044 0532 0130 00 BIC 10.0.0.1"
-        hidden, names = pseudonyms._replaced(text, KEY, False)
-        assert pseudonyms._replaced(hidden, KEY, True) == (text, names)
+        hidden, places = pseudonyms._replaced(text, KEY)
+        names = [pseudonyms.KINDS[kind].name for *_, kind in places]
+        assert pseudonyms._restored(hidden, places, KEY) == text
         assert "card" in names and "account" in names and "0532 0130 00" not in hidden
 
 
@@ -132,3 +133,51 @@ def test_every_date_of_a_century_gets_another_name():
     kind = next(k for k in pseudonyms.NUMBERS if k.name == "date")
     days = [kind.written(i, "2000-01-01") for i in range(36_525)]
     assert len({pseudonyms.pseudonym(kind, day, KEY) for day in days}) == len(days)
+
+
+def _written_digits(text):
+    return "".join(c for c in text if c.isdigit())
+
+
+def test_a_value_has_one_pseudonym_beside_any_neighbours():
+    draw = random.Random(12)
+    # Made-up values, each in several spellings.
+    spellings = [
+        ["+1 310 555 4510", "+13105554510", "+1-310-555-4510"],
+        ["+49 30 1234567", "+49301234567"],
+        ["4111 1111 1111 1111", "4111111111111111"],
+        ["2024-01-31", "2024/01/31", "2024.01.31"],
+        ["anna.b@example.com"],
+        ["10.20.30.40"],
+    ]
+    beside = ["call", "from 12", "2024", "id 77", "no.", "(ext", "at 10:30", "7 apples", "x1", "- 5"]
+    for forms in spellings:
+        seen = set()
+        for _ in range(150):
+            before, after = draw.choice(beside), draw.choice(beside)
+            text = f"{before}, {draw.choice(forms)}; {after}"
+            hidden, places = pseudonyms._replaced(text, KEY)
+            assert len(places) == 1 and pseudonyms._restored(hidden, places, KEY) == text
+            value = hidden[places[0][0] : places[0][1]]
+            seen.add(value if "@" in value or value.count(".") == 3 else _written_digits(value))
+        assert len(seen) == 1, seen
+
+
+def test_month_first_dates_are_linked_with_other_spellings():
+    number = lambda text: pseudonyms._replaced(text, KEY)[0]
+    year, month, day = number("2024-01-31").split("-")
+    assert number("01/31/2024") == f"{month}/{day}/{year}"
+    assert number("31.01.2024") == f"{day}.{month}.{year}"
+
+
+def test_very_long_addresses():
+    text = "to " + "ab9." * 25_000 + "z@b.com now"
+    hidden, places = pseudonyms._replaced(text, KEY)
+    assert hidden != text and len(hidden) == len(text) and hidden.endswith(".com now")
+    assert pseudonyms._restored(hidden, places, KEY) == text
+    assert pseudonyms._replaced("x" * 3100 + "@b.com", KEY)[1] == [(0, 3106, 0)]
+
+
+def test_pseudonyms_of_an_empty_table(spark):
+    none = spark.createDataFrame([], "text string")
+    assert none.select(pseudonyms.pseudonymised(F.col("text"), KEY)).collect() == []

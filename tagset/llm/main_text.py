@@ -3,15 +3,20 @@
 Every page is searched for its article or, without one, for the smallest container that
 holds its title and nearly all text outside menus, adverts and the like. The path of such a
 container, made of tags and classes without their numbers, is a vote, and Spark counts the
-votes of each host. The pages are then read again with the winning path; a page where that
-path would lose text of the page's own container keeps its own choice.
+votes of each host. The pages are then read again with the winning path.
+
+Text outside the container can still be part of the article, such as a closing section. It
+is kept unless other pages of the host have the same block there too. So the host's pages
+correct one that seems to have its article in a larger container.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +35,8 @@ _NUMBERS = re.compile(r"\d+")
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: The share of a page's text that its container holds at least.
 NEARLY_ALL = 0.9
+#: A block outside the container is no part of an article if so many pages have it.
+REPEATED = 3
 #: Elements whose content is not markup.
 _RAW = {name: re.compile(rf"</{name}\b", re.I) for name in ("script", "style", "title", "textarea", "noscript", "iframe")}
 #: Elements that never belong to an article.
@@ -44,6 +51,9 @@ _INLINE = {
     "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike",
     "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+#: Elements without content.
+_EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+_ROW_PARTS = {"td", "th", "tr", "tbody", "thead", "tfoot"}
 #: Words in class, id or role that mark menus, notices, adverts, reader comments and so on.
 _FOREIGN_NAMES = {
     "ad", "ads", "advert", "advertisement", "advertising", "adverts", "alert", "banner",
@@ -55,37 +65,79 @@ _FOREIGN_NAMES = {
 }
 
 
+#: Those that also occur in names of parts of an article, such as ``share-price``: they only
+#: count if the rest of the name says nothing else.
+_AMBIGUOUS_NAMES = {
+    "alert", "form", "notice", "promotion", "related", "search", "share", "sharing", "social", "widget",
+}
+_LAYOUT_NAMES = {
+    "area", "articles", "bar", "block", "bottom", "box", "btn", "button", "buttons", "container", "content",
+    "group", "icons", "inner", "item", "items", "left", "line", "links", "list", "main", "media", "outer",
+    "page", "panel", "posts", "right", "row", "section", "site", "top", "wrap", "wrapper",
+}
+
+
 def _named_foreign(names: list[str]) -> bool:
     """Whether a class, id or role starts or ends with a word for something foreign."""
     for name in names:
         words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower())
-        if words and words[0] not in ("with", "has", "no") and not _FOREIGN_NAMES.isdisjoint((words[0], words[-1])):
+        if not words or words[0] in ("with", "has", "no"):
+            continue
+        found = _FOREIGN_NAMES.intersection((words[0], words[-1]))
+        if found - _AMBIGUOUS_NAMES or found and _FOREIGN_NAMES.union(_LAYOUT_NAMES).issuperset(words):
             return True
     return False
 
 
 class _Element:
-    __slots__ = ("foreign", "held", "path", "score", "tag", "titled", "up")
+    """An element knows the one around it and its own step of the path."""
+
+    __slots__ = ("foreign", "held", "matched", "score", "step", "tag", "titled", "up")
 
     def __init__(self, tag: str, attributes: str, up: _Element | None):
         self.tag, self.up, self.score = tag, up, 0.0
-        self.held, self.titled = 0, False
+        self.held, self.titled, self.matched = 0, False, 0
         self.foreign = tag in _FOREIGN or up is not None and up.foreign
-        self.path = up.path if up else ""
+        self.step = ""
         if not self.foreign:
-            found = _NAMES.findall(attributes) if "=" in attributes else []
-            values = [(kind.lower(), a or b or c) for kind, a, b, c in found]
-            classes = [c for kind, value in values if kind == "class" for c in value.split()]
+            classes, names = _names(attributes)
             if tag not in ("html", "body", "article", "main") or "comment" in attributes.lower():
-                self.foreign = _named_foreign(classes + [v for kind, v in values if kind != "class"])
-            general = sorted({_NUMBERS.sub("#", name) for name in classes})
+                self.foreign = _named_foreign(classes + names)
+            general = sorted({_NUMBERS.sub("#", name).replace("/", "_") for name in classes})
             if up and tag not in ("html", "body"):  # often left out in pages
-                self.path += "/" + ".".join([tag, *general])
+                self.step = ".".join([tag, *general])
+
+    @property
+    def path(self) -> str:
+        steps, element = [], self
+        while element:
+            if element.step:
+                steps.append(element.step)
+            element = element.up
+        return "/".join(["", *reversed(steps)])
+
+
+def _names(attributes: str) -> tuple[list[str], list[str]]:
+    """The classes, and the id and role, of a tag."""
+    found = _NAMES.findall(attributes) if "=" in attributes else []
+    values = [(kind.lower(), a or b or c) for kind, a, b, c in found]
+    classes = [c for kind, value in values if kind == "class" for c in value.split()]
+    return classes, [value for kind, value in values if kind != "class"]
+
+
+def _ends_with(tag: str, opened: str) -> bool:
+    """Whether an element without closing tag ends where another one begins."""
+    if opened == "p":
+        return tag not in _INLINE
+    if opened in ("td", "tr"):
+        return tag in _ROW_PARTS and (opened == "td" or tag not in ("td", "th"))
+    return opened == tag == "li" or {opened, tag} <= {"dt", "dd"}
 
 
 def _texts(page: str) -> Iterator[tuple[_Element, str]]:
     """Pieces of text with the element that holds them; a space separates blocks."""
     current = _Element("", "", None)
+    opened: Counter = Counter()
     at = 0
     while True:
         mark = _MARKUP.search(page, at)
@@ -103,18 +155,32 @@ def _texts(page: str) -> Iterator[tuple[_Element, str]]:
             yield current, " "
         if tag in _HEADINGS:
             current.titled = True
+        holds = tag in _CONTAINERS or tag in _FOREIGN
         if mark[1]:
-            opened = current
-            while opened.up and opened.tag != tag:
-                opened = opened.up
-            current = opened.up or current
-        elif tag in _CONTAINERS or tag in _FOREIGN:
-            if not mark[3].endswith("/") or tag in _CONTAINERS:
-                element = _Element(tag, mark[3], current)
-                if tag in _RAW:
-                    end = _RAW[tag].search(page, at)
-                    at = end.start() if end else len(page)
-                current = element
+            around = current
+            # Other elements are only followed if foreign; their end lies in the same container.
+            while opened[tag] and around.tag != tag and (holds or around.tag not in _CONTAINERS):
+                around = around.up
+            if opened[tag] and around.tag == tag:
+                while current is not around.up:
+                    opened[current.tag] -= 1
+                    current = current.up
+            continue
+        while current.up and _ends_with(tag, current.tag):
+            opened[current.tag] -= 1
+            current = current.up
+        if holds:
+            follow = not mark[3].endswith("/") or tag in _CONTAINERS
+        elif current.foreign:
+            follow = tag == current.tag
+        else:
+            follow = tag not in _EMPTY and "=" in mark[3] and _named_foreign(sum(_names(mark[3]), []))
+        if follow:
+            current = _Element(tag, mark[3], current)
+            opened[tag] += 1
+            if tag in _RAW:
+                end = _RAW[tag].search(page, at)
+                at = end.start() if end else len(page)
 
 
 def _title(pieces: list[tuple[_Element, str]]) -> _Element | None:
@@ -159,41 +225,75 @@ def _container(pieces: list[tuple[_Element, str]]) -> str:
     return chosen.path
 
 
-def _inside(path: str, root: str) -> bool:
-    return path == root or path.startswith(root + "/")
+def _blocks(pieces: list[tuple[_Element, str]], path: str) -> list[tuple[bool, str]]:
+    """Blocks of text in page order, and whether each lies in a container with the path."""
+    steps = path.split("/")[1:]
+    for element, _ in pieces:  # outer ones come first
+        matched = element.up.matched if element.up else 0
+        if element.step and 0 <= matched < len(steps):
+            matched = matched + 1 if element.step == steps[matched] else -1
+        element.matched = matched
+    blocks, parts, was_inside = [], [], None
+    for element, text in [*pieces, (None, " ")]:
+        inside = element is not None and element.matched == len(steps)
+        if (text == " " or inside != was_inside) and parts:
+            blocks.append((was_inside, " ".join("".join(parts).split())))
+            parts = []
+        if text != " " or parts:
+            parts.append(text)
+        was_inside = inside
+    return [block for block in blocks if block[1]]
 
 
-def _holds(root: str, own: str, pieces: list[tuple[_Element, str]]) -> bool:
-    """Whether ``root`` has the title and nearly all text of the container ``own``."""
-    title = _title(pieces)
-    if title and _inside(title.path, own) and not _inside(title.path, root):
-        return False
-    wanted = [(element.path, _length(text)) for element, text in pieces if _inside(element.path, own)]
-    common = sum(length for path, length in wanted if _inside(path, root))
-    return common >= NEARLY_ALL * sum(length for _, length in wanted)
+def _is_article(path: str) -> bool:
+    """Whether the page itself says that the container holds the article."""
+    return path.rsplit("/", 1)[-1].split(".")[0] in ("article", "main")
 
 
-@F.arrow_udf(T.StringType())
-def container_path(pages: pa.Array) -> pa.Array:
-    """The path of the container that seems to hold the article of each page."""
-    return pa.array([_container(list(_texts(page.as_py() or ""))) for page in pages], pa.string())
+def _digest(block: str) -> int:
+    return int.from_bytes(blake2b(block.encode(), digest_size=8).digest(), "big", signed=True)
+
+
+_CHOICE = T.StructType(
+    [T.StructField("path", T.StringType()), T.StructField("outside", T.ArrayType(T.LongType()))]
+)
+
+
+@F.arrow_udf(_CHOICE)
+def chosen_container(pages: pa.Array) -> pa.Array:
+    """The path of the container that seems to hold the article of each page, and hashes of
+    the different blocks outside it."""
+    paths, outside = [], []
+    for page in pages:
+        pieces = list(_texts(page.as_py() or ""))
+        path = _container(pieces)
+        paths.append(path)
+        blocks = [] if _is_article(path) else _blocks(pieces, path)
+        outside.append(sorted({_digest(text) for inside, text in blocks if not inside}))
+    columns = [pa.array(paths, pa.string()), pa.array(outside, pa.list_(pa.int64()))]
+    return pa.StructArray.from_arrays(columns, _CHOICE.names)
 
 
 @F.arrow_udf(T.StringType())
-def text_at(pages: pa.Array, paths: pa.Array) -> pa.Array:
+def text_at(pages: pa.Array, paths: pa.Array, repeated: pa.Array) -> pa.Array:
     """The text in the containers with the given path, one for each page.
 
     Character references are decoded, blocks are joined by one space, and white space is
-    one space. Where the path misses text of the page's own container, that one is read.
+    one space. Blocks outside the containers stay if their hash is not among the repeated
+    ones; only an article that the page itself marks has nothing outside. A page without
+    the path is read at its own container.
     """
     texts = []
-    for page, path in zip(pages, paths):
+    for page, path, hashes in zip(pages, paths, repeated):
         pieces, root = list(_texts(page.as_py() or "")), path.as_py()
         own = _container(pieces)
-        if not root or not _holds(root, own, pieces):
-            root = own
-        found = [text for element, text in pieces if _inside(element.path, root)]
-        texts.append(" ".join("".join(found).split()))
+        blocks = _blocks(pieces, root or own)
+        if not any(inside for inside, _ in blocks) or _is_article(own):
+            root, blocks = own, _blocks(pieces, own)
+        dropped = set(hashes.as_py() or ())
+        strict = _is_article(root or own)
+        kept = [text for inside, text in blocks if inside or not strict and _digest(text) not in dropped]
+        texts.append(" ".join(kept))
     return pa.array(texts, pa.string())
 
 
@@ -206,16 +306,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract(pages["url"], r"^[A-Za-z]+://([^/:?#]+)", 1)), F.lit(""))
     read = pages.select(pages["page_id"], pages["url"], pages["html"], host.alias("host"))
-    votes = (
-        read.select("host", container_path("html").alias("path"))
-        .where("path != ''")
-        .groupBy("host", "path")
-        .agg(F.count("*").alias("votes"))
-    )
+    choices = stored(read.select("host", chosen_container("html").alias("choice")), "containers")
+    votes = choices.where("choice.path != ''").groupBy("host", "choice.path").agg(F.count("*").alias("votes"))
     winner = F.max_by("path", F.struct("votes", "path")).alias("path")
-    winners = stored(votes.groupBy(F.col("host").alias("of_host")).agg(winner), "paths")
-    chosen = read.join(broadcast_if_short(winners), read.host == winners.of_host, "left")
-    return chosen.select("page_id", "url", text_at("html", "path").alias("text"), "path")
+    # Few pages have text outside their container, and what they share is shorter still.
+    outside = choices.select("host", F.explode("choice.outside").alias("block")).groupBy("host", "block")
+    repeated = outside.count().where(F.col("count") >= REPEATED).groupBy("host").agg(
+        F.collect_list("block").alias("repeated")
+    )
+    hosts = votes.groupBy("host").agg(winner).join(repeated, "host", "full_outer")
+    hosts = stored(hosts.withColumnRenamed("host", "of_host"), "hosts")
+    chosen = read.join(broadcast_if_short(hosts), read.host == hosts.of_host, "left")
+    return chosen.select("page_id", "url", text_at("html", "path", "repeated").alias("text"), "path")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from tagset.operators import keywords as KW
 from tagset.operators import manifest as M
 from tagset.operators import tags as T
 from tagset.operators.indexing import broadcast_if_small
+from tagset.operators.splitting import with_parts
 from tagset.session import checkpointed, scratch_path
 from tagset.sources.tables import read_table
 
@@ -130,6 +131,21 @@ def run_training_set_job(
     return tsv.read_tsv_header(spark, manifest_path, ["item_id", "tags", "url"])
 
 
+def split_manifest(manifest: DataFrame, train_path: str, validation_path: str) -> DataFrame:
+    """Write the training and the validation manifest; return both as one table.
+
+    Validation holds a tenth of every label's images. Both files have a header and replace
+    those of an earlier run.
+    """
+    from tagset.sources import tsv
+
+    divided = checkpointed(with_parts(manifest.select("item_id", "tags", "url")))
+    for part, path in (("train", train_path), ("validation", validation_path)):
+        rows = divided.where(F.col("part") == part).drop("part")
+        tsv.write_tsv(rows, path, header=True, single_file=False)
+    return divided
+
+
 # ---- named queries -------------------------------------------------------------
 
 def item_tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,6 +237,12 @@ def training_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training manifest in two parts in which every label keeps its share."""
+    base = scratch_path(spark, "split")
+    return split_manifest(Catalogue(spark, data_dir).manifest(), f"{base}/train", f"{base}/validation")
+
+
 def dropped_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates missing from the manifest, each with the reason."""
     cat = Catalogue(spark, data_dir)

@@ -78,3 +78,46 @@ def test_late_but_older_document_does_not_win(spark, tmp_path):
     evaluation_upsert.start_evaluation_upsert(spark, landing, table, ckpt).awaitTermination()
     # Same time: the greater id wins.
     assert [r["eval_id"] for r in evaluation_upsert.read_current_documents(spark, table).collect()] == ["c"]
+
+
+def test_late_documents_correct_alerts(spark, tmp_path):
+    import datetime as dt
+
+    from tagset.sources.tables import EVALUATIONS
+    from tagset.streaming import silence
+
+    day = lambda n: dt.datetime(2026, 5, 1) + dt.timedelta(days=n)
+    landing, table, ckpt = (str(tmp_path / n) for n in ("in", "table", "ckpt"))
+
+    def arrive(*stored):
+        rows = [(f"{run}{at}", run, 1, None, "i", None, None, day(at)) for run, at in stored]
+        spark.createDataFrame(rows, EVALUATIONS).write.mode("append").parquet(landing)
+        for _ in range(2):  # a restart without new documents changes nothing
+            silence.start_silence_watch(spark, landing, table, ckpt).awaitTermination()
+        found = silence.read_silences(spark, table).collect()
+        return sorted((r.run_id, (r.silent_since - day(0)).days, r.resumed_at and (r.resumed_at - day(0)).days,
+                       r.documents) for r in found)
+
+    assert arrive(("a", 0), ("a", 0), ("a", 6), ("b", 7)) == [("a", 0, 6, 2)]
+    # A document in the middle splits the silence; exactly a day is not too long.
+    assert arrive(("a", 3), ("c", 8)) == [("a", 0, 3, 2), ("a", 3, 6, 3), ("a", 6, None, 4)]
+    assert arrive(("a", 1), ("a", 2), ("a", 7)) == [("a", 3, 6, 5)]
+
+
+def test_periods_do_not_depend_on_the_order_of_documents():
+    import random
+
+    import numpy as np
+
+    from tagset.streaming.silence import joined_periods
+
+    draw = random.Random(2)
+    times = [draw.randrange(3000) for _ in range(200)]
+    at_once = joined_periods(*(np.array(x) for x in (times, times, [1] * len(times))), 10)
+    known = ([], [], [])
+    for start in range(0, len(times), 7):
+        part = times[start : start + 7]
+        columns = zip(known, (part, part, [1] * len(part)))
+        known = joined_periods(*(np.array([*a, *b]) for a, b in columns), 10)
+    assert known == at_once and sum(known[2]) == 200
+    assert all(later - end > 10 for end, later in zip(known[1], known[0][1:]))

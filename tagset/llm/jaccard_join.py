@@ -6,13 +6,15 @@ The n-grams have one global order, that of their hashes, and it is cut into frag
    at least one fragment is the same in both, so documents that share no whole fragment
    need no comparison. N-grams that stand in many documents come last in the order and
    are left out of the fragments, so a common passage brings no documents together.
-2. Documents that share fragments, directly or through others, form a group. Groups are
-   split into blocks, and each pair of blocks is one unit of work.
-3. A unit counts the overlap of its documents in one fragment after the other and adds
-   the partial counts for each pair. It returns one link for each document and the number
-   of links, never the pairs.
-
-Documents with equal sets are compared once. Every linked pair is found; none is guessed.
+2. Documents that share fragments, directly or through others, form a candidate group.
+   Large ones are split into blocks. Each block is compared within itself and with a few
+   pivots that all blocks of the group share, which joins most near copies at once.
+3. Only documents that are still apart are then compared across blocks: those outside the
+   largest part of their candidate group meet all others, those inside never meet each other.
+4. A unit of work counts the overlap of its documents in one fragment after the other and
+   adds the partial counts for each pair. It returns one link for each document, never the pairs.
+
+Documents with equal sets are compared once. No link that joins two groups is missed.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ from tagset.llm.storage import broadcast_if_short, likely_matches, stored
 #: Documents, and n-grams in all, that a block of a group holds.
 BLOCK_DOCUMENTS = 128
 BLOCK_SHINGLES = 1 << 20
+#: Documents of a group, at most, that are compared with all others before anything else.
+PIVOTS = 8
+#: Signatures of a task that are brought together before they are shuffled.
+SIGNATURES_TOGETHER = 1 << 20
 #: Frequent n-grams are found in one document of so many, by a hash of its id, if they
 #: occur so often there; so many are remembered, the most frequent ones.
 SAMPLED_ONE_IN = 8
@@ -146,8 +152,28 @@ def _frequent_shingles(documents: DataFrame, words: int) -> np.ndarray:
     return np.sort(most.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def _condensed(owners: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer signatures that connect the same sets.
+
+    The first set with a signature keeps it. Each other one gets a signature that only the two
+    share, whatever else they have in common. So a signature of very many sets does not end
+    up in one task.
+    """
+    order = np.lexsort((owners, signatures))
+    owners, signatures = owners[order], signatures[order]
+    begins = np.diff(signatures, prepend=signatures[:1] + np.uint64(1)) != 0
+    first = owners[begins][np.cumsum(begins) - 1]
+    again = first != owners
+    pairs = np.unique(np.stack([first[again], owners[again]]), axis=1)
+    shared = mixed(mixed(pairs[0].view(np.uint64)) + pairs[1].view(np.uint64))
+    return (
+        np.concatenate([owners[begins], pairs[0], pairs[1]]),
+        np.concatenate([signatures[begins], shared, shared]),
+    )
+
+
 def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``set_id`` and ``signature``, one row for each signature of a set.
+    """``set_id`` and ``signature``: sets with equal signatures may be linked.
 
     A task names the signatures of equal sets once, so copies add little to a shuffle.
     """
@@ -156,8 +182,15 @@ def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fragments, seen = Fragments(percent, frequent.value), {None}
+        ids, signatures, held = [], [], 0
+
+        def condensed() -> pa.RecordBatch:
+            owners = np.repeat(np.array(ids, np.int64), [len(s) for s in signatures])
+            owners, flat = _condensed(owners, np.concatenate([np.empty(0, np.uint64), *signatures]))
+            columns = [pa.array(owners), pa.array(flat.view(np.int64))]
+            return pa.RecordBatch.from_arrays(columns, names=["set_id", "signature"])
+
         for batch in batches:
-            ids, signatures = [], []
             for text in batch.column(0):
                 elements = shingle_set(text.as_py() or "", words)
                 set_id = _set_id(elements)
@@ -165,10 +198,11 @@ def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
                     seen.add(set_id)
                     ids.append(set_id)
                     signatures.append(fragments.signatures(elements))
-            flat = np.concatenate([np.empty(0, np.uint64), *signatures]).view(np.int64)
-            owners = np.repeat(np.array(ids, np.int64), [len(s) for s in signatures])
-            columns = [pa.array(owners), pa.array(flat)]
-            yield pa.RecordBatch.from_arrays(columns, names=["set_id", "signature"])
+                    held += len(signatures[-1])
+                if held >= SIGNATURES_TOGETHER:
+                    yield condensed()
+                    ids, signatures, held = [], [], 0
+        yield condensed()
 
     return documents.select("text").mapInArrow(rows, "set_id long, signature long")
 
@@ -187,27 +221,27 @@ def _band(size: Column) -> Column:
     return F.floor(F.log(size.cast("double")) / F.log(F.lit(1.5))).cast("int")
 
 
-def _fit_blocks() -> Column:
-    """The blocks that a group of documents needs."""
-    documents, shingles = F.count("*") / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_SHINGLES
-    return F.greatest(F.ceil(documents), F.ceil(shingles)).cast("int").alias("blocks")
+def _fit_blocks(counted: Column | None = None) -> Column:
+    """The blocks that the documents of a group need, or the ``counted`` ones of them."""
+    counted = F.lit(True) if counted is None else counted
+    documents = F.count_if(counted) / BLOCK_DOCUMENTS
+    shingles = F.coalesce(F.sum(F.when(counted, F.col("size"))), F.lit(0)) / BLOCK_SHINGLES
+    return F.greatest(F.ceil(documents), F.ceil(shingles)).cast("int")
 
 
-def _units(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """The document to read for each set, its block and its units of work.
+def _members(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The sets of each group, with the document to read for each, and the blocks they need.
 
     A group of more than one block is divided by size first, as linked sets have similar
     sizes. A set also visits the band above its own if larger partners may be there.
     """
     document = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
     distinct = sets.groupBy("set_id").agg(
-        F.min(document).alias("document"),
-        F.count("*").alias("copies"),
-        F.first("n_shingles").alias("size"),
+        F.min(document).alias("document"), F.first("n_shingles").alias("size")
     )
-    distinct = distinct.select("set_id", "document.doc_id", "document.text_hash", "copies", "size")
+    distinct = distinct.select("set_id", "document.doc_id", "document.text_hash", "size")
     members = stored(distinct.join(groups, "set_id"), "members")
-    whole = stored(members.groupBy("group").agg(_fit_blocks()), "groups")
+    whole = stored(members.groupBy("group").agg(_fit_blocks().alias("blocks")), "groups")
     own = _band(F.col("size"))
     bands = F.sequence(own, F.greatest(own, _band(F.col("size") * 100 / percent)))
     placed = stored(
@@ -215,7 +249,6 @@ def _units(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
             "set_id",
             "doc_id",
             "text_hash",
-            "copies",
             "size",
             "group",
             F.when(F.col("blocks") > 1, own).otherwise(0).alias("own"),
@@ -223,22 +256,69 @@ def _units(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         ),
         "bands",
     )
-    counted = stored(placed.groupBy("group", "band").agg(_fit_blocks()), "blocks")
-    placed = placed.join(counted, ["group", "band"]).withColumn(
-        "block", F.pmod(F.hash("set_id"), "blocks")
+    slot = F.pmod(F.xxhash64("set_id"), F.lit(PIVOTS))
+    pivots = F.array(*(F.min(F.when(slot == i, F.col("set_id"))) for i in range(PIVOTS)))
+    counted = placed.groupBy("group", "band").agg(
+        _fit_blocks().alias("blocks"), F.array_compact(pivots).alias("pivots")
     )
-    block = placed.block
-    unit = lambda other: F.struct(
-        F.xxhash64("group", "band", F.least(block, other), F.greatest(block, other)).alias("unit"),
+    counted = stored(counted, "blocks")
+    return stored(placed.join(counted, ["group", "band"]), "placed")
+
+
+def _by_document(placed: DataFrame, units: Column) -> DataFrame:
+    """One row for each document to read, with all its units of work."""
+    each = placed.select("set_id", "doc_id", "text_hash", units.alias("units"))
+    return each.groupBy("doc_id", "text_hash", F.col("set_id").alias("expected")).agg(
+        F.flatten(F.collect_list("units")).alias("units")  # of two bands at most
+    )
+
+
+def _units_of_blocks(members: DataFrame) -> DataFrame:
+    """Each set meets its own block, and the pivots meet every block."""
+    own = F.pmod(F.hash("set_id"), members.blocks)
+    pivot = F.array_contains("pivots", members.set_id)
+    unit = lambda block: F.struct(
+        F.xxhash64("group", "band", block).alias("unit"),
         block.alias("block"),
-        (other == block).alias("alone"),
-        (placed.band != placed.own).alias("visits"),
+        F.lit(True).alias("alone"),
+        (members.band != members.own).alias("visits"),
     )
-    units = F.transform(F.sequence(F.lit(0), placed.blocks - 1), unit)
-    each = placed.select("set_id", "doc_id", "text_hash", "copies", units.alias("units"))
-    return each.groupBy("doc_id", "text_hash", F.col("set_id").alias("expected"), "copies").agg(
-        F.flatten(F.collect_list("units")).alias("units")  # of two bands at most
+    met = F.when(pivot, F.sequence(F.lit(0), members.blocks - 1)).otherwise(F.array(own))
+    return _by_document(members, F.transform(met, unit))
+
+
+def _units_of_parts(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Pairs of blocks for the sets that ``joined`` leaves apart in groups of several blocks.
+
+    Blocks of sets outside the largest part of the group come first and meet all blocks; the
+    others meet only those.
+    """
+    parts = members.where("blocks > 1").drop("blocks", "pivots").join(
+        joined.select(F.col("node").alias("set_id"), "component"), "set_id", "left"
+    )
+    parts = stored(parts.withColumn("part", F.coalesce("component", "set_id")), "parts")
+    sizes = parts.groupBy("group", "band", "part").agg(F.count("*").alias("members"))
+    largest = sizes.groupBy("group", "band").agg(
+        F.max(F.struct("members", "part")).part.alias("largest"), F.count("*").alias("parts")
+    )
+    apart = parts.join(largest.where("parts > 1"), ["group", "band"])
+    apart = stored(apart.withColumn("outside", F.col("part") != F.col("largest")), "apart")
+    counted = apart.groupBy("group", "band").agg(
+        _fit_blocks(F.col("outside")).alias("first"), _fit_blocks(~F.col("outside")).alias("rest")
+    )
+    placed = apart.join(stored(counted, "part-blocks"), ["group", "band"])
+    place = F.when(placed.outside, F.pmod(F.hash("set_id"), placed["first"])).otherwise(
+        placed["first"] + F.pmod(F.hash("set_id"), placed.rest)
     )
+    placed = placed.withColumn("block", place)
+    unit = lambda other: F.struct(
+        F.xxhash64("group", "band", F.least(placed.block, other), F.greatest(placed.block, other)).alias("unit"),
+        placed.block.alias("block"),
+        (other == placed.block).alias("alone"),
+        (placed.band != placed.own).alias("visits"),
+    )
+    met = F.when(placed.outside, placed["first"] + placed.rest).otherwise(placed["first"])
+    return _by_document(placed, F.transform(F.sequence(F.lit(0), met - 1), unit))
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -265,10 +345,10 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _linked(ids: list, copies: list, blocks: list, alone: bool, visits: list, sets: list, percent: int):
-    """For each set of a unit: its id, the least set it is joined to, its links here."""
+def _linked(ids: list, blocks: list, alone: bool, visits: list, sets: list, percent: int):
+    """For each set of a unit: its id and the least set it is joined to."""
     _, first = np.unique(ids, return_index=True)
-    ids, copies, blocks, visits = (np.array(x)[first] for x in (ids, copies, blocks, visits))
+    ids, blocks, visits = (np.array(x)[first] for x in (ids, blocks, visits))
     sets = [sets[i] for i in first]
     sizes = np.array([len(s) for s in sets])
     common = overlaps(sets)
@@ -281,25 +361,25 @@ def _linked(ids: list, copies: list, blocks: list, alone: bool, visits: list, se
     while True:
         least = np.minimum(target, np.where(links, target, len(ids)).min(1, initial=len(ids)))
         if (least == target).all():
-            return ids, ids[target], links @ copies
+            return ids, ids[target]
         target = least
 
 
 def _compare(units: DataFrame, percent: int) -> DataFrame:
     """Compare the documents of each unit; its rows follow one another."""
-    names = ["set_id", "other", "links"]
+    names = ["set_id", "other"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit, held = None, []
 
         def compared() -> pa.RecordBatch:
-            ids, copies, blocks, alone, visits, sets = zip(*held)
-            found = _linked(ids, copies, blocks, alone[0], visits, sets, percent)
+            ids, blocks, alone, visits, sets = zip(*held)
+            found = _linked(ids, blocks, alone[0], visits, sets, percent)
             return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names=names)
 
         for batch in batches:
-            columns = [batch.column(i).to_pylist() for i in range(6)]
-            for row, elements in zip(zip(*columns), batch.column(6)):
+            columns = [batch.column(i).to_pylist() for i in range(5)]
+            for row, elements in zip(zip(*columns), batch.column(5)):
                 if row[0] != unit and held:
                     yield compared()
                     held = []
@@ -309,18 +389,11 @@ def _compare(units: DataFrame, percent: int) -> DataFrame:
             yield compared()
 
     together = units.repartition("unit").sortWithinPartitions("unit")
-    return together.mapInArrow(rows, "set_id long, other long, links long")
+    return together.mapInArrow(rows, "set_id long, other long")
 
 
-def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id``, ``component``, ``component_id``, ``n_links``."""
-    documents = documents.select(documents["doc_id"], documents["text"])
-    text_hash = F.xxhash64("text").alias("text_hash")
-    found = documents.select("doc_id", text_hash, _identity(words)("text").alias("found"))
-    sets = stored(found.select("doc_id", "text_hash", "found.*"), "sets")
-    known = sets.where("set_id is not null")
-    groups = _candidate_groups(_signatures(documents, words, percent))
-    units = stored(_units(known, groups, percent), "units")
+def _links(documents: DataFrame, units: DataFrame, words: int, percent: int) -> DataFrame:
+    """``a`` and ``b``: sets that the units of work join."""
 
     @F.arrow_udf(T.ArrayType(T.LongType()))
     def elements(texts: pa.Array) -> pa.Array:
@@ -331,42 +404,52 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
     texts = likely_matches(texts, texts.hash, units, "text_hash")
     same = units.doc_id.eqNullSafe(texts.id) & (units.text_hash == texts.hash)
     read = units.hint("shuffle_hash").join(texts, same)
-    read = read.select("expected", "copies", "units", elements("text").alias("elements"))
-    each = read.select("expected", "copies", "elements", F.inline("units"))
-    compared = stored(
-        _compare(
-            each.select("unit", "expected", "copies", "block", "alone", "visits", "elements"), percent
-        ),
-        "links",
-    )
-    joined = connected_components(
-        compared.select(F.col("set_id").alias("a"), F.col("other").alias("b"))
-    )
+    read = read.select("expected", "units", elements("text").alias("elements"))
+    each = read.select("expected", "elements", F.inline("units"))
+    each = each.select("unit", "expected", "block", "alone", "visits", "elements")
+    compared = _compare(each, percent).where("set_id != other")
+    return stored(compared.select(F.col("set_id").alias("a"), F.col("other").alias("b")), "links")
+
+
+def _joined(documents: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of the sets that have a link."""
+    links = _links(documents, stored(_units_of_blocks(members), "units"), words, percent)
+    joined = connected_components(links)
+    apart = stored(_units_of_parts(members, joined), "units")
+    if apart.isEmpty():
+        return joined
+    return connected_components(links.union(_links(documents, apart, words, percent)))
+
+
+def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``set_id``, ``component``, ``component_id``, ``n_documents``."""
+    documents = documents.select(documents["doc_id"], documents["text"])
+    text_hash = F.xxhash64("text").alias("text_hash")
+    found = documents.select("doc_id", text_hash, _identity(words)("text").alias("found"))
+    sets = stored(found.select("doc_id", "text_hash", "found.*"), "sets")
+    known = sets.where("set_id is not null")
+    groups = _candidate_groups(_signatures(documents, words, percent))
+    joined = _joined(documents, _members(known, groups, percent), words, percent)
 
-    linked = compared.groupBy("set_id").agg(F.sum("links").alias("links"))
     least = known.groupBy("set_id").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
     placed = stored(
-        least.join(linked, "set_id", "left")
-        .join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id")),
-        "placed",
-    )
-    ids = placed.groupBy("component").agg(F.min("least").alias("component_id"))
-    links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    results = stored(
-        placed.join(ids, "component").select(
-            "set_id", "component", "component_id", links.alias("n_links")
+        least.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+            "component", F.coalesce("component", "set_id")
         ),
-        "results",
+        "components-of-sets",
+    )
+    ids = placed.groupBy("component").agg(
+        F.min("least").alias("component_id"), F.sum("copies").alias("n_documents")
     )
+    results = placed.join(ids, "component").select("set_id", "component", "component_id", "n_documents")
     own_id = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return sets.join(results, "set_id", "left").select(
+    return sets.join(stored(results, "results"), "set_id", "left").select(
         "doc_id",
         "n_shingles",
         "set_id",
         "component",
         own_id.alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("n_documents", F.lit(1)).alias("n_documents"),
     )
 
 
@@ -376,14 +459,14 @@ def jaccard_components(documents: DataFrame, words: int, percent: int) -> DataFr
     ``documents`` has ``doc_id`` and ``text``. Two documents link when their sets have a
     Jaccard similarity of at least ``percent`` hundredths. Returns for every row
     ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and
-    ``n_links``.
+    ``n_documents``, the number of documents in that group.
 
     A null or empty text has an empty set and links with nothing. A text shorter than
     ``words`` words is one n-gram. Repeated rows are copies and link with each other; a
     null id is larger than any other. An empty table gives an empty result.
     """
     grouped = _grouped(documents, words, percent)
-    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
+    return grouped.select("doc_id", "n_shingles", "component_id", "n_documents")
 
 
 def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -1,9 +1,11 @@
 """Near copies and benchmark items against brute force, with odd rows."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagset.llm import jaccard_join
 from tagset.llm.components import connected_components
@@ -45,7 +47,6 @@ def _documents():
 def _expected(rows, n, percent):
     sets = {i: _shingles(text, n) for i, text, *_ in rows}
     parent = {i: i for i in sets}
-    links = dict.fromkeys(sets, 0)
 
     def find(i):
         while parent[i] != i:
@@ -56,11 +57,10 @@ def _expected(rows, n, percent):
         for b in sets:
             common = len(sets[a] & sets[b])
             if a < b and common and 100 * common >= percent * len(sets[a] | sets[b]):
-                links[a] += 1
-                links[b] += 1
                 low, high = sorted((find(a), find(b)))
                 parent[high] = low
-    return {i: (len(sets[i]), find(i), links[i]) for i in sets}
+    size = Counter(find(i) for i in sets)
+    return {i: (len(sets[i]), find(i), size[find(i)]) for i in sets}
 
 
 @pytest.mark.parametrize("n, percent, block", [(4, 85, 64), (5, 80, 2)])
@@ -69,11 +69,51 @@ def test_groups_equal_brute_force(spark, monkeypatch, n, percent, block):
     rows = _documents()
     found = jaccard_components(spark.createDataFrame(rows, SCHEMA), n, percent).collect()
     assert len(found) == len(rows)
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == _expected(
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_documents) for r in found} == _expected(
         rows, n, percent
     )
 
 
+def test_work_on_near_copies_grows_with_their_number(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 16)
+    met = []
+
+    def counted(documents, units, words, percent):
+        met.append(units.agg(F.sum(F.size("units"))).first()[0])
+        return links(documents, units, words, percent)
+
+    links = jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", counted)
+    base = [f"w{i}" for i in range(400)]
+    work = []
+    for number in (200, 800):
+        texts = [(i, " ".join([*base[: i % 390], f"n{i}", *base[i % 390 + 1 :]])) for i in range(number)]
+        met.clear()
+        found = jaccard_components(spark.createDataFrame(texts, "doc_id long, text string"), 5, 80)
+        assert {(r.component_id, r.n_documents) for r in found.collect()} == {(0, number)}
+        work.append(sum(met))
+    assert work[1] <= 5 * work[0]
+
+
+def test_condensed_signatures_connect_the_same_sets():
+    draw = np.random.default_rng(8)
+    owners = np.repeat(np.arange(60), 5)
+    signatures = draw.integers(0, 90, 300).astype(np.uint64)
+    signatures[::25] = 1 << 40
+
+    def connected(owners, signatures):
+        part = np.arange(60)
+        for _ in range(60):
+            for signature in np.unique(signatures):
+                held = owners[signatures == signature]
+                part[held] = part[held].min()
+        return part.tolist()
+
+    owners_left, signatures_left = jaccard_join._condensed(owners, signatures)
+    assert connected(owners_left, signatures_left) == connected(owners, signatures)
+    assert (signatures_left == 1 << 40).sum() == 1
+
+
 def test_linked_sets_share_a_signature():
     draw = np.random.default_rng(3)
     for percent in (80, 85):
@@ -158,7 +198,7 @@ def test_texts_that_share_an_id_are_kept_apart(spark):
     rows = [(None, text("a")), (None, text("a", "end")), (None, text("b")), (7, text("c")), (7, text("d")), (8, text("d", "end"))]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     found = jaccard_components(documents, 5, 80).collect()
-    assert sorted((r.n_shingles, r.n_links) for r in found) == [(56, 0), (56, 0), (56, 1), (56, 1), (57, 1), (57, 1)]
+    assert sorted((r.n_shingles, r.n_documents) for r in found) == [(56, 1), (56, 1), (56, 2), (56, 2), (57, 2), (57, 2)]
     items = spark.createDataFrame([(1, text("a")), (2, text("c"))], "item_id int, text string")
     clean = without_benchmark_items(documents, items).collect()
     assert sorted(row.text for row in clean) == sorted([text("b"), text("d"), text("d", "end")])

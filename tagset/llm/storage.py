@@ -23,9 +23,13 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def broadcast_if_short(table: DataFrame) -> DataFrame:
-    """Mark a stored table of numbers for broadcast if it is short; else leave it to Spark."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def broadcast_if_short(table: DataFrame, numbers: Column | None = None) -> DataFrame:
+    """Mark a stored table of numbers for broadcast if it is short; else leave it to Spark.
+
+    ``numbers`` says how many a row holds if it has arrays; their sum then counts, not the rows.
+    """
+    held = table.count() if numbers is None else table.agg(F.sum(numbers)).first()[0] or 0
+    return F.broadcast(table) if held <= BROADCAST_ROWS else table
 
 
 def likely_matches(frame: DataFrame, key: Column, wanted: DataFrame, column: str) -> DataFrame:

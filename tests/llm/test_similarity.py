@@ -191,6 +191,29 @@ def test_contained_items(spark):
     assert sorted(row.doc_id for row in clean.collect()) == [3, 4, 5, 6]
 
 
+def test_items_of_any_length_equal_brute_force(spark):
+    draw = random.Random(4)
+    text = lambda n: [f"v{draw.randrange(6)}" for _ in range(n)]
+    documents = [(i, " ".join(text(draw.choice([0, 1, 2, 4, 5, 9, 60])))) for i in range(80)]
+    items = [(i, ", ".join(text(1 + i % 8)).upper()) for i in range(40)]
+    expected = set()
+    for doc_id, document in documents:
+        words = document.encode().split()
+        for item_id, item in items:
+            wanted = _shingles(item.replace(",", ""), 5)
+            length = len(next(iter(wanted)))
+            held = {tuple(words[i : i + length]) for i in range(len(words) - length + 1)}
+            if 100 * len(wanted & held) >= 80 * len(wanted):
+                expected.add((doc_id, item_id))
+    documents = spark.createDataFrame(documents, "doc_id long, text string")
+    items = spark.createDataFrame(items, "item_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in contained_items(documents, items).collect()} == expected
+    long_items = {row.item_id for row in items.collect() if row.item_id % 8 >= 4}
+    contaminated = {doc_id for doc_id, item_id in expected if item_id in long_items}
+    clean = {row.doc_id for row in without_benchmark_items(documents, items).collect()}
+    assert clean == set(range(80)) - contaminated
+
+
 def test_texts_that_share_an_id_are_kept_apart(spark):
     words = lambda name: [f"{name}{i}" for i in range(60)]
     text = lambda name, *end: " ".join([*words(name), *end])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tagset.functions.tags import DIGITS, has_bad_token, is_padded, is_tagged, tokens
 from tagset.operators.aggregates import first_reason, replicate_rows
+from tagset.operators.indexing import broadcast_if_small
 
 
 def split_with_repeats(
@@ -92,17 +93,21 @@ def flag_restored_copies(evaluations: DataFrame) -> DataFrame:
     """Add ``restored``: another document of the same run, step and item was stored
     first (earlier ``created_at``, then smaller ``eval_id``).
 
-    The first document per key comes from a ``min`` aggregate (combined map-side)
-    joined back on the key, which adaptive execution can split if a key is hot.
+    Only ids and times are shuffled to find such copies. Unless there are very many, their list
+    then goes to the documents, which stay where they were read.
     """
     keys = ["run_id", "step", "item_id"]
-    firsts = evaluations.groupBy(*keys).agg(F.min(F.struct("created_at", "eval_id")).alias("_first"))
-    firsts = firsts.select(*[F.col(k).alias(f"_{k}") for k in keys], "_first")
+    stored = F.struct("created_at", "eval_id")
+    narrow = evaluations.select(*keys, "created_at", "eval_id")
+    firsts = narrow.groupBy(*keys).agg(F.min(stored).alias("_first"), F.count("*").alias("_documents"))
+    firsts = firsts.where("_documents > 1").select(*[F.col(k).alias(f"_{k}") for k in keys], "_first")
     # Null-safe keys: a document with a missing key still gets its flag.
-    cond = [evaluations[k].eqNullSafe(firsts[f"_{k}"]) for k in keys]
-    return evaluations.join(firsts, cond).withColumn(
-        "restored", F.struct("created_at", "eval_id") != F.col("_first")
-    ).drop("_first", *[f"_{k}" for k in keys])
+    same_key = [narrow[k].eqNullSafe(firsts[f"_{k}"]) for k in keys]
+    later = narrow.join(firsts, same_key).where(stored != F.col("_first")).select(*narrow.columns).distinct()
+    later = later.select(*[F.col(c).alias(f"_{c}") for c in later.columns], F.lit(True).alias("_later"))
+    same = [evaluations[c].eqNullSafe(later[f"_{c}"]) for c in narrow.columns]
+    flagged = evaluations.join(broadcast_if_small(later), same, "left")
+    return flagged.select(*evaluations.columns, F.col("_later").isNotNull().alias("restored"))
 
 
 _LAST_SEGMENT = r"[^/]*$"

@@ -74,12 +74,12 @@ def assert_same_rows(df, sql: str, data_dir: str, columns: list[str] | None = No
         )
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str | None = None) -> str:
     """The physical plan as printed by ``DataFrame.explain``."""
     import contextlib
     import io
 
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain()
+        df.explain(mode=mode)
     return out.getvalue()

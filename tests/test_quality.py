@@ -6,6 +6,7 @@ from tagset.operators.aggregates import argmax_by_key, replicate_rows
 from tests.support import assert_same_rows, plan_text
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -86,6 +87,14 @@ def test_evaluation_reasons(spark):
     }
 
 
+def test_evaluation_checks_shuffle_no_scores(spark, sf001):
+    clean, quarantine = quality.validate_evaluations(spark.read.parquet(f"{sf001}/evaluations.parquet"))
+    for checked in (clean, quarantine):
+        lines = plan_text(checked, "formatted").splitlines()
+        moved = [lines[i + 1] for i, line in enumerate(lines) if re.match(r"\(\d+\) (Exchange|BroadcastExchange)", line)]
+        assert moved and not any("scores" in line for line in moved)
+
+
 def test_best_mark_rules(spark):
     rows = [
         ("plain", "x", 3), ("plain", "y", 9), ("plain", "z", 5),

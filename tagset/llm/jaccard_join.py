@@ -166,10 +166,9 @@ def _condensed(owners: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray,
     again = first != owners
     pairs = np.unique(np.stack([first[again], owners[again]]), axis=1)
     shared = mixed(mixed(pairs[0].view(np.uint64)) + pairs[1].view(np.uint64))
-    return (
-        np.concatenate([owners[begins], pairs[0], pairs[1]]),
-        np.concatenate([signatures[begins], shared, shared]),
-    )
+    owners = np.concatenate([owners[begins], pairs[0], pairs[1]])
+    order = np.argsort(owners, kind="stable")  # runs of one set take less room in a shuffle
+    return owners[order], np.concatenate([signatures[begins], shared, shared])[order]
 
 
 def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:

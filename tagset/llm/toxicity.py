@@ -45,8 +45,10 @@ STARTING_TERMS = """
 SAMPLED_TEXTS = 3000
 LONGEST_SAMPLED = 1 << 15
 #: A word becomes a term if it follows so many different words in toxic texts (copies of
-#: one text count once that way) and is so many times as common there as in clean ones.
+#: one text count once that way) and in so many of them, and is so many times as common
+#: there as in clean ones.
 FEWEST_CONTEXTS = 4
+FEWEST_TEXTS = 3
 LEAST_RATIO = 10
 MOST_LEARNED_TERMS = 400
 #: Shorter terms must be spelled correctly.
@@ -201,9 +203,10 @@ class TermMatcher:
 
 def learned_terms(toxic: Sequence[str], clean: Sequence[str]) -> dict[str, float]:
     """Words that mark toxic texts, with the logarithm of how much more common they are."""
-    before, usual = defaultdict(set), Counter()
+    before, texts, usual = defaultdict(set), Counter(), Counter()
     for text in toxic:
         words = _WORD.findall(text.lower())
+        texts.update(set(words))
         for previous, word in zip(["", *words], words):
             before[word].add(previous)
     for text in clean:
@@ -212,7 +215,7 @@ def learned_terms(toxic: Sequence[str], clean: Sequence[str]) -> dict[str, float
     ratios = {
         word: (len(contexts) + 0.5) / (usual[word] + 0.5) * share
         for word, contexts in before.items()
-        if len(contexts) >= FEWEST_CONTEXTS and len(word) > 3
+        if len(contexts) >= FEWEST_CONTEXTS and texts[word] >= FEWEST_TEXTS and len(word) > 3
     }
     strong = sorted((-len(before[w]), w) for w, ratio in ratios.items() if ratio >= LEAST_RATIO)
     return {word: float(np.log(ratios[word])) for _, word in strong[:MOST_LEARNED_TERMS]}
@@ -264,11 +267,20 @@ class ToxicityModel:
         inputs = np.array([self._sums(text)[0] for text in (*toxic, *clean)])
         labels = np.repeat([1.0, 0.0], [len(toxic), len(clean)])
         start, pull = self._line.copy(), np.diag([0.01, 1.0, 1.0])
+
+        def loss(line: np.ndarray) -> float:
+            sums, away = inputs @ line, line - start
+            return float((np.logaddexp(0, sums) - labels * sums).sum() + away @ pull @ away / 2)
+
         for _ in range(25):
             p = 1 / (1 + np.exp(-np.clip(inputs @ self._line, -30, 30)))
             slope = inputs.T @ (labels - p) - pull @ (self._line - start)
             curve = (inputs * (p * (1 - p))[:, None]).T @ inputs + pull
-            self._line = self._line + np.linalg.solve(curve, slope)
+            step = np.linalg.solve(curve, slope)
+            # With few texts a full step can lead far away, from where none leads back.
+            while np.abs(step).max() > 1e-9 and loss(self._line + step) > loss(self._line):
+                step = step / 2
+            self._line = self._line + step
 
     def shifted(self, odds: float) -> ToxicityModel:
         """Adjust for classes that are more unequal in the corpus than in the sample."""

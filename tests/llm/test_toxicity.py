@@ -78,6 +78,14 @@ def test_terms_are_learned_from_labels(spark):
     assert model.score(sentence(["marigold"]))[1] == 0
 
 
+def test_few_labels_still_rank_abuse_first():
+    texts = [" ".join(DRAW.choices("river stone cloud meadow lamp chair".split(), k=40)) for _ in range(44)]
+    toxic = [f"{text} you stupid idiot" for text in texts[:4]]
+    clean = [f"{text} idiot idiot idiot idiot idiot" for text in texts[4:8]] + texts[8:]
+    model = ToxicityModel(toxic, clean)
+    assert model.score("what a stupid idiot")[0] > model.score("what a quiet river")[0] > 0
+
+
 def test_odd_rows_and_empty_tables(spark):
     texts = [(1, None), (1, None), (2, ""), (None, "idiot " * 50_000), (3, "x" * 100_000)]
     rows = spark.createDataFrame([(i, t, 0.5) for i, t in texts], "doc_id long, text string, score double")

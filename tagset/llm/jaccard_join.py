@@ -39,10 +39,10 @@ BLOCK_SHINGLES = 1 << 20
 PIVOTS = 8
 #: Signatures of a task that are brought together before they are shuffled.
 SIGNATURES_TOGETHER = 1 << 20
-#: Frequent n-grams are found in one document of so many, by a hash of its id, if they
-#: occur so often there; so many are remembered, the most frequent ones.
-SAMPLED_ONE_IN = 8
-OFTEN_IN_SAMPLE = 2
+#: N-grams that are counted together before a task passes on those found more than once.
+SHINGLES_TOGETHER = 1 << 22
+#: N-grams counted so often are frequent; so many are remembered, the most frequent ones.
+OFTEN = 16
 MOST_FREQUENT = 1 << 20
 #: N-grams counted at a time when a unit adds up overlaps.
 COUNTED_TOGETHER = 4096
@@ -137,18 +137,35 @@ def _identity(words: int) -> Callable[[str], Column]:
 
 
 def _frequent_shingles(documents: DataFrame, words: int) -> np.ndarray:
-    """The n-grams that stand in many documents, judged by a sample of documents."""
+    """The n-grams that stand in many documents.
+
+    All documents are read. A task counts the n-grams of many documents at a time and passes
+    on those that repeat there, so one that is missed stands once in each of these lots at most.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = [np.empty(0, np.uint64)], 0
+
+        def repeated() -> pa.RecordBatch:
+            shingles = np.sort(np.concatenate(sets))
+            starts = np.flatnonzero(np.diff(shingles, prepend=~shingles[:1]))
+            counts = np.diff(starts, append=len(shingles))
+            again = counts > 1
+            columns = [pa.array(shingles[starts[again]].view(np.int64)), pa.array(counts[again])]
+            return pa.RecordBatch.from_arrays(columns, names=["shingle", "times"])
+
         for batch in batches:
-            sets = [shingle_set(text.as_py() or "", words) for text in batch.column(0)]
-            flat = np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(flat)], names=["shingle"])
-
-    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED_ONE_IN)) == 0)
-    counts = sample.select("text").mapInArrow(rows, "shingle long").groupBy("shingle").count()
-    often = counts.where(F.col("count") >= OFTEN_IN_SAMPLE)
-    most = often.orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT).select("shingle")
+            for text in batch.column(0):
+                sets.append(shingle_set(text.as_py() or "", words))
+                held += len(sets[-1])
+                if held >= SHINGLES_TOGETHER:
+                    yield repeated()
+                    sets, held = sets[:1], 0
+        yield repeated()
+
+    counts = documents.select("text").mapInArrow(rows, "shingle long, times long")
+    counts = counts.groupBy("shingle").agg(F.sum("times").alias("times"))
+    most = counts.where(F.col("times") >= OFTEN).orderBy(F.desc("times"), "shingle").limit(MOST_FREQUENT).select("shingle")
     return np.sort(most.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 

@@ -225,3 +225,11 @@ def test_texts_that_share_an_id_are_kept_apart(spark):
     items = spark.createDataFrame([(1, text("a")), (2, text("c"))], "item_id int, text string")
     clean = without_benchmark_items(documents, items).collect()
     assert sorted(row.text for row in clean) == sorted([text("b"), text("d"), text("d", "end")])
+
+
+def test_frequent_ngrams_are_counted_over_all_documents(spark):
+    passages = [" ".join(f"p{n}w{i}" for i in range(8)) for n in range(10)]
+    texts = [f"own{n} {passages[n % 10]} end{n}" for n in range(160)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    frequent = set(jaccard_join._frequent_shingles(documents, 5).tolist())
+    assert frequent == {h for passage in passages for h in shingle_set(passage, 5).tolist()}

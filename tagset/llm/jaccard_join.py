@@ -30,7 +30,7 @@ from pyspark.sql.window import Window
 
 from tagset.llm.components import connected_components
 from tagset.llm.shingles import mixed, set_hash, shingle_set
-from tagset.llm.storage import broadcast_if_short, likely_matches, stored
+from tagset.llm.storage import likely_matches, stored, without_matches
 
 #: Documents, and n-grams in all, that a block of a group holds.
 BLOCK_DOCUMENTS = 128
@@ -44,6 +44,8 @@ SHINGLES_TOGETHER = 1 << 22
 #: N-grams counted so often are frequent; so many are remembered, the most frequent ones.
 OFTEN = 16
 MOST_FREQUENT = 1 << 20
+#: Signatures of 48 bits take less room in a shuffle; equal ones are only candidates.
+_SPARED_BITS = np.uint64(16)
 #: N-grams counted at a time when a unit adds up overlaps.
 COUNTED_TOGETHER = 4096
 
@@ -63,17 +65,22 @@ class Fragments:
         while self._edges[-1] < 1 << 40:
             self._edges.append(max(self._edges[-1] + 1, self._edges[-1] * 3 // 2))
 
-    def _levels(self, size: int) -> Iterator[tuple[int, int]]:
-        """The levels of a set and the most n-grams in which linked sets differ there."""
+    def _levels(self, size: int) -> Iterator[tuple[int, int, int]]:
+        """The levels of a set, the most n-grams in which linked sets differ there, and in
+        which this set differs from a linked one."""
         level = int(np.searchsorted(self._edges, size, "right")) - 1
-        while self._edges[level] <= 100 * size // self.percent:
+        partner = 100 * size // self.percent
+        while self._edges[level] <= partner:
             largest = self._edges[level + 1] - 1
-            yield level, 2 * largest * (100 - self.percent) // (100 + self.percent)
+            most, own = 2 * largest, size + min(largest, partner)
+            yield level, *(n * (100 - self.percent) // (100 + self.percent) for n in (most, own))
             level += 1
 
-    def _cut(self, elements: np.ndarray, level: int, differing: int) -> tuple[np.ndarray, bool]:
+    def _cut(
+        self, elements: np.ndarray, level: int, most: int, differing: int
+    ) -> tuple[np.ndarray, bool]:
         """Hashes of fragments, and whether there are too many for all to differ."""
-        cuts = differing + 1 + (differing + 1) // 2
+        cuts = most + 1 + (most + 1) // 2
         place = ((elements >> np.uint64(32)) * np.uint64(cuts)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(place, prepend=np.uint64(cuts)))
         if not len(starts):
@@ -82,11 +89,10 @@ class Fragments:
         signatures = mixed(set_hash(elements, starts) + mixed(name))
         if len(starts) <= differing:
             return signatures, False
-        # Small fragments are alike by chance. More than ``differing`` of the larger ones
-        # are enough: at least one of them is the same in both sets.
+        # Small fragments are alike by chance. One more than ``differing`` of the largest, in
+        # an order that all sets share, are enough: at least one is chosen in both sets.
         sizes = np.diff(starts, append=len(elements))
-        middle = len(sizes) - differing - 1
-        return signatures[sizes >= np.partition(sizes, middle)[middle]], True
+        return signatures[np.lexsort((signatures, sizes))[-differing - 1 :]], True
 
     def signatures(self, elements: np.ndarray) -> np.ndarray:
         """Values of which two linked sets have at least one in common.
@@ -97,18 +103,18 @@ class Fragments:
         place = np.searchsorted(self._frequent[:-1], elements)
         frequent = self._frequent[place] == elements
         found = []
-        for level, differing in self._levels(len(elements)):
-            signatures, enough = self._cut(elements[~frequent], level, differing)
+        for level, most, differing in self._levels(len(elements)):
+            signatures, enough = self._cut(elements[~frequent], level, most, differing)
             found.append(signatures)
             if not enough:
-                signatures, enough = self._cut(elements, level + 64, differing)
+                signatures, enough = self._cut(elements, level + 64, most, differing)
                 found.append(signatures)
             if not enough:
                 # Too many fragments are empty for a common one to be certain. The least
                 # common n-gram of two such sets is among the first of both.
                 ordered = np.concatenate([elements[~frequent], elements[frequent]])
                 found.append(mixed(ordered[: differing + 1] + np.uint64(level)))
-        return np.concatenate(found) if found else elements
+        return np.concatenate(found) >> _SPARED_BITS if found else elements
 
 
 def _as_lists(values: list[np.ndarray]) -> pa.Array:
@@ -185,6 +191,7 @@ def _condensed(owners: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray,
     shared = mixed(mixed(pairs[0].view(np.uint64)) + pairs[1].view(np.uint64))
     owners = np.concatenate([owners[begins], pairs[0], pairs[1]])
     order = np.argsort(owners, kind="stable")  # runs of one set take less room in a shuffle
+    shared >>= _SPARED_BITS
     return owners[order], np.concatenate([signatures[begins], shared, shared])[order]
 
 
@@ -502,8 +509,9 @@ def one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -
         ),
         "kept",
     )
-    once = broadcast_if_short(kept.where("not kept_document.repeated"))
-    plain = documents.join(once, documents["doc_id"].eqNullSafe(once.kept_document.id), "left_semi")
+    once = kept.where("not kept_document.repeated").select("kept_document.id")
+    left_out = stored(rows.join(once, rows.id.eqNullSafe(once.id), "left_anti").select("id"), "left-out")
+    plain = without_matches(documents, documents["doc_id"], left_out, "id")
     # Where ids repeat, the text decides which row is meant.
     again = stored(kept.where("kept_document.repeated").select(F.col("kept_document.id").alias("again_id"), F.col("kept_document.set_id").alias("again_set")), "again")
     rows = likely_matches(documents, documents["doc_id"], again, "again_id")

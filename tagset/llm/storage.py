@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagset.operators.indexing import likely_members, mark_likely_members
 from tagset.session import scratch_path
 
 #: Tables of a few numbers per row are sent to every executor up to so many rows.
@@ -36,9 +37,26 @@ def likely_matches(frame: DataFrame, key: Column, wanted: DataFrame, column: str
     """``frame`` without most rows whose ``key`` is not in ``wanted[column]``.
 
     It spares a join with the stored table ``wanted`` from moving the others. Keys are
-    compared by a 64-bit hash; above ``BROADCAST_ROWS`` wanted rows nothing is left out.
+    compared by a 64-bit hash, or by a bounded filter above ``BROADCAST_ROWS`` wanted rows.
     """
+    hashes = wanted.select(F.xxhash64(column).alias("wanted_hash"))
     if wanted.count() > BROADCAST_ROWS:
-        return frame
-    hashes = wanted.select(F.xxhash64(column).alias("wanted_hash")).distinct()
-    return frame.join(F.broadcast(hashes), F.xxhash64(key) == hashes.wanted_hash, "left_semi")
+        hashed = frame.withColumn("wanted_hash", F.xxhash64(key))
+        return likely_members(hashed, ["wanted_hash"], hashes).drop("wanted_hash")
+    return frame.join(F.broadcast(hashes.distinct()), F.xxhash64(key) == hashes.wanted_hash, "left_semi")
+
+
+def without_matches(frame: DataFrame, key: Column, unwanted: DataFrame, column: str) -> DataFrame:
+    """``frame`` without the rows whose ``key`` is in the stored table ``unwanted``; null equals null.
+
+    If ``unwanted`` is too long for a broadcast, only rows that a bounded filter takes for
+    unwanted ones are moved to be compared.
+    """
+    if unwanted.count() <= BROADCAST_ROWS:
+        return frame.join(F.broadcast(unwanted), key.eqNullSafe(unwanted[column]), "left_anti")
+    hashed = frame.select("*", key.alias("own_key"), F.xxhash64(key).alias("own_hash"))
+    hashes = unwanted.select(F.xxhash64(column).alias("own_hash"))
+    marked = mark_likely_members(hashed, ["own_hash"], hashes, "likely")
+    unclear = marked.where("likely")
+    compared = unclear.join(unwanted, unclear.own_key.eqNullSafe(unwanted[column]), "left_anti")
+    return marked.where("not likely").union(compared).select(*frame.columns)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagset.llm import jaccard_join
+from tagset.llm import jaccard_join, storage
 from tagset.llm.components import connected_components
 from tagset.llm.decontamination import contained_items, without_benchmark_items
 from tagset.llm.jaccard_join import Fragments, jaccard_components, one_of_each_group
@@ -233,3 +233,17 @@ def test_frequent_ngrams_are_counted_over_all_documents(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     frequent = set(jaccard_join._frequent_shingles(documents, 5).tolist())
     assert frequent == {h for passage in passages for h in shingle_set(passage, 5).tolist()}
+
+
+def test_rows_are_left_out_alike_beyond_the_broadcast_bound(spark, monkeypatch):
+    rows = [(i, f"text {i}") for i in range(500)] + [(None, "none"), (7, "again")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    unwanted = spark.createDataFrame([(i,) for i in [*range(0, 500, 7), None]], "id long")
+    left = lambda: sorted(storage.without_matches(documents, documents.doc_id, unwanted, "id").collect())
+    wanted = sorted(row for row in rows if row[0] is not None and row[0] % 7)
+    assert left() == wanted
+    monkeypatch.setattr(storage, "BROADCAST_ROWS", 0)
+    assert left() == wanted
+    found = storage.likely_matches(documents, documents.doc_id, unwanted, "id").collect()
+    assert {row for row in rows if row not in wanted} <= {tuple(row) for row in found}
+    assert len(found) < 150

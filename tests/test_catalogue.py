@@ -254,3 +254,31 @@ def test_names_match_without_accents_case_and_spacing(spark):
     counts = spark.createDataFrame([("3", 2), ("20", 2), ("4", 9)], "tag string, count long")
     found = KW.same_names(keywords, counts, counts.where("count > 3"), 3).collect()
     assert list(map(tuple, found)) == [("1", ["1", "20", "3"], 4, 0, True)]
+
+
+def test_related_tags_match_a_plain_model(spark, monkeypatch):
+    from itertools import permutations
+
+    from tagset.operators import keywords as KW
+
+    # Small tables and pieces, so that tags fall into several groups and lists into several pieces.
+    monkeypatch.setattr(KW, "MOST_CELLS", 10)
+    monkeypatch.setattr(KW, "PIECE", 7)
+    lists = [[str(t) for t in range(25) if (i * 7 + t * t) % (t % 6 + 2) == 0] for i in range(40)]
+    rows = [(str(i % 35), ",".join([*tags, "other", "3"]), None) for i, tags in enumerate(lists)]
+    rows.append((None, "1,2,3", None))
+    retained = spark.createDataFrame([(str(t),) for t in range(25)], "tag string")
+    images = {}
+    for item, tags, _ in rows[:-1]:
+        for tag in set(tags.split(",")) - {"other"}:
+            images.setdefault(tag, set()).add(item)
+    want = {}
+    for one, other in permutations(images, 2):
+        if shared := len(images[one] & images[other]):
+            similarity = shared / len(images[one] | images[other])
+            want.setdefault(one, []).append((-similarity, other, shared))
+    want = {(tag, rank, other, shared, -low) for tag, found in want.items()
+            for rank, (low, other, shared) in enumerate(sorted(found)[:4], 1)}
+    found = KW.related_tags(spark.createDataFrame(rows, META_SCHEMA), retained, most=4)
+    assert set(map(tuple, found.collect())) == want
+    assert KW.related_tags(spark.createDataFrame(rows, META_SCHEMA), retained.limit(0)).collect() == []

@@ -110,14 +110,20 @@ def manifest_label_ids(manifest: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def manifest_label_distribution(manifest: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per vocabulary tag: manifest items carrying it and its total occurrences."""
-    per_item = (
-        manifest.select("item_id", F.explode(tokens(F.col("tags"))).alias("tag"))
-        .groupBy("tag", "item_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    per_tag = per_item.groupBy("tag").agg(
-        F.count(F.lit(1)).alias("images"), F.sum("_n").alias("occurrences")
+    """Per vocabulary tag: manifest items carrying it and its total occurrences.
+
+    The manifest has one row per item, so repeats are told apart within the row and a task
+    only keeps a sum for each tag.
+    """
+
+    def counted(tags, images, occurrences):
+        return F.transform(tags, lambda tag: F.struct(
+            tag.alias("tag"), F.lit(images).alias("images"), F.lit(occurrences).alias("occurrences")))
+
+    lists = tokens(F.col("tags"))
+    rows = F.concat(counted(F.array_distinct(lists), 1, 0), counted(lists, 0, 1))
+    per_tag = manifest.select(F.inline(rows)).groupBy("tag").agg(
+        F.sum("images").alias("images"), F.sum("occurrences").alias("occurrences")
     )
     return vocabulary.select("index", "tag").join(per_tag, "tag", "left").select(
         "index",

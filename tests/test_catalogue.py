@@ -1,6 +1,8 @@
 """Training-set job: small hand-built cases, expected-result SQL on the given tables,
 and the laws of the vocabulary index."""
 
+import re
+
 import os
 
 import pytest
@@ -282,3 +284,12 @@ def test_related_tags_match_a_plain_model(spark, monkeypatch):
     found = KW.related_tags(spark.createDataFrame(rows, META_SCHEMA), retained, most=4)
     assert set(map(tuple, found.collect())) == want
     assert KW.related_tags(spark.createDataFrame(rows, META_SCHEMA), retained.limit(0)).collect() == []
+
+
+def test_label_distribution_keeps_no_items(spark):
+    manifest = spark.createDataFrame([("1", "a,b,a"), ("2", "a"), ("3", "c")], "item_id string, tags string")
+    vocabulary = spark.createDataFrame([("a", 0), ("b", 1), ("d", 2)], "tag string, index long")
+    found = M.manifest_label_distribution(manifest, vocabulary)
+    assert sorted(map(tuple, found.collect())) == [(0, "a", 2, 3), (1, "b", 1, 1), (2, "d", 0, 0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"keys=\[[^\]]*item_id", plan)

@@ -22,6 +22,8 @@ BLOCK = 20_000
 #: Each label may differ from its share by this number of images or part of them.
 LEAST_ERROR, ERROR = 5, 0.02
 _PASSES = 50
+#: Images judged together after a change; twice as many each time that none changes.
+_AHEAD = 16
 #: Stands for the label that all images carry; a keyword is never empty.
 _ALL = ""
 
@@ -31,16 +33,32 @@ def _chosen(labels: list[np.ndarray], wanted: np.ndarray, weights: np.ndarray) -
 
     Images are taken or given back, one after the other, as long as that lowers the
     weighted sum of squared errors. Labels that are then still off gain weight.
+
+    Most images stay as they are, so the next ones are judged together, up to the first
+    that changes.
     """
     taken, error = np.zeros(len(labels), bool), -wanted.astype(float)
+    sizes = np.array([len(own) for own in labels])
+    starts, every = np.append(0, np.cumsum(sizes)), np.concatenate(labels)
     for _ in range(_PASSES):
         changed = False
-        for image, own in enumerate(labels):
-            step = -1 if taken[image] else 1
-            if weights[own] @ (2 * step * error[own] + 1) < -1e-12:
-                error[own] += step
-                taken[image] = not taken[image]
-                changed = True
+        # Sums in another order differ a little; what is this close is judged alone.
+        close = 1e-12 * (1 + weights.max() * (2 * np.abs(error).max() + 1) * sizes.max())
+        image, ahead = 0, _AHEAD
+        while image < len(labels):
+            end = min(image + ahead, len(labels))
+            some = every[starts[image]:starts[end]]
+            steps = np.repeat(np.where(taken[image:end], -2, 2), sizes[image:end])
+            change = np.add.reduceat(weights[some] * (steps * error[some] + 1), starts[image:end] - starts[image])
+            ahead *= 2
+            for place in image + np.flatnonzero(change < close):
+                own, step = labels[place], -1 if taken[place] else 1
+                if weights[own] @ (2 * step * error[own] + 1) < -1e-12:
+                    error[own] += step
+                    taken[place] = not taken[place]
+                    changed, end, ahead = True, place + 1, _AHEAD
+                    break
+            image = end
         if not error.any():
             break
         if not changed:
@@ -51,8 +69,9 @@ def _chosen(labels: list[np.ndarray], wanted: np.ndarray, weights: np.ndarray) -
 def with_parts(manifest: DataFrame, share: float = SHARE) -> DataFrame:
     """``manifest`` with ``part``: ``validation`` for a ``share`` of every label's images,
     else ``train``. The parts only depend on the rows, not on how they are stored."""
+    manifest = checkpointed(manifest)  # it is counted, then read twice
     blocks = max(1, -(-manifest.count() // BLOCK))
-    placed = checkpointed(manifest.withColumn("_block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int")))
+    placed = manifest.withColumn("_block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int"))
     labels = F.array_union(F.array(F.lit(_ALL)), tokens(F.col("tags")))
     counts = placed.select("_block", F.explode(labels).alias("label")).groupBy("label", "_block").count()
     whole = Window.partitionBy("label")

@@ -48,3 +48,43 @@ def test_split_manifest_is_written_in_two_parts(spark, odd, tmp_path):
 
 def test_split_of_an_empty_manifest(spark):
     assert splitting.with_parts(_manifest(spark, 1).limit(0)).collect() == []
+
+
+def test_manifest_is_computed_once(spark):
+    from tagset.session import checkpointed
+
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    manifest = _manifest(spark, 1).limit(200)
+    manifest = manifest.mapInPandas(counted, manifest.schema)
+    checkpointed(manifest)
+    once = computed.value
+    splitting.with_parts(manifest).collect()
+    assert computed.value == 2 * once
+
+
+def test_images_judged_together_are_chosen_as_one_by_one():
+    import numpy as np
+
+    random = np.random.default_rng(5)
+    labels = [np.append(0, 1 + random.choice(60, random.integers(1, 9), replace=False)) for _ in range(900)]
+    wanted = np.bincount(np.concatenate(labels), minlength=61) // 10
+    weights = 1 / (5 + random.random(61))
+    taken, error, w = np.zeros(900, bool), -wanted.astype(float), weights
+    for _ in range(splitting._PASSES):
+        before = taken.copy()
+        for image, own in enumerate(labels):
+            step = -1 if taken[image] else 1
+            if w[own] @ (2 * step * error[own] + 1) < -1e-12:
+                error[own] += step
+                taken[image] = not taken[image]
+        if not error.any():
+            break
+        if (before == taken).all():
+            w = w * (1 + np.abs(error))
+    assert (splitting._chosen(labels, wanted, weights) == taken).all()

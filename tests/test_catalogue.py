@@ -293,3 +293,8 @@ def test_label_distribution_keeps_no_items(spark):
     assert sorted(map(tuple, found.collect())) == [(0, "a", 2, 3), (1, "b", 1, 1), (2, "d", 0, 0)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"keys=\[[^\]]*item_id", plan)
+
+
+def test_family_pairs_stay_with_their_images(spark, sf001):
+    plan = catalogue.keyword_family_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(\w+#\d+, item_id|hashpartitioning\(item_id#\d+, \w+#", plan)

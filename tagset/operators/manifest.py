@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagset.functions.tags import asset_url, is_tagged, tokens
-from tagset.operators.tags import item_tag_pairs, tagged_rows
+from tagset.operators.tags import item_tag_pairs, label_names, numbered_tags, tagged_rows
 
 DEFAULT_URL_PREFIX = "https://assets.example/images/"
 
@@ -156,15 +156,14 @@ def top_list_coverage(pairs: DataFrame, item_meta: DataFrame, item_pairs: DataFr
     )
 
 
-def item_vocabulary_coverage(pairs: DataFrame, retained: DataFrame) -> DataFrame:
+def item_vocabulary_coverage(item_meta: DataFrame, retained: DataFrame) -> DataFrame:
     """Per item: tokens, retained tokens and distinct retained tags."""
-    flagged = pairs.where(F.col("item_id").isNotNull()).join(
-        retained.select("tag").withColumn("_kept", F.lit(True)), "tag", "left"
-    )
-    return flagged.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("tokens"),
-        F.count_if(F.col("_kept").isNotNull()).cast("bigint").alias("retained"),
-        F.count_distinct(F.when(F.col("_kept").isNotNull(), F.col("tag"))).alias("distinct_retained"),
+    numbers = F.col("numbers")
+    return numbered_tags(item_meta, label_names(retained)).select(
+        "item_id",
+        "tokens",
+        F.size(numbers).cast("bigint").alias("retained"),
+        F.size(F.array_distinct(numbers)).cast("bigint").alias("distinct_retained"),
     )
 
 

@@ -197,7 +197,7 @@ def top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, how many of its tokens survive the vocabulary filter."""
     cat = Catalogue(spark, data_dir)
-    return M.item_vocabulary_coverage(cat.pairs, cat.retained)
+    return M.item_vocabulary_coverage(cat.item_meta, cat.retained)
 
 
 def repeated_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:

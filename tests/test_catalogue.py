@@ -298,3 +298,12 @@ def test_label_distribution_keeps_no_items(spark):
 def test_family_pairs_stay_with_their_images(spark, sf001):
     plan = catalogue.keyword_family_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(\w+#\d+, item_id|hashpartitioning\(item_id#\d+, \w+#", plan)
+
+
+def test_coverage_counts_tokens_where_they_are_read(spark, small):
+    meta, _ = small
+    found = M.item_vocabulary_coverage(meta, spark.createDataFrame([("a",), ("c",)], "tag string"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("i1", 3, 1, 1), ("i2", 3, 3, 2), ("i4", 1, 0, 0), ("i5", 3, 1, 1), ("i6", 3, 2, 2)
+    ]
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()

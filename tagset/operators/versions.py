@@ -59,23 +59,29 @@ class Versions:
         frame.write.mode("errorifexists").parquet(self.new())
 
 
+def digests(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of each row, and in ``row`` the SHA-256 of its other values."""
+    values = F.to_json(F.struct(*[c for c in frame.columns if c not in keys]))
+    return frame.select(*keys, F.unhex(F.sha2(values, 256)).alias("row"))
+
+
 def merge_by_key(table: Versions, incoming: DataFrame, keys: Sequence[str]) -> dict[str, int]:
     """Make the table hold exactly ``incoming`` (one row per key); return the changes.
 
     New keys are inserted, changed rows updated and missing keys deleted. When nothing
     changes no version is written, so repeating a merge leaves the table untouched.
+    Only keys and digests are shuffled to find the changes.
     """
     current = table.read()
     if current is None:
         table.write(incoming)
         return {"inserted": table.read().count(), "updated": 0, "deleted": 0, "unchanged": 0}
-    values = [c for c in incoming.columns if c not in keys]
-    side = lambda frame: frame.select(*keys, F.struct(F.lit(1), *values).alias("row"))
-    old, new = side(current).alias("old"), side(incoming).alias("new")
+    old = digests(current.select(*incoming.columns), keys).alias("old")
+    new = digests(incoming, keys).alias("new")
     change = (
         F.when(F.col("old.row").isNull(), "inserted")
         .when(F.col("new.row").isNull(), "deleted")
-        .when(F.col("old.row").eqNullSafe(F.col("new.row")), "unchanged")
+        .when(F.col("old.row") == F.col("new.row"), "unchanged")
         .otherwise("updated")
     )
     found = old.join(new, list(keys), "full_outer").groupBy(change.alias("change")).count().collect()

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tagset.operators.versions import Versions, merge_by_key
+from tagset.operators.versions import Versions, digests, merge_by_key
 from tagset.plans import tables
 from tagset.sources.tables import read_table
 from tests.support import plan_text
@@ -137,3 +137,10 @@ def test_partitioned_writes_make_few_files(spark, sf001, tmp_path):
         spark.conf.unset(setting)
     for name in ("store", "current"):
         assert len(list((tmp_path / name).rglob("*.parquet"))) <= 1.5 * checkpoints
+
+
+def test_merge_compares_digests_of_all_values(spark):
+    rows = [("1", "a", None), ("2", None, "a"), ("3", "", None), ("4", None, None), ("5", "a", None)]
+    found = {r.item_id: r.row for r in digests(spark.createDataFrame(rows, "item_id string, x string, y string"), ["item_id"]).collect()}
+    assert found["1"] == found["5"] and len(set(found.values())) == 4
+    assert {len(value) for value in found.values()} == {32}

@@ -83,13 +83,12 @@ def item_tag_sets(item_meta: DataFrame) -> DataFrame:
     return lists.select("item_id", F.array_distinct(tokens(F.array_join("lists", SEPARATOR))).alias("tags"))
 
 
-def tag_item_counts(pairs: DataFrame) -> DataFrame:
-    """Distinct non-null item ids per token: ``(tag, items)``.
-
-    Planned as two aggregations, first on ``(tag, item_id)`` and then on ``tag``, so a
-    popular tag never holds its item set in one task.
-    """
-    return pairs.groupBy("tag").agg(F.count_distinct("item_id").alias("items"))
+def tag_item_counts(item_meta: DataFrame) -> DataFrame:
+    """Distinct non-null item ids per token: ``(tag, items)``; 0 for tokens of rows without id."""
+    of_items = item_tag_sets(item_meta).select(F.explode("tags").alias("tag"), F.lit(1).alias("items"))
+    without_id = tagged_rows(item_meta).where("item_id is null")
+    others = without_id.select(F.explode(tokens(F.col("tags"))).alias("tag"), F.lit(0).alias("items"))
+    return of_items.union(others).groupBy("tag").agg(F.sum("items").alias("items"))
 
 
 def retained_tags(counts: DataFrame, threshold: int = DEFAULT_THRESHOLD, count_col: str = "count") -> DataFrame:
@@ -111,7 +110,7 @@ def build_vocabulary(item_meta: DataFrame, threshold: int = DEFAULT_THRESHOLD) -
 
 def build_vocabulary_by_items(item_meta: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Like :func:`build_vocabulary`, but ``count`` is the number of distinct items."""
-    counts = tag_item_counts(item_tag_pairs(item_meta)).withColumnRenamed("items", "count")
+    counts = tag_item_counts(item_meta).withColumnRenamed("items", "count")
     return index_vocabulary(retained_tags(counts, threshold))
 
 

@@ -35,8 +35,8 @@ def approx_distinct_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_items_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct images per token (exact, hence within any stated error)."""
-    pairs = T.item_tag_pairs(read_table(spark, data_dir, "image_meta"))
-    return T.tag_item_counts(pairs).select("tag", F.col("items").alias("approx_items"))
+    meta = read_table(spark, data_dir, "image_meta")
+    return T.tag_item_counts(meta).select("tag", F.col("items").alias("approx_items"))
 
 
 def heavy_tags(pairs: DataFrame, per_mille: int = HEAVY_SHARE_PER_MILLE) -> DataFrame:

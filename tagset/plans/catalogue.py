@@ -160,7 +160,7 @@ def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct items per token (the 'images per keyword' measure)."""
-    return T.tag_item_counts(Catalogue(spark, data_dir).pairs)
+    return T.tag_item_counts(Catalogue(spark, data_dir).item_meta)
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -307,3 +307,11 @@ def test_coverage_counts_tokens_where_they_are_read(spark, small):
         ("i1", 3, 1, 1), ("i2", 3, 3, 2), ("i4", 1, 0, 0), ("i5", 3, 1, 1), ("i6", 3, 2, 2)
     ]
     assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_items_per_tag_shuffle_lists_not_pairs(spark):
+    meta = spark.createDataFrame([("1", "a,a,b", None), ("1", "b,c,", None), (None, "a,n", None)], META_SCHEMA)
+    found = T.tag_item_counts(meta)
+    assert dict(map(tuple, found.collect())) == {"a": 1, "b": 1, "c": 1, "": 1, "n": 0}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(tag#\d+, item_id", plan)

@@ -1,9 +1,8 @@
 """Training-set job: small hand-built cases, expected-result SQL on the given tables,
 and the laws of the vocabulary index."""
 
-import re
-
 import os
+import re
 
 import pytest
 from hypothesis import given, settings

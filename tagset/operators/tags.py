@@ -14,6 +14,8 @@ from tagset.functions.tags import SEPARATOR, is_label_token, is_tagged, tokens
 from tagset.operators.indexing import index_by_order
 
 DEFAULT_THRESHOLD = 300
+#: Metadata rows whose tags are brought together in one task.
+ROWS_PER_TASK = 25_000
 
 
 def tagged_rows(item_meta: DataFrame) -> DataFrame:
@@ -76,9 +78,11 @@ def tag_counts(pairs: DataFrame) -> DataFrame:
 def item_tag_sets(item_meta: DataFrame) -> DataFrame:
     """``(item_id, tags)``: the distinct tokens of every item with an id, as an array.
 
-    Whole lists are shuffled, not the tokens in them.
+    Whole lists are shuffled, not the tokens in them. A task gets about ``ROWS_PER_TASK``
+    rows however large the table is, because callers split the lists again.
     """
-    rows = tagged_rows(item_meta).where("item_id is not null")
+    tasks = max(1, -(-item_meta.count() // ROWS_PER_TASK))
+    rows = tagged_rows(item_meta).where("item_id is not null").repartition(tasks, "item_id")
     lists = rows.groupBy("item_id").agg(F.collect_set("tags").alias("lists"))
     return lists.select("item_id", F.array_distinct(tokens(F.array_join("lists", SEPARATOR))).alias("tags"))
 

@@ -314,3 +314,9 @@ def test_items_per_tag_shuffle_lists_not_pairs(spark):
     assert dict(map(tuple, found.collect())) == {"a": 1, "b": 1, "c": 1, "": 1, "n": 0}
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(tag#\d+, item_id", plan)
+
+
+def test_larger_tables_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(T, "ROWS_PER_TASK", 3)
+    meta = spark.createDataFrame([(str(i), "a,b", None) for i in range(40)], META_SCHEMA)
+    assert T.item_tag_sets(meta).rdd.getNumPartitions() == 14

@@ -210,74 +210,92 @@ def label_prevalence(scored: DataFrame, keys: Sequence[str] = ("run_id",)) -> Da
 
 #: Score ranges that the running totals of one label are split into.
 SCORE_RANGES = 64
+#: Scores that are ranked in one task; labels are split when a group has more examples.
+SCORES_PER_TASK = 500_000
+#: Up to this many tasks Spark deals rows out as they come, without holding them in memory.
+#: Larger tables give each task more scores instead.
+MOST_TASKS = 200
 
 
-def score_outcomes(prepared: DataFrame, keys: Sequence[str] = CHECKPOINT) -> DataFrame:
-    """Per group, label and distinct valid score: the examples that score the label so,
-    ``pos`` with the label in truth and ``neg`` without.
+def truth_counts(prepared: DataFrame, keys: Sequence[str] = CHECKPOINT) -> DataFrame:
+    """Per group and label, the examples with the label in truth (``positives``).
 
-    One scan also counts the examples with the label in truth (``positives``, in the row
-    with a null score) and all examples (``examples``, in the row with a null label).
+    The row of a group with a null label holds its ``examples`` and stored ``scores``.
     """
-    ex = prepared.where("is_example")
-    truth_set = F.array_distinct("truth_clean")
-    no_label, no_score = F.lit(None).cast("bigint"), F.lit(None).cast("double")
+    def row(label, positives=0, examples=0, scores=F.lit(0)):
+        return F.struct(label.alias("label"), F.lit(positives).alias("positives"),
+                        F.lit(examples).alias("examples"), scores.alias("scores"))
 
-    def row(label, score, pos=F.lit(0), neg=F.lit(0), positives=0, examples=0):
-        return F.struct(
-            label.alias("label"), score.alias("score"), pos.alias("pos"), neg.alias("neg"),
-            F.lit(positives).alias("positives"), F.lit(examples).alias("examples"),
-        )
+    rows = F.concat(
+        F.transform(F.array_distinct("truth_clean"), lambda label: row(label, positives=1)),
+        F.array(row(F.lit(None).cast("bigint"), examples=1, scores=F.size("scores"))),
+    )
+    sums = [F.sum(c).alias(c) for c in ("positives", "examples", "scores")]
+    return _explode_structs(prepared.where("is_example"), keys, rows).groupBy(*keys, "label").agg(*sums)
 
-    def scored(entry):
-        label = entry["key"].cast("bigint")
-        true = F.array_contains(truth_set, label).cast("int")
-        # 0.0 + score makes -0.0 the same score as 0.0.
-        return row(label, F.lit(0.0) + entry["value"], true, 1 - true)
 
-    rows = F.concat(
-        F.transform(F.map_entries("valid"), scored),
-        F.transform(truth_set, lambda label: row(label, no_score, positives=1)),
-        F.array(row(no_label, no_score, examples=1)),
+def score_outcomes(prepared: DataFrame, keys: Sequence[str] = CHECKPOINT) -> DataFrame:
+    """One row per example and valid score: ``pos`` is 1 with the label in truth, else ``neg`` is.
+
+    Few examples score a label alike, so equal scores are not counted together first:
+    that would hold nearly all scores of a task in memory.
+    """
+    scores = prepared.where("is_example").select(
+        *keys, "truth_clean", F.explode_outer("valid").alias("_key", "_value")
     )
-    sums = [F.sum(c).alias(c) for c in ("pos", "neg", "positives", "examples")]
-    return _explode_structs(ex, keys, rows).groupBy(*keys, "label", "score").agg(*sums)
+    label = F.col("_key").cast("bigint")
+    true = F.array_contains("truth_clean", label).cast("int")
+    # 0.0 + score makes -0.0 the same score as 0.0.
+    return scores.where("_key is not null").select(
+        *keys, label.alias("label"), (F.lit(0.0) + F.col("_value")).alias("score"), true.alias("pos")
+    ).withColumn("neg", 1 - F.col("pos"))
 
 
-def running_totals(per_score: DataFrame, keys: Sequence[str]) -> DataFrame:
+def running_totals(per_score: DataFrame, keys: Sequence[str], ranges: int = SCORE_RANGES,
+                   tasks: int | None = None) -> DataFrame:
     """Add ``tp`` and ``fp``: ``pos`` and ``neg`` summed over all scores at least as high.
 
-    Scores of a key are summed within ranges first; a key then only needs one row per
-    range in a task, so a label with very many scores is spread over many tasks.
+    With more than one range, scores of a key are summed within ranges first; a key then
+    only needs one row per range in a task, so a label with very many scores is spread
+    over many tasks. ``tasks`` fixes the number of tasks that rank the scores.
     """
-    inside = F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0))
-    ranged = per_score.withColumn("_range", F.floor(inside * SCORE_RANGES).cast("int"))
-    above = Window.partitionBy(*keys).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranged.groupBy(*keys, "_range").agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
-    higher = ranges.select(
-        *keys, "_range",
-        F.coalesce(F.sum("_pos").over(above), F.lit(0)).alias("_pos"),
-        F.coalesce(F.sum("_neg").over(above), F.lit(0)).alias("_neg"),
-    )
-    within = Window.partitionBy(*keys, "_range").orderBy(F.desc("score")).rowsBetween(
+    spread, parts = per_score, list(keys)
+    if ranges > 1:
+        inside = F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0))
+        spread, parts = spread.withColumn("_range", F.floor(inside * ranges).cast("int")), [*keys, "_range"]
+    if tasks:
+        spread = spread.repartition(tasks, *parts)
+    # Rows with equal scores are in each other's totals.
+    within = Window.partitionBy(*parts).orderBy(F.desc("score")).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    sums = ranged.select(
+    sums = spread.select(
         "*", F.sum("pos").over(within).alias("tp"), F.sum("neg").over(within).alias("fp")
     )
-    return sums.join(higher, [*keys, "_range"]).select(
+    if ranges == 1:
+        return sums
+    above = Window.partitionBy(*keys).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = spread.groupBy(*parts).agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
+    higher = totals.select(
+        *parts,
+        F.coalesce(F.sum("_pos").over(above), F.lit(0)).alias("_pos"),
+        F.coalesce(F.sum("_neg").over(above), F.lit(0)).alias("_neg"),
+    )
+    return sums.join(higher, parts).select(
         *per_score.columns, (F.col("tp") + F.col("_pos")).alias("tp"),
         (F.col("fp") + F.col("_neg")).alias("fp"),
     )
 
 
 def _ranked_labels(prepared: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Score outcomes, stored once for their two uses, and the running totals of labels
-    that are true somewhere, with ``positives``."""
-    outcomes = checkpointed(score_outcomes(prepared, keys))
-    true = outcomes.where("positives > 0").select(*keys, "label", "positives")
-    scores = outcomes.where("score is not null").drop("positives", "examples")
-    return outcomes, running_totals(scores.join(true, [*keys, "label"]), [*keys, "label"])
+    """Truth counts, stored once for their uses, and the running totals of all scores,
+    ranked in tasks of about ``SCORES_PER_TASK``."""
+    counts = checkpointed(truth_counts(prepared, keys))
+    whole = counts.where("label is null")
+    size = whole.agg(F.sum("scores").alias("scores"), F.max("examples").alias("most")).first()
+    tasks = min(MOST_TASKS, -(-(size.scores or 1) // SCORES_PER_TASK))
+    ranges = SCORE_RANGES if (size.most or 0) > SCORES_PER_TASK else 1
+    return counts, running_totals(score_outcomes(prepared, keys), ["label", *keys], ranges, tasks)
 
 
 def best_threshold_per_label(prepared: DataFrame, keys: Sequence[str] = CHECKPOINT) -> DataFrame:
@@ -286,7 +304,9 @@ def best_threshold_per_label(prepared: DataFrame, keys: Sequence[str] = CHECKPOI
     A label is predicted for an example when its score is at least the threshold;
     candidate thresholds are the label's distinct scores.
     """
-    _, curve = _ranked_labels(prepared, keys)
+    counts, ranked = _ranked_labels(prepared, keys)
+    true = counts.where("label is not null").select(*keys, "label", "positives")
+    curve = ranked.join(true, [*keys, "label"])
     tp, fp, positives = F.col("tp"), F.col("fp"), F.col("positives")
     f1 = 2 * tp / (tp + fp + positives)
     best = curve.groupBy(*keys, "label").agg(
@@ -304,18 +324,16 @@ def mean_average_precision(prepared: DataFrame, keys: Sequence[str] = CHECKPOINT
     Equal scores count together. A true label without a score adds nothing to its
     ranking, and a label that is never scored has an average precision of 0.
     """
-    outcomes, curve = _ranked_labels(prepared, keys)
+    counts, ranked = _ranked_labels(prepared, keys)
     tp, fp = F.col("tp"), F.col("fp")
-    # Each score adds the share of positives it brings, times the precision down to it.
-    gained = F.sum(F.col("pos") * tp / (tp + fp) / F.col("positives")).alias("_sum")
-    found = curve.groupBy(*keys).agg(gained)
-    sizes = outcomes.where("score is null").groupBy(*keys).agg(
-        F.sum("examples").alias("examples"), F.count_if(F.col("positives") > 0).alias("labels")
+    # Each positive adds its share of all positives, times the precision down to its score.
+    precisions = ranked.where("pos > 0").groupBy(*keys, "label").agg(F.sum(tp / (tp + fp)).alias("_sum"))
+    sums = counts.join(precisions, [*keys, "label"], "left").groupBy(*keys).agg(
+        F.sum("examples").alias("examples"), F.count("label").alias("labels"),
+        F.sum(F.try_divide("_sum", "positives")).alias("_sum"),
     )
     mean = F.coalesce(F.col("_sum"), F.lit(0.0)) / F.col("labels")
-    return sizes.join(found, list(keys), "left").select(
-        *keys, "examples", "labels", mean.alias("mean_average_precision")
-    )
+    return sums.select(*keys, "examples", "labels", mean.alias("mean_average_precision"))
 
 
 def metrics_with_labels(scored: DataFrame, keys: Sequence[str] = CHECKPOINT) -> DataFrame:
